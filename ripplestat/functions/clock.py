@@ -39,5 +39,5 @@ def weekday_name(ts: Column, tz: str = "UTC", width: int = WEEKDAY_WIDTH) -> Col
     days = F.floor(wall_clock_micros(ts, tz) / F.lit(float(_MICROS_PER_DAY)))
     index = F.pmod(days + EPOCH_WEEKDAY, F.lit(7)).cast("int")
     names = F.array(*[F.lit(name) for name in WEEKDAY_NAMES])
-    name = F.element_at(names, index + 1)
+    name = F.when(ts.isNotNull(), F.element_at(names, index + 1))
     return F.rpad(name, width, " ") if width else name

@@ -61,3 +61,25 @@ def parse_time_text(text: Column) -> Column:
         .otherwise(F.concat(trimmed, F.lit("Z")))
     )
     return F.when(trimmed.rlike(TIME_TEXT_PATTERN), with_zone.try_cast(T.TimestampType()))
+
+
+def duckdb_strip_space_sql(expr: str) -> str:
+    """DuckDB SQL removing leading and trailing white space from ``expr``."""
+    return f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"
+
+
+def duckdb_parse_int_sql(expr: str) -> str:
+    """DuckDB SQL reading ``expr`` as parse_int_text does."""
+    t = duckdb_strip_space_sql(expr)
+    return (f"CASE WHEN regexp_full_match({t}, '{NUMBER_TEXT_PATTERN[1:-1]}') "
+            f"AND TRY_CAST({t} AS DOUBLE) > -2147483649 AND TRY_CAST({t} AS DOUBLE) < 2147483648 "
+            f"THEN trunc(TRY_CAST({t} AS DOUBLE))::INTEGER END")
+
+
+def duckdb_parse_time_sql(expr: str) -> str:
+    """DuckDB SQL reading ``expr`` as parse_time_text does, as a TIMESTAMPTZ."""
+    t = duckdb_strip_space_sql(expr)
+    zoned = (f"CASE WHEN length({t}) = 10 THEN {t} || 'T00:00:00Z' "
+             f"WHEN regexp_matches({t}, '{_ZONE_SUFFIX}') THEN {t} ELSE {t} || 'Z' END")
+    return (f"CASE WHEN regexp_full_match({t}, '{TIME_TEXT_PATTERN[1:-1]}') "
+            f"THEN TRY_CAST({zoned} AS TIMESTAMPTZ) END")

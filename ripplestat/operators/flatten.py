@@ -141,3 +141,29 @@ def comment_rows(raw: DataFrame, order_column: str | None = None) -> DataFrame:
 def extract_comments(raw: DataFrame) -> DataFrame:
     """One row per comment, without deduplication: repeated posts repeat their comments."""
     return comment_rows(raw).select(*COMMENT_COLUMNS)
+
+
+# -- reference SQL (DuckDB) over the feed records --------------------------------
+
+EXTRACT_POST_TAGS_SQL = """
+SELECT DISTINCT post_id, tag FROM (
+    SELECT p.post_id AS post_id, unnest(p.tags) AS tag
+    FROM (SELECT unnest(posts) AS p FROM feed_records)
+) WHERE post_id IS NOT NULL AND tag IS NOT NULL
+"""
+
+
+def _extract_comments_sql() -> str:
+    from ripplestat.functions.parsing import duckdb_parse_time_sql
+
+    return f"""
+SELECT post_id, c.user_id AS comment_user_id, c.comment AS comment_text,
+       {duckdb_parse_time_sql('c.timestamp')} AS "timestamp"
+FROM (
+    SELECT p.post_id AS post_id, unnest(p.comments) AS c
+    FROM (SELECT unnest(posts) AS p FROM feed_records)
+) WHERE post_id IS NOT NULL
+"""
+
+
+EXTRACT_COMMENTS_SQL = _extract_comments_sql()

@@ -111,3 +111,58 @@ def enforce(report: DataFrame) -> None:
     failed = failed_checks(report)
     if failed:
         raise DataQualityError(failed)
+
+
+# -- reference SQL (DuckDB) over the staging tables ------------------------------
+
+CHECK_UNIQUE_SQL = """
+SELECT 'stg_users' AS table_name, 'user_id' AS column_name, user_id AS value, count(*) AS n_records
+FROM stg_users WHERE user_id IS NOT NULL GROUP BY user_id HAVING count(*) > 1
+UNION ALL
+SELECT 'stg_posts', 'post_id', post_id, count(*)
+FROM stg_posts WHERE post_id IS NOT NULL GROUP BY post_id HAVING count(*) > 1
+"""
+
+CHECK_NOT_NULL_SQL = "SELECT * FROM stg_posts WHERE post_id IS NULL"
+
+QUALITY_REPORT_SQL = """
+WITH r AS (
+    SELECT 'stg_users' AS table_name, 'user_id' AS column_name, 'unique' AS check_name,
+           (SELECT count(*) FROM (SELECT user_id FROM stg_users WHERE user_id IS NOT NULL
+                                  GROUP BY 1 HAVING count(*) > 1)) AS failures
+    UNION ALL SELECT 'stg_users', 'user_id', 'not_null',
+           (SELECT count(*) FROM stg_users WHERE user_id IS NULL)
+    UNION ALL SELECT 'stg_posts', 'post_id', 'unique',
+           (SELECT count(*) FROM (SELECT post_id FROM stg_posts WHERE post_id IS NOT NULL
+                                  GROUP BY 1 HAVING count(*) > 1))
+    UNION ALL SELECT 'stg_posts', 'post_id', 'not_null',
+           (SELECT count(*) FROM stg_posts WHERE post_id IS NULL)
+    UNION ALL SELECT 'stg_post_tags', 'post_id', 'not_null',
+           (SELECT count(*) FROM stg_post_tags WHERE post_id IS NULL)
+    UNION ALL SELECT 'stg_comments', 'post_id', 'not_null',
+           (SELECT count(*) FROM stg_comments WHERE post_id IS NULL)
+)
+SELECT table_name, column_name, check_name, failures::BIGINT AS failures, failures = 0 AS passed
+FROM r
+"""
+
+
+def _check_not_empty_sql() -> str:
+    from ripplestat.operators.marts import (
+        CONTENT_PERFORMANCE_SQL,
+        LOCATION_ANALYSIS_SQL,
+        TAG_ANALYSIS_SQL,
+        USER_ENGAGEMENT_SQL,
+    )
+
+    parts = [("user_engagement", USER_ENGAGEMENT_SQL), ("content_performance", CONTENT_PERFORMANCE_SQL),
+             ("tag_analysis", TAG_ANALYSIS_SQL), ("location_analysis", LOCATION_ANALYSIS_SQL),
+             ("stg_posts", "SELECT * FROM stg_posts")]
+    union = "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS row_count"
+        for name, sql in parts
+    )
+    return f"SELECT table_name, row_count::BIGINT AS row_count, row_count > 0 AS passed FROM ({union})"
+
+
+CHECK_NOT_EMPTY_SQL = _check_not_empty_sql()

@@ -166,3 +166,126 @@ def hourly_engagement(posts: DataFrame, tz: str = "UTC") -> DataFrame:
         "posting_hour", "total_posts", "total_shares", "total_reactions",
         round_ratio(F.col("_sum"), F.col("_n")).alias("avg_engagement"),
     ).orderBy(F.col("posting_hour").asc_nulls_last())
+
+
+# -- reference SQL (DuckDB) over the staging tables ------------------------------
+
+def _with_marts(body: str) -> str:
+    from ripplestat.operators.marts import (
+        CONTENT_PERFORMANCE_SQL,
+        LOCATION_ANALYSIS_SQL,
+        TAG_ANALYSIS_SQL,
+        USER_ENGAGEMENT_SQL,
+    )
+
+    return (f"WITH user_engagement AS ({USER_ENGAGEMENT_SQL}),\n"
+            f"content_performance AS ({CONTENT_PERFORMANCE_SQL}),\n"
+            f"tag_analysis AS ({TAG_ANALYSIS_SQL}),\n"
+            f"location_analysis AS ({LOCATION_ANALYSIS_SQL}),\n"
+            f"cohort AS (SELECT * FROM user_engagement WHERE age BETWEEN "
+            f"(SELECT min(age) FROM user_engagement) AND (SELECT max(age) FROM user_engagement))\n"
+            f"{body}")
+
+
+FILTER_DOMAINS_SQL = _with_marts("""
+SELECT DISTINCT gender, (SELECT min(age) FROM user_engagement) AS min_age,
+       (SELECT max(age) FROM user_engagement) AS max_age
+FROM user_engagement
+""")
+
+FILTER_COHORT_SQL = _with_marts("SELECT * FROM cohort")
+
+FILTER_COHORT_CUSTOM_SQL = _with_marts("""
+SELECT * FROM user_engagement
+WHERE (gender = 'female' OR gender IS NULL) AND age BETWEEN 25 AND 40
+""")
+
+COHORT_KPIS_SQL = _with_marts("""
+SELECT count(*) AS total_users, coalesce(sum(total_posts), 0)::BIGINT AS total_posts,
+       coalesce(sum(total_engagement_score), 0)::BIGINT AS total_engagement_score,
+       round_even(avg(total_posts) * 10, 0) / 10 AS avg_posts_per_user
+FROM cohort
+""")
+
+SENTIMENT_DISTRIBUTION_SQL = _with_marts("""
+SELECT dominant_sentiment, count(*) AS user_count,
+       count(*) / (SELECT count(*) FROM cohort) AS share
+FROM cohort GROUP BY dominant_sentiment
+""")
+
+TOP_CREATORS_SQL = _with_marts("""
+SELECT * FROM (
+    SELECT row_number() OVER (ORDER BY total_engagement_score DESC, user_id ASC NULLS LAST,
+                              username ASC NULLS LAST, age ASC NULLS LAST) AS rank,
+           user_id, username, total_engagement_score, total_posts
+    FROM cohort) WHERE rank <= 10
+""")
+
+AGE_VS_ENGAGEMENT_SQL = _with_marts("""
+SELECT user_id, age, avg_engagement_per_post, gender, total_posts, username, name
+FROM cohort WHERE total_posts > 0
+""")
+
+ENGAGEMENT_BY_LENGTH_SQL = _with_marts("""
+SELECT post_length_category, avg(engagement_score) AS avg_engagement_score
+FROM content_performance GROUP BY 1
+""")
+
+INTERACTION_TOTALS_SQL = """
+SELECT name AS interaction_type, value::BIGINT AS total_count FROM (
+    SELECT coalesce(sum(love_reactions), 0) AS love_reactions,
+           coalesce(sum(wow_reactions), 0) AS wow_reactions,
+           coalesce(sum(angry_reactions), 0) AS angry_reactions,
+           coalesce(sum(haha_reactions), 0) AS haha_reactions,
+           coalesce(sum(sad_reactions), 0) AS sad_reactions,
+           coalesce(sum(like_reactions), 0) AS like_reactions,
+           coalesce(sum(shares), 0) AS shares,
+           coalesce(sum(comments_count), 0) AS comments_count
+    FROM stg_posts
+) UNPIVOT (value FOR name IN (love_reactions, wow_reactions, angry_reactions, haha_reactions,
+                              sad_reactions, like_reactions, shares, comments_count))
+"""
+
+VIRAL_POSTS_SQL = _with_marts("""
+SELECT * FROM (
+    SELECT row_number() OVER (ORDER BY engagement_score DESC, post_id ASC NULLS LAST,
+                              post_timestamp ASC NULLS LAST) AS rank, *
+    FROM content_performance) WHERE rank <= 10
+""")
+
+TOP_TAGS_BY_VOLUME_SQL = _with_marts("""
+SELECT * FROM (
+    SELECT row_number() OVER (ORDER BY total_posts DESC, tag ASC) AS rank, * FROM tag_analysis)
+WHERE rank <= 10
+""")
+
+TOP_TAGS_BY_ENGAGEMENT_SQL = _with_marts("""
+SELECT * FROM (
+    SELECT row_number() OVER (ORDER BY avg_engagement_per_post DESC, tag ASC) AS rank, *
+    FROM tag_analysis)
+WHERE rank <= 10
+""")
+
+LOCATION_LEADERBOARD_SQL = _with_marts("""
+SELECT row_number() OVER (ORDER BY total_posts DESC, location ASC) AS rank, *
+FROM location_analysis
+""")
+
+
+def _hourly_sql(zone: str) -> str:
+    return f"""
+WITH g AS (
+    SELECT hour("timestamp" AT TIME ZONE '{zone}')::INTEGER AS posting_hour,
+           count(post_id) AS total_posts, sum(shares)::BIGINT AS total_shares,
+           sum(total_reactions)::BIGINT AS total_reactions,
+           sum(2 * total_reactions + 3 * shares + comments_count) AS s, count(*) AS n
+    FROM stg_posts GROUP BY 1
+)
+SELECT posting_hour, total_posts, total_shares, total_reactions,
+       (sign(s) * ((200 * abs(s) + n) // (2 * n)))::DOUBLE / 100 AS avg_engagement
+FROM g ORDER BY posting_hour ASC NULLS LAST
+"""
+
+
+HOURLY_ENGAGEMENT_SQL = _hourly_sql("UTC")
+HOURLY_ENGAGEMENT_CAIRO_SQL = _hourly_sql("Africa/Cairo")

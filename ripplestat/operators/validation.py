@@ -92,3 +92,49 @@ def dropped_rows_by_file(raw: DataFrame) -> DataFrame:
         *[F.sum(c).alias(c) for c in
           ["records_without_user", "posts_without_id", "null_tags", "comments_dropped"]]
     )
+
+
+# -- reference SQL (DuckDB) over the feed records --------------------------------
+
+def _parse_failure_counts_sql() -> str:
+    from ripplestat.functions.parsing import duckdb_parse_int_sql, duckdb_parse_time_sql
+
+    def field(name: str, source: str, value: str, parsed: str) -> str:
+        return (f"SELECT '{name}' AS field, count({value})::BIGINT AS present, "
+                f"count(*) FILTER (WHERE {value} IS NOT NULL AND {parsed} IS NULL)::BIGINT AS failed "
+                f"FROM {source}")
+
+    posts = "(SELECT unnest(posts) AS p FROM feed_records)"
+    comments = f"(SELECT unnest(p.comments) AS c FROM {posts})"
+    return "\nUNION ALL\n".join([
+        field("age", "feed_records", "age", duckdb_parse_int_sql("age")),
+        field("date_created", "feed_records", "date_created", duckdb_parse_time_sql("date_created")),
+        field("posts.timestamp", posts, "p.timestamp", duckdb_parse_time_sql("p.timestamp")),
+        field("posts.shares", posts, "p.shares", duckdb_parse_int_sql("p.shares")),
+        field("posts.comments.timestamp", comments, "c.timestamp", duckdb_parse_time_sql("c.timestamp")),
+    ])
+
+
+PARSE_FAILURE_COUNTS_SQL = _parse_failure_counts_sql()
+
+DROPPED_ROWS_BY_FILE_SQL = """
+WITH records AS (
+    SELECT feed_file, count(*) FILTER (WHERE user_id IS NULL) AS records_without_user
+    FROM feed_records GROUP BY feed_file
+), elements AS (
+    SELECT feed_file, unnest(posts) AS p FROM feed_records
+), per_file AS (
+    SELECT feed_file,
+           count(*) FILTER (WHERE p.post_id IS NULL) AS posts_without_id,
+           sum(CASE WHEN p.post_id IS NOT NULL
+                    THEN len(list_filter(coalesce(p.tags, []), lambda t: t IS NULL)) ELSE 0 END) AS null_tags,
+           sum(CASE WHEN p.post_id IS NULL THEN coalesce(len(p.comments), 0) ELSE 0 END)
+               AS comments_dropped
+    FROM elements GROUP BY feed_file
+)
+SELECT r.feed_file, r.records_without_user::BIGINT AS records_without_user,
+       coalesce(e.posts_without_id, 0)::BIGINT AS posts_without_id,
+       coalesce(e.null_tags, 0)::BIGINT AS null_tags,
+       coalesce(e.comments_dropped, 0)::BIGINT AS comments_dropped
+FROM records r LEFT JOIN per_file e USING (feed_file)
+"""
