@@ -78,3 +78,26 @@ STAGING_TABLES = list(STAGING_KEYS)
 
 # Columns an update of a stored post never changes.
 POST_KEPT_ON_UPDATE = ["user_id", "timestamp"]
+
+# Column types of the staging tables.
+STAGING_SCHEMAS = {
+    "stg_users": T.StructType([
+        T.StructField("user_id", T.LongType()), T.StructField("username", T.StringType()),
+        T.StructField("email", T.StringType()), T.StructField("age", T.IntegerType()),
+        T.StructField("gender", T.StringType()), T.StructField("name", T.StringType()),
+        T.StructField("date_created", T.TimestampType()),
+    ]),
+    "stg_posts": T.StructType(
+        [T.StructField("post_id", T.LongType()), T.StructField("user_id", T.LongType()),
+         T.StructField("post_text", T.StringType()), T.StructField("timestamp", T.TimestampType()),
+         T.StructField("location", T.StringType()), T.StructField("shares", T.IntegerType())]
+        + [T.StructField(c, T.LongType()) for c in POST_COLUMNS[6:13]]
+        + [T.StructField("comments_count", T.IntegerType())]
+    ),
+    "stg_post_tags": T.StructType([T.StructField("post_id", T.LongType()),
+                                   T.StructField("tag", T.StringType())]),
+    "stg_comments": T.StructType([
+        T.StructField("post_id", T.LongType()), T.StructField("comment_user_id", T.LongType()),
+        T.StructField("comment_text", T.StringType()), T.StructField("timestamp", T.TimestampType()),
+    ]),
+}

@@ -151,3 +151,14 @@ class Warehouse:
             out.close()
         if not self._fs.rename(temp, final):
             raise RuntimeError(f"could not publish version {snap.version}")
+
+
+def create_empty_staging(spark: SparkSession, root: str) -> Warehouse:
+    """Start a warehouse whose four staging tables exist and hold no rows."""
+    from ripplestat.sources.schemas import STAGING_SCHEMAS
+
+    wh = Warehouse(spark, root)
+    paths = {}
+    for name, schema in STAGING_SCHEMAS.items():
+        paths[name] = wh.write(spark.createDataFrame([], schema), name)
+    return Warehouse.create(spark, root, paths)

@@ -81,3 +81,13 @@ def location_activity(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("authors", F.lit(0)).cast("long").alias("authors"),
         F.coalesce("elements", F.lit(0)).cast("long").alias("elements"),
     )
+
+
+# Reference SQL (DuckDB) of the final figures over the whole feed.
+STREAM_LOCATION_ACTIVITY_SQL = """
+SELECT coalesce(p.location, 'Unknown') AS location, count(DISTINCT p.post_id) AS posts,
+       count(DISTINCT user_id) AS authors, count(*) AS elements
+FROM (SELECT user_id, unnest(posts) AS p FROM feed_records)
+WHERE p.post_id IS NOT NULL
+GROUP BY 1
+"""
