@@ -55,15 +55,19 @@ def user_engagement(users: DataFrame, posts: DataFrame) -> DataFrame:
 
     Posts are first summed per author; the user groups are counted, and a
     group of k identical user rows takes the sums k times, as the row-level
-    join would. User rows without an id pair with no post and skip the join.
+    join would. User rows are partitioned once by user id, which serves both
+    their grouping and the join. User rows without an id pair with no post and
+    skip the join, so they cannot pile up in the partition of the NULL key.
     """
     per_author = posts.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.count("post_id").alias("total_posts"),
         *[F.sum(F.col(src).cast("long")).alias(out) for out, src in USER_SUMS],
     )
-    groups = users.groupBy(*USER_GROUP).agg(F.count(F.lit(1)).alias("_copies"))
-    paired = groups.where(F.col("user_id").isNotNull()).join(per_author, "user_id", "left")
-    unpaired = groups.where(F.col("user_id").isNull())
+    copies = F.count(F.lit(1)).alias("_copies")
+    keyed = users.where(F.col("user_id").isNotNull()).repartition("user_id")
+    groups = keyed.groupBy(*USER_GROUP).agg(copies)
+    paired = groups.join(per_author, "user_id", "left")
+    unpaired = users.where(F.col("user_id").isNull()).groupBy(*USER_GROUP).agg(copies)
     joined = paired.unionByName(unpaired, allowMissingColumns=True)
     measures = ["total_posts"] + [out for out, _ in USER_SUMS]
     scaled = joined.select(
@@ -107,8 +111,10 @@ def tag_analysis(tags: DataFrame, posts: DataFrame) -> DataFrame:
     """Per tag: distinct posts, summed counters and mean score over its (tag, post row) pairs.
 
     Posts are summed per id and tag rows counted per (tag, post id) before
-    the join, so the join sees one row per pair; the per-tag totals then
-    aggregate partially before the shuffle, which keeps a hot tag cheap.
+    the join, so the join sees one row per pair. Tag rows are partitioned by
+    post id, which serves both that count and the join, and spreads a hot tag
+    over all tasks; the per-tag totals then aggregate partially before the
+    last shuffle.
     """
     per_post = posts.where(F.col("post_id").isNotNull()).groupBy("post_id").agg(
         F.count(F.lit(1)).alias("_rows"),
@@ -117,9 +123,8 @@ def tag_analysis(tags: DataFrame, posts: DataFrame) -> DataFrame:
         F.sum(F.col("comments_count").cast("long")).alias("_comments"),
         F.sum(_score()).alias("_score"),
     )
-    pairs = tags.where(F.col("post_id").isNotNull()).groupBy("tag", "post_id").agg(
-        F.count(F.lit(1)).alias("_tag_rows")
-    )
+    keyed = tags.where(F.col("post_id").isNotNull()).repartition("post_id")
+    pairs = keyed.groupBy("post_id", "tag").agg(F.count(F.lit(1)).alias("_tag_rows"))
     joined = pairs.join(per_post, "post_id", "inner")
     weight = F.col("_tag_rows")
     grouped = joined.groupBy("tag").agg(

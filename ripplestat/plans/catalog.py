@@ -12,6 +12,7 @@ tables read in place, and return what they stored.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -315,9 +316,12 @@ def write_jdbc_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     url = f"jdbc:derby:memory:ripplestat_{uuid.uuid4().hex};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    tables = _staging(spark, data_dir)
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        for done in [pool.submit(jdbc.write_jdbc, df, url, name, props) for name, df in tables.items()]:
+            done.result()
     counts = []
-    for name, df in _staging(spark, data_dir).items():
-        jdbc.write_jdbc(df, url, name, props)
+    for name in tables:
         back = jdbc.read_jdbc(spark, url, name, props)
         counts.append(back.agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("table_name"), "row_count"))

@@ -89,30 +89,30 @@ def load_batch(warehouse: Warehouse, raw: DataFrame, order_column: str | None =
             "stg_post_tags": lambda: extract_post_tags(raw),
             "stg_comments": lambda: comment_rows(raw, order_column),
         }
-        landing = {name: warehouse.write(extracts[name](), f"_landing/{name}") for name in tables}
-        appended_frames = dict(extra_appends or {})
+        side = dict(extra_appends or {})
         if file_column:
-            appended_frames[PUBLISHED_FILES] = raw.select(
-                F.col(file_column).alias("feed_file")).distinct()
-        appended = {name: warehouse.write(df, name) for name, df in appended_frames.items()}
+            side[PUBLISHED_FILES] = raw.select(F.col(file_column).alias("feed_file")).distinct()
+        first = warehouse.write_many({**{f"_landing/{name}": extracts[name]() for name in tables}, **side})
+        landing = {name: first[f"_landing/{name}"] for name in tables}
+        appended_side = {name: first[name] for name in side}
     finally:
         raw.unpersist()
     batch = {name: spark.read.parquet(path) for name, path in landing.items()}
     stored = {name: warehouse.table(name, base) for name in tables}
-    replaced = {}
+    rewrites, additions = {}, {}
     if "stg_users" in batch:
-        replaced["stg_users"] = warehouse.write(upsert_users(stored["stg_users"], batch["stg_users"]),
-                                                "stg_users")
+        rewrites["stg_users"] = upsert_users(stored["stg_users"], batch["stg_users"])
     if "stg_posts" in batch:
-        replaced["stg_posts"] = warehouse.write(upsert_posts(stored["stg_posts"], batch["stg_posts"]),
-                                                "stg_posts")
+        rewrites["stg_posts"] = upsert_posts(stored["stg_posts"], batch["stg_posts"])
     if "stg_post_tags" in batch:
-        fresh = new_rows(stored["stg_post_tags"], batch["stg_post_tags"], TAG_COLUMNS)
-        appended["stg_post_tags"] = warehouse.write(fresh, "stg_post_tags")
+        additions["stg_post_tags"] = new_rows(stored["stg_post_tags"], batch["stg_post_tags"], TAG_COLUMNS)
     if "stg_comments" in batch:
         fresh = new_rows(stored["stg_comments"].select(*COMMENT_COLUMNS), batch["stg_comments"],
                          STAGING_KEYS["stg_comments"], nulls_distinct, order_by=[F.col(ORDER).asc()])
-        appended["stg_comments"] = warehouse.write(fresh.select(*COMMENT_COLUMNS), "stg_comments")
+        additions["stg_comments"] = fresh.select(*COMMENT_COLUMNS)
+    written = warehouse.write_many({**rewrites, **additions})
+    replaced = {name: written[name] for name in rewrites}
+    appended = {**{name: written[name] for name in additions}, **appended_side}
     snap = warehouse.commit(base, replaced=replaced, appended=appended,
                             notes={"landing": landing, **(notes or {})})
     return LoadResult(snap, landing)

@@ -28,7 +28,7 @@ def build_marts(warehouse: Warehouse) -> Snapshot:
     base = warehouse.snapshot()
     marts = build_all(warehouse.table("stg_users", base), warehouse.table("stg_posts", base),
                       warehouse.table("stg_post_tags", base))
-    written = {name: warehouse.write(marts[name], name) for name in MART_NAMES}
+    written = warehouse.write_many({name: marts[name] for name in MART_NAMES})
     return warehouse.commit(base, replaced=written)
 
 

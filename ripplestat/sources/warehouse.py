@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -120,6 +121,18 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def write_many(self, frames: dict[str, DataFrame]) -> dict[str, str]:
+        """Write independent tables as concurrent Spark jobs; folder of each table by name.
+
+        Small jobs then share the cluster instead of queuing, and large ones
+        fill the cores one job alone would leave idle at its tail.
+        """
+        if len(frames) <= 1:
+            return {name: self.write(df, name) for name, df in frames.items()}
+        with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+            futures = {name: pool.submit(self.write, df, name) for name, df in frames.items()}
+            return {name: future.result() for name, future in futures.items()}
+
     def commit(self, base: Snapshot, replaced: dict[str, str] | None = None,
                appended: dict[str, str] | None = None, batches: list[str] | None = None,
                notes: dict | None = None) -> Snapshot:
