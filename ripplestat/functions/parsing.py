@@ -23,13 +23,17 @@ TIME_TEXT_PATTERN = (
 )
 _ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
 
+# White space trimmed from text fields: space, tab, line feed, carriage return, form feed, vertical tab.
+WHITE_SPACE = r"[ \t\n\r\f\x0B]"
+_TRIM = f"^{WHITE_SPACE}+|{WHITE_SPACE}+$"
+
 _INT_MIN = -2147483648
 _INT_MAX = 2147483647
 
 
 def strip_space(text: Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.regexp_replace(text, _TRIM, "")
 
 
 def parse_int_text(text: Column) -> Column:
@@ -65,7 +69,7 @@ def parse_time_text(text: Column) -> Column:
 
 def duckdb_strip_space_sql(expr: str) -> str:
     """DuckDB SQL removing leading and trailing white space from ``expr``."""
-    return f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"
+    return f"regexp_replace({expr}, '{_TRIM}', '', 'g')"
 
 
 def duckdb_parse_int_sql(expr: str) -> str:

@@ -274,6 +274,13 @@ def dropped_rows_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.dropped_rows_by_file(_feed(spark, data_dir))
 
 
+def quarantine_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Health of the JSON feed: per file, lines read, loaded and quarantined by reason."""
+    lines = table(spark, data_dir, "feed_json")
+    records, quarantine = feed.read_feed_json(lines)
+    return validation.quarantine_by_file(lines, records, quarantine)
+
+
 # -- jobs ------------------------------------------------------------------------
 
 def load_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:

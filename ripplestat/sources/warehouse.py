@@ -121,6 +121,11 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def materialize(self, df: DataFrame, name: str) -> Snapshot:
+        """Replace table ``name`` with the result of ``df`` in a commit of its own."""
+        base = self.snapshot()
+        return self.commit(base, replaced={name: self.write(df, name)})
+
     def write_many(self, frames: dict[str, DataFrame]) -> dict[str, str]:
         """Write independent tables as concurrent Spark jobs; folder of each table by name.
 
