@@ -12,7 +12,7 @@ from ripplestat.sources.feed import infer_feed_schema, read_feed_json
 GOOD = '{"user_id": 5, "username": "caf\\u00e9", "age": 42, "posts": [{"post_id": 7, "shares": 3}]}'
 LINES = [
     (1, "f1", 0, GOOD),
-    (2, "f1", 1, "﻿" + GOOD),
+    (2, "f1", 1, "\ufeff" + GOOD),
     (3, "f1", 2, '  {"user_id": 6, "extra": {"deep": true}}  '),
     (4, "f1", 3, '{"user_id": 8, "username": "trunc'),
     (5, "f1", 4, ""),
@@ -46,7 +46,7 @@ def test_infer_schema_rules(spark, scratch):
     lines = spark.createDataFrame([
         (1, '{"a": 1, "b": 1, "c": true, "d": null, "e": [1, 2], "f": {"x": 1}, "G": "t", "g": 2}',),
         (2, '{"a": 2, "b": 2.5, "c": false, "d": null, "e": ["x"], "f": [1], "g": 3}',),
-        (3, '﻿{"a": 3, "h": [{"k": 1}, {"k": 2.0, "m": "s"}]}',),
+        (3, '\ufeff{"a": 3, "h": [{"k": 1}, {"k": 2.0, "m": "s"}]}',),
         (4, '[{"z": 1}]',),
         (5, "not json",),
     ], "line_id long, body string")
@@ -63,3 +63,13 @@ def test_infer_feed_schema_on_feed(spark):
     assert got["posts[].comments[].user_id"] == "bigint"
     assert got["posts[].tags[]"] == "string"
     assert got["posts[]"] == "struct" and got["posts"] == "array"
+
+
+def test_infer_feed_schema_matches_brute_force(spark):
+    import infer_brute
+
+    for scale in ("sf0.001", "sf0.01", "sf0.1", "odd"):
+        folder = frames.data_dir(scale)
+        bodies = [r.body for r in catalog.table(spark, folder, "feed_json").select("body").collect()]
+        got = {r.field_path: r.inferred_type for r in catalog.infer_feed_schema(spark, folder).collect()}
+        assert got == infer_brute.infer(bodies), scale
