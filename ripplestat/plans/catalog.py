@@ -22,7 +22,8 @@ from ripplestat.operators.dedupe import dedupe_by_key
 from ripplestat.operators.quality import DataQualityError
 from ripplestat.operators.ranking import top_k
 from ripplestat.plans import refresh
-from ripplestat.plans.load import load_batch, load_counts
+from ripplestat.operators.flatten import ORDER
+from ripplestat.plans.load import load_batch, load_counts, order_files
 from ripplestat.plans.scratch import run_folder
 from ripplestat.sources import feed, jdbc
 from ripplestat.sources.schemas import POST_COLUMNS, STAGING_TABLES
@@ -290,6 +291,17 @@ def load_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_counts(warehouse, result)
 
 
+def backfill_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every feed file in one pass, equal to loading them one by one in arrival order.
+
+    Per staging table: rows the files contributed and rows stored afterwards.
+    """
+    warehouse = _warehouse(spark, data_dir, "backfill_feed_files")
+    ordered = order_files(_feed(spark, data_dir))
+    result = load_batch(warehouse, ordered, order_column=ORDER, file_column="feed_file")
+    return load_counts(warehouse, result)
+
+
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and store the five marts; rows stored per mart."""
     warehouse = _warehouse(spark, data_dir, "build_marts")

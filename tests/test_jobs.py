@@ -128,3 +128,24 @@ def test_jdbc_round_trip_is_exact(spark):
         assert _multiset(back) == _multiset(source)
     counts = {r.table_name: r.row_count for r in catalog.write_jdbc_staging(spark, folder).collect()}
     assert counts == {name: catalog.table(spark, folder, name).count() for name in STAGING_TABLES}
+
+
+def test_daily_refresh_from_json_reports_the_published_state(spark, scratch):
+    import duckdb
+
+    from ripplestat.operators.quality import QUALITY_REPORT_SQL
+    from ripplestat.sources.feed import read_feed_json
+
+    folder = frames.data_dir("sf0.01")
+    wh = _warehouse(spark, scratch, folder)
+    records, quarantine = read_feed_json(catalog.table(spark, folder, "feed_json"))
+    with pytest.raises(DataQualityError):
+        refresh.daily_refresh(wh, records, quarantine=quarantine)
+    assert wh.table(refresh.QUARANTINE).count() == quarantine.count() > 0
+    con = duckdb.connect()
+    for name in STAGING_TABLES:
+        files = [p if p.endswith(".parquet") else f"{p}/*.parquet" for p in wh.snapshot().tables[name]]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet({files!r})")
+    want = frames.duck_rows(con, QUALITY_REPORT_SQL)
+    assert frames.spark_rows(wh.table(refresh.QUALITY_REPORT)) == want
+    assert frames.spark_rows(catalog.daily_refresh_from_json(spark, folder)) == want

@@ -140,3 +140,10 @@ def test_location_activity_matches_reference_and_survives_restart(spark, scratch
     stream = ingest.read_parquet_stream(spark, os.path.join(folder, "feed_records.parquet"))
     activity.run_location_activity(spark, stream, root)
     assert frames.spark_rows(activity.location_activity(spark, root)) == want
+
+
+def test_backfill_equals_loading_files_in_order(spark, sequential):
+    folder = frames.data_dir(FOLDER)
+    counts = {r.table_name: r.stored_rows for r in catalog.backfill_feed_files(spark, folder).collect()}
+    for name in STAGING_TABLES:
+        assert counts[name] == sequential.table(name).count(), name
