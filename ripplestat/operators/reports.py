@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ripplestat.operators.ranking import rank_all, top_k
@@ -19,31 +19,40 @@ from ripplestat.functions.scoring import engagement_score, round_ratio
 _ALL = None
 
 
-def _age_bounds(engagement: DataFrame):
-    """Scalar subquery of the lowest and highest known age."""
-    return engagement.agg(F.struct(F.min("age").alias("lo"), F.max("age").alias("hi"))).scalar()
+def age_bounds(df: DataFrame) -> tuple[Column, Column]:
+    """Scalar subqueries of the lowest and highest known age of ``df``.
+
+    user_engagement has one row per group of stored user rows, so its bounds
+    equal those of the users table; pass that table to scan one column
+    instead of building the mart twice.
+    """
+    bounds = df.agg(F.struct(F.min("age").alias("lo"), F.max("age").alias("hi"))).scalar()
+    return bounds["lo"], bounds["hi"]
 
 
 def filter_domains(engagement: DataFrame) -> DataFrame:
     """Every gender value (NULL as its own row) with the lowest and highest known age.
 
-    The age bounds are a scalar subquery, evaluated once and inlined, not
-    joined.
+    Needs only ``gender`` and ``age``: the users table gives the same domains as
+    user_engagement. The age bounds are a scalar subquery, evaluated once and
+    inlined, not joined.
     """
-    bounds = _age_bounds(engagement)
+    lo, hi = age_bounds(engagement)
     return engagement.select("gender").distinct().select(
-        "gender", bounds["lo"].alias("min_age"), bounds["hi"].alias("max_age")
+        "gender", lo.alias("min_age"), hi.alias("max_age")
     )
 
 
 def filter_cohort(engagement: DataFrame, genders: Sequence[str | None] | None = _ALL,
-                  min_age: int | None = None, max_age: int | None = None) -> DataFrame:
+                  min_age: int | Column | None = None, max_age: int | Column | None = None,
+                  bounds_from: DataFrame | None = None) -> DataFrame:
     """Rows whose gender is in ``genders`` and whose age lies in [min_age, max_age].
 
     ``genders`` of None means every gender value, NULL included; a list
     matches by exact text and matches NULL when it holds None. Missing age
-    bounds default to the lowest and highest known age. A NULL age never lies
-    in a range, so it always drops out.
+    bounds default to the lowest and highest known age of ``bounds_from``
+    (default: ``engagement`` itself). A NULL age never lies in a range, so it
+    always drops out.
     """
     if genders is _ALL:
         gender_ok = F.lit(True)
@@ -53,11 +62,11 @@ def filter_cohort(engagement: DataFrame, genders: Sequence[str | None] | None =
         if any(g is None for g in genders):
             gender_ok = gender_ok | F.col("gender").isNull()
     if min_age is None or max_age is None:
-        bounds = _age_bounds(engagement)
-        lo = F.lit(min_age) if min_age is not None else bounds["lo"]
-        hi = F.lit(max_age) if max_age is not None else bounds["hi"]
-    else:
-        lo, hi = F.lit(min_age), F.lit(max_age)
+        lo, hi = age_bounds(bounds_from if bounds_from is not None else engagement)
+        min_age = lo if min_age is None else min_age
+        max_age = hi if max_age is None else max_age
+    lo = min_age if isinstance(min_age, Column) else F.lit(min_age)
+    hi = max_age if isinstance(max_age, Column) else F.lit(max_age)
     return engagement.where(gender_ok & F.col("age").between(lo, hi))
 
 
@@ -73,11 +82,15 @@ def cohort_kpis(cohort: DataFrame) -> DataFrame:
 
 
 def sentiment_distribution(cohort: DataFrame) -> DataFrame:
-    """Users per dominant sentiment and their share of the cohort, largest first."""
-    size = cohort.agg(F.count(F.lit(1))).scalar()
+    """Users per dominant sentiment and their share of the cohort, largest first.
+
+    The cohort size is summed over the grouped rows (one per sentiment label,
+    at most seven), so the cohort is read once.
+    """
+    counts = cohort.groupBy("dominant_sentiment").agg(F.count(F.lit(1)).alias("user_count"))
+    size = F.sum("user_count").over(Window.partitionBy())
     return (
-        cohort.groupBy("dominant_sentiment").agg(F.count(F.lit(1)).alias("user_count"))
-        .select("dominant_sentiment", "user_count", (F.col("user_count") / size).alias("share"))
+        counts.select("dominant_sentiment", "user_count", (F.col("user_count") / size).alias("share"))
         .orderBy(F.col("user_count").desc(), F.col("dominant_sentiment").asc())
     )
 

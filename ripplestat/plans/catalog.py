@@ -53,7 +53,9 @@ def _engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.filter_cohort(_engagement(spark, data_dir))
+    """The default cohort; its age bounds come from the users table (the same as the mart's)."""
+    return reports.filter_cohort(_engagement(spark, data_dir),
+                                 bounds_from=table(spark, data_dir, "stg_users"))
 
 
 def _content(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +99,8 @@ def time_of_day_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- reports ---------------------------------------------------------------------
 
 def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.filter_domains(_engagement(spark, data_dir))
+    """Gender values and age bounds of user_engagement, read from the users it groups."""
+    return reports.filter_domains(table(spark, data_dir, "stg_users"))
 
 
 def filter_cohort(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The daily job: load the feed batch, rebuild and store the marts, then check the data.
 
-Order matters and follows the schedule of the original pipeline: the marts
-are published before the checks run, and a failed check fails the run only
+Order matters: the marts are published before the checks run, so the
+dashboard always reads fresh marts, and a failed check fails the run only
 after every check has been reported.
 """
 
