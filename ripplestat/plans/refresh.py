@@ -75,4 +75,23 @@ def daily_refresh(warehouse: Warehouse, raw: DataFrame, quarantine: DataFrame |
     return report
 
 
-__all__ = ["LoadResult", "build_marts", "daily_refresh", "mart_counts", "report_checks"]
+def refresh_from_files(spark, feed_path: str | list[str], warehouse_root: str,
+                       json_lines: bool = True) -> DataFrame:
+    """The daily job over feed files: read, flatten, load, rebuild the marts, check.
+
+    JSON Lines files are parsed line by line with a quarantine of bad lines;
+    files holding one JSON array are read whole and fail fast when malformed.
+    """
+    from ripplestat.sources.feed import read_feed_json, read_nested_json
+
+    warehouse = Warehouse(spark, warehouse_root)
+    if json_lines:
+        lines = spark.read.text(feed_path).select(
+            F.col("value").alias("body"), F.col("_metadata.file_path").alias("feed_file"))
+        records, quarantine = read_feed_json(lines)
+        return daily_refresh(warehouse, records, quarantine=quarantine)
+    return daily_refresh(warehouse, read_nested_json(spark, feed_path, multi_line=True))
+
+
+__all__ = ["LoadResult", "build_marts", "daily_refresh", "mart_counts", "refresh_from_files",
+           "report_checks"]

@@ -180,3 +180,13 @@ def create_empty_staging(spark: SparkSession, root: str) -> Warehouse:
     for name, schema in STAGING_SCHEMAS.items():
         paths[name] = wh.write(spark.createDataFrame([], schema), name)
     return Warehouse.create(spark, root, paths)
+
+
+def read_table(spark: SparkSession, source: str, table: str,
+               properties: dict[str, str] | None = None) -> DataFrame:
+    """Scan a named table of a warehouse root, or of a database when ``source`` is a JDBC URL."""
+    if source.startswith("jdbc:"):
+        from ripplestat.sources.jdbc import read_jdbc
+
+        return read_jdbc(spark, source, table, properties)
+    return Warehouse(spark, source).table(table)

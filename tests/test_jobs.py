@@ -149,3 +149,17 @@ def test_daily_refresh_from_json_reports_the_published_state(spark, scratch):
     want = frames.duck_rows(con, QUALITY_REPORT_SQL)
     assert frames.spark_rows(wh.table(refresh.QUALITY_REPORT)) == want
     assert frames.spark_rows(catalog.daily_refresh_from_json(spark, folder)) == want
+
+
+def test_refresh_from_json_lines_files(spark, scratch):
+    folder = frames.data_dir("sf0.001")
+    raw_dir = os.path.join(scratch, "feed")
+    os.makedirs(raw_dir)
+    rows = catalog.table(spark, folder, "feed_json").orderBy("feed_file", "line_no").collect()
+    with open(os.path.join(raw_dir, "all.json"), "w", encoding="utf-8") as out:
+        out.write("\n".join(r.body.replace("\n", " ") for r in rows) + "\n")
+    wh = _warehouse(spark, scratch, folder)
+    with pytest.raises(DataQualityError):
+        refresh.refresh_from_files(spark, raw_dir, wh.root)
+    want = frames.spark_rows(catalog.daily_refresh_from_json(spark, folder))
+    assert frames.spark_rows(wh.table(refresh.QUALITY_REPORT)) == want

@@ -147,3 +147,26 @@ def test_backfill_equals_loading_files_in_order(spark, sequential):
     counts = {r.table_name: r.stored_rows for r in catalog.backfill_feed_files(spark, folder).collect()}
     for name in STAGING_TABLES:
         assert counts[name] == sequential.table(name).count(), name
+
+
+def test_directory_of_json_lines_files_streams_like_the_table(spark, scratch):
+    folder = frames.data_dir(FOLDER)
+    lines = catalog.table(spark, folder, "feed_json").orderBy("feed_file", "line_no").collect()
+    raw_dir = os.path.join(scratch, "landing")
+    os.makedirs(raw_dir)
+    by_file: dict[str, list[str]] = {}
+    for row in lines:
+        by_file.setdefault(row.feed_file, []).append(row.body)
+    for i, (name, bodies) in enumerate(sorted(by_file.items())):
+        path = os.path.join(raw_dir, name.replace("/", "_"))
+        with open(path, "w", encoding="utf-8") as out:
+            out.write("\n".join(b.replace("\n", " ") for b in bodies) + "\n")
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    wh = _warehouse(spark, os.path.join(scratch, "wh"), folder)
+    checkpoint = os.path.join(scratch, "ck")
+    ingest.ingest_feed_directory(spark, raw_dir, wh.root, checkpoint, max_files_per_trigger=4)
+    expected = catalog.incremental_ingest_json(spark, folder)
+    assert frames.spark_rows(wh.table("stg_posts")) == frames.spark_rows(expected)
+    version = wh.latest_version()
+    ingest.ingest_feed_directory(spark, raw_dir, wh.root, checkpoint)
+    assert wh.latest_version() == version
