@@ -203,6 +203,22 @@ def time_of_day_activity(posts: DataFrame, tz: str = "UTC") -> DataFrame:
     )
 
 
+def user_engagement_keys(users: DataFrame) -> DataFrame:
+    """The keys of user_engagement: one row per group of stored user rows, with no measures."""
+    return users.select(*USER_GROUP).distinct()
+
+
+def tag_analysis_keys(tags: DataFrame, posts: DataFrame) -> DataFrame:
+    """The keys of tag_analysis: tags paired with at least one stored post (a semi join)."""
+    ids = posts.select("post_id").where(F.col("post_id").isNotNull())
+    return tags.where(F.col("post_id").isNotNull()).join(ids, "post_id", "left_semi").select("tag").distinct()
+
+
+def location_analysis_keys(posts: DataFrame) -> DataFrame:
+    """The keys of location_analysis: locations with NULL merged into 'Unknown'."""
+    return posts.select(F.coalesce(F.col("location"), F.lit(UNKNOWN_LOCATION)).alias("location")).distinct()
+
+
 MART_NAMES = [
     "user_engagement", "content_performance", "tag_analysis", "location_analysis",
     "time_of_day_activity",

@@ -240,13 +240,19 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_not_empty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts of the tables the dashboard reads, flagged when empty."""
+    """Row counts of the tables the dashboard reads, flagged when empty.
+
+    A mart has one row per key, so each mart is counted through its key set
+    alone, without computing its measures; content_performance has one row
+    per stored post.
+    """
+    users, posts, tags = (table(spark, data_dir, n) for n in ("stg_users", "stg_posts", "stg_post_tags"))
     return quality.check_not_empty([
-        ("user_engagement", _engagement(spark, data_dir)),
-        ("content_performance", _content(spark, data_dir)),
-        ("tag_analysis", _tags(spark, data_dir)),
-        ("location_analysis", _locations(spark, data_dir)),
-        ("stg_posts", table(spark, data_dir, "stg_posts")),
+        ("user_engagement", marts.user_engagement_keys(users)),
+        ("content_performance", posts),
+        ("tag_analysis", marts.tag_analysis_keys(tags, posts)),
+        ("location_analysis", marts.location_analysis_keys(posts)),
+        ("stg_posts", posts),
     ])
 
 

@@ -78,3 +78,14 @@ def test_parse_int_text_agrees_with_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r.r for r in df.select(parse_int_text(F.col("v")).alias("r")).collect()]
     assert got == [_python_int(v) for v in values]
+
+
+def test_mart_keys_count_the_mart_rows(spark):
+    from ripplestat.operators import marts
+
+    for scale in ("sf0.01", "odd"):
+        folder = frames.data_dir(scale)
+        users, posts, tags = (catalog.table(spark, folder, n) for n in ("stg_users", "stg_posts", "stg_post_tags"))
+        assert marts.user_engagement_keys(users).count() == catalog.user_engagement(spark, folder).count()
+        assert marts.tag_analysis_keys(tags, posts).count() == catalog.tag_analysis(spark, folder).count()
+        assert marts.location_analysis_keys(posts).count() == catalog.location_analysis(spark, folder).count()
