@@ -29,6 +29,7 @@ from ripplestat.operators.flatten import (
     extract_posts,
     extract_users,
 )
+from ripplestat.operators.joins import broadcast_if_small
 from ripplestat.operators.merge import new_rows, upsert_posts, upsert_users
 from ripplestat.sources.schemas import COMMENT_COLUMNS, STAGING_KEYS, STAGING_TABLES, TAG_COLUMNS
 from ripplestat.sources.warehouse import Snapshot, Warehouse
@@ -48,7 +49,9 @@ def order_files(records: DataFrame, file_column: str = "feed_file",
                 time_column: str | None = "received_at") -> DataFrame:
     """Number each record's file 1, 2, ... by earliest arrival (or by name), in ORDER.
 
-    The numbering runs over one row per file, not per record.
+    The numbering runs over one row per file, not per record, and that small
+    table is broadcast to the records, so a file holding most of the rows is
+    never gathered into one task.
     """
     if time_column:
         files = records.groupBy(file_column).agg(F.min(time_column).alias("_first_seen"))
@@ -57,7 +60,7 @@ def order_files(records: DataFrame, file_column: str = "feed_file",
         files = records.select(file_column).distinct()
         order = [F.col(file_column).asc()]
     numbered = files.withColumn(ORDER, F.row_number().over(Window.orderBy(*order)))
-    return records.join(numbered.select(file_column, ORDER), file_column)
+    return records.join(broadcast_if_small(numbered.select(file_column, ORDER)), file_column)
 
 
 def unpublished(warehouse: Warehouse, records: DataFrame, file_column: str = "feed_file") -> DataFrame:
@@ -65,7 +68,7 @@ def unpublished(warehouse: Warehouse, records: DataFrame, file_column: str = "fe
     if not warehouse.has_table(PUBLISHED_FILES):
         return records
     done = warehouse.table(PUBLISHED_FILES).select(F.col("feed_file").alias(file_column))
-    return records.join(done, file_column, "left_anti")
+    return records.join(broadcast_if_small(done), file_column, "left_anti")
 
 
 def load_batch(warehouse: Warehouse, raw: DataFrame, order_column: str | None = None,
