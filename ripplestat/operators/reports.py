@@ -143,9 +143,13 @@ def viral_posts(content: DataFrame, k: int = 10) -> DataFrame:
     return top_k(content, order, k)
 
 
-def top_tags_by_volume(tags: DataFrame, k: int = 10) -> DataFrame:
-    """The k tags carried by the most distinct posts; ties by tag in code-point order."""
-    return top_k(tags, [F.col("total_posts").desc(), F.col("tag").asc()], k)
+def top_tags_by_volume(tags: DataFrame, k: int | None = 10) -> DataFrame:
+    """The k tags carried by the most distinct posts; ties by tag in code-point order.
+
+    ``k=None`` ranks every tag (the full list behind the chart).
+    """
+    order = [F.col("total_posts").desc(), F.col("tag").asc()]
+    return rank_all(tags, order) if k is None else top_k(tags, order, k)
 
 
 def top_tags_by_engagement(tags: DataFrame, k: int = 10) -> DataFrame:

@@ -89,3 +89,13 @@ def test_mart_keys_count_the_mart_rows(spark):
         assert marts.user_engagement_keys(users).count() == catalog.user_engagement(spark, folder).count()
         assert marts.tag_analysis_keys(tags, posts).count() == catalog.tag_analysis(spark, folder).count()
         assert marts.location_analysis_keys(posts).count() == catalog.location_analysis(spark, folder).count()
+
+
+def test_full_tag_list_extends_the_top_ten(spark):
+    from ripplestat.operators import reports
+
+    folder = frames.data_dir("sf0.01")
+    tags = catalog.tag_analysis(spark, folder)
+    full = [tuple(r) for r in reports.top_tags_by_volume(tags, k=None).orderBy("rank").collect()]
+    top = [tuple(r) for r in catalog.top_tags_by_volume(spark, folder).orderBy("rank").collect()]
+    assert len(full) == tags.count() and full[:10] == top

@@ -117,17 +117,23 @@ def test_stream_new_comments_equals_sequential(spark, sequential):
     assert frames.spark_rows(got) == frames.spark_rows(expected.table("stg_comments"))
 
 
-def test_ingest_json_equals_loading_parsed_files_by_name(spark, scratch):
+@pytest.fixture(scope="module")
+def sequential_json(spark):
+    """Staging after loading each JSON Lines feed file's parsed records, in file-name order."""
     from ripplestat.sources.feed import read_feed_json
 
     folder = frames.data_dir(FOLDER)
-    wh = _warehouse(spark, os.path.join(scratch, "sequential"), folder)
+    wh = _warehouse(spark, tempfile.mkdtemp(prefix="ripplestat-seq-json-", dir="/tmp"), folder)
     lines = catalog.table(spark, folder, "feed_json")
     records, _ = read_feed_json(lines)
     for (name,) in sorted(lines.select("feed_file").distinct().collect()):
         load_batch(wh, records.where(F.col("feed_file") == name))
-    got = catalog.incremental_ingest_json(spark, folder)
-    assert frames.spark_rows(got) == frames.spark_rows(wh.table("stg_posts"))
+    return wh
+
+
+def test_ingest_json_equals_loading_parsed_files_by_name(spark, sequential_json):
+    got = catalog.incremental_ingest_json(spark, frames.data_dir(FOLDER))
+    assert frames.spark_rows(got) == frames.spark_rows(sequential_json.table("stg_posts"))
 
 
 def test_location_activity_matches_reference_and_survives_restart(spark, scratch):
@@ -149,7 +155,7 @@ def test_backfill_equals_loading_files_in_order(spark, sequential):
         assert counts[name] == sequential.table(name).count(), name
 
 
-def test_directory_of_json_lines_files_streams_like_the_table(spark, scratch):
+def test_directory_of_json_lines_files_streams_like_the_table(spark, scratch, sequential_json):
     folder = frames.data_dir(FOLDER)
     lines = catalog.table(spark, folder, "feed_json").orderBy("feed_file", "line_no").collect()
     raw_dir = os.path.join(scratch, "landing")
@@ -165,8 +171,8 @@ def test_directory_of_json_lines_files_streams_like_the_table(spark, scratch):
     wh = _warehouse(spark, os.path.join(scratch, "wh"), folder)
     checkpoint = os.path.join(scratch, "ck")
     ingest.ingest_feed_directory(spark, raw_dir, wh.root, checkpoint, max_files_per_trigger=4)
-    expected = catalog.incremental_ingest_json(spark, folder)
-    assert frames.spark_rows(wh.table("stg_posts")) == frames.spark_rows(expected)
+    for name in STAGING_TABLES:
+        assert frames.spark_rows(wh.table(name)) == frames.spark_rows(sequential_json.table(name)), name
     version = wh.latest_version()
     ingest.ingest_feed_directory(spark, raw_dir, wh.root, checkpoint)
     assert wh.latest_version() == version
