@@ -1,7 +1,7 @@
 """Load one batch of raw user records into the four staging tables as one commit.
 
 The load mirrors a landing-then-merge design: the batch is flattened and
-written once as landing tables, which fixes every open choice and cuts the
+written once as landing tables, which fixes the row kept for each repeated key and cuts the
 lineage, and the merges then read those landing tables. Users and posts are
 rewritten whole; tags and comments only ever gain rows, so their new rows are
 written as an extra folder of the stored table. Nothing is visible until the
