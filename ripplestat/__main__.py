@@ -8,6 +8,8 @@ Commands:
   feed files; exits with status 2 when a data check fails (after reporting).
 - ``ingest --warehouse ROOT --landing DIR --checkpoint DIR [--by-name]``: load
   every feed file that arrived since the last run, each exactly once.
+- ``compact --warehouse ROOT``: merge the folders that loads appended to a
+  table into one folder per table.
 - ``report NAME --data DIR [--out PATH]``: run one report over a folder of
   tables and print it, or write it as Parquet.
 """
@@ -35,6 +37,8 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--landing", required=True)
     ingest.add_argument("--checkpoint", required=True)
     ingest.add_argument("--by-name", action="store_true", help="order files by name, not arrival")
+    compact = sub.add_parser("compact", help="merge appended folders of each table")
+    compact.add_argument("--warehouse", required=True)
     report = sub.add_parser("report", help="run one report over a folder of tables")
     report.add_argument("name")
     report.add_argument("--data", required=True)
@@ -62,6 +66,11 @@ def main(argv: list[str] | None = None) -> int:
             print(failure, file=sys.stderr)
             return 2
         return 0
+    if args.command == "compact":
+        from ripplestat.sources.warehouse import Warehouse
+
+        Warehouse(spark, args.warehouse).compact()
+        return 0
     if args.command == "ingest":
         from ripplestat.streaming.ingest import ingest_feed_directory
 

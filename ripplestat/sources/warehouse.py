@@ -126,6 +126,24 @@ class Warehouse:
         base = self.snapshot()
         return self.commit(base, replaced={name: self.write(df, name)})
 
+    def compact(self, names: list[str] | None = None, min_folders: int = 2,
+                files_per_folder: int | None = None) -> Snapshot | None:
+        """Rewrite each table spread over at least ``min_folders`` folders into one folder.
+
+        Insert-only loads add a folder per load; compaction keeps scans from
+        listing ever more folders. The rows are unchanged; all compacted tables
+        are published in one commit. Returns None when nothing needed it.
+        """
+        base = self.snapshot()
+        chosen = [n for n in (names or list(base.tables)) if len(base.tables.get(n, [])) >= min_folders]
+        if not chosen:
+            return None
+        frames = {}
+        for name in chosen:
+            df = self.table(name, base)
+            frames[name] = df.repartition(files_per_folder) if files_per_folder else df
+        return self.commit(base, replaced=self.write_many(frames), notes={"compacted": chosen})
+
     def write_many(self, frames: dict[str, DataFrame]) -> dict[str, str]:
         """Write independent tables as concurrent Spark jobs; folder of each table by name.
 

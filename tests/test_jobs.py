@@ -163,3 +163,18 @@ def test_refresh_from_json_lines_files(spark, scratch):
         refresh.refresh_from_files(spark, raw_dir, wh.root)
     want = frames.spark_rows(catalog.daily_refresh_from_json(spark, folder))
     assert frames.spark_rows(wh.table(refresh.QUALITY_REPORT)) == want
+
+
+def test_compaction_keeps_rows_and_merges_folders(spark, scratch):
+    folder = frames.data_dir("sf0.001")
+    wh = _warehouse(spark, scratch, folder)
+    raw = catalog.table(spark, folder, "feed_records")
+    load_batch(wh, raw)
+    load_batch(wh, raw)
+    before = {name: _multiset(wh.table(name)) for name in STAGING_TABLES}
+    assert len(wh.snapshot().tables["stg_comments"]) == 3
+    snap = wh.compact()
+    assert all(len(paths) == 1 for paths in snap.tables.values())
+    for name in STAGING_TABLES:
+        assert _multiset(wh.table(name)) == before[name]
+    assert wh.compact() is None
