@@ -7,6 +7,8 @@ Elements without a post id are dropped with their tags and comments.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,13 +30,14 @@ REACTION_COLUMNS = [
 ]
 
 
-def _order(raw: DataFrame, order_column: str | None) -> Column:
+def _order(order_column: str | None) -> Column:
     return F.col(order_column).cast("long") if order_column else F.lit(0).cast("long")
 
 
-def user_rows(raw: DataFrame, order_column: str | None = None) -> DataFrame:
-    """Cleaned user columns of every record with a user id, before deduplication."""
-    return raw.where(F.col("user_id").isNotNull()).select(
+@lru_cache(maxsize=16)
+def _user_columns(order_column: str | None) -> tuple[Column, ...]:
+    # Column expressions are unbound, so one built list serves every batch.
+    return (
         F.col("user_id"),
         F.col("username"),
         F.col("email"),
@@ -42,10 +45,15 @@ def user_rows(raw: DataFrame, order_column: str | None = None) -> DataFrame:
         F.col("gender"),
         F.col("name"),
         parse_time_text(F.col("date_created")).alias("date_created"),
-        _order(raw, order_column).alias(ORDER),
+        _order(order_column).alias(ORDER),
     )
 
 
+def user_rows(raw: DataFrame, order_column: str | None = None) -> DataFrame:
+    """Cleaned user columns of every record with a user id, before deduplication."""
+    return raw.where(F.col("user_id").isNotNull()).select(*_user_columns(order_column))
+
+
 def extract_users(raw: DataFrame, order_column: str | None = None) -> DataFrame:
     """One cleaned row per non-NULL user id.
 
@@ -68,15 +76,13 @@ def _reaction(field: str) -> Column:
     return F.coalesce(F.col(f"post.reactions.{field}"), F.lit(0).cast("long"))
 
 
-def post_rows(raw: DataFrame, order_column: str | None = None) -> DataFrame:
-    """Flattened post elements with a post id, before deduplication."""
-    carry = [order_column] if order_column else []
-    posts = explode_posts(raw, *carry).where(F.col("post.post_id").isNotNull())
+@lru_cache(maxsize=16)
+def _post_columns(order_column: str | None) -> tuple[Column, ...]:
     reactions = [_reaction(field).alias(name) for name, field in REACTION_COLUMNS]
     total = _reaction("love")
     for _, field in REACTION_COLUMNS[1:]:
         total = total + _reaction(field)
-    return posts.select(
+    return (
         F.col("post.post_id").alias("post_id"),
         F.col("user_id"),
         F.col("post.post_text").alias("post_text"),
@@ -86,10 +92,17 @@ def post_rows(raw: DataFrame, order_column: str | None = None) -> DataFrame:
         *reactions,
         total.alias("total_reactions"),
         F.coalesce(F.array_size(F.col("post.comments")), F.lit(0)).alias("comments_count"),
-        _order(raw, order_column).alias(ORDER),
+        _order(order_column).alias(ORDER),
     )
 
 
+def post_rows(raw: DataFrame, order_column: str | None = None) -> DataFrame:
+    """Flattened post elements with a post id, before deduplication."""
+    carry = [order_column] if order_column else []
+    posts = explode_posts(raw, *carry).where(F.col("post.post_id").isNotNull())
+    return posts.select(*_post_columns(order_column))
+
+
 def extract_posts(raw: DataFrame, order_column: str | None = None) -> DataFrame:
     """One row per non-NULL post id with zero-filled counters.
 
@@ -126,10 +139,15 @@ def comment_rows(raw: DataFrame, order_column: str | None = None) -> DataFrame:
     posts = explode_posts(raw, *carry).where(F.col("post.post_id").isNotNull())
     comments = posts.select(
         F.col("post.post_id").alias("post_id"),
-        _order(raw, order_column).alias(ORDER),
+        _order(order_column).alias(ORDER),
         F.explode("post.comments").alias("comment"),
     )
-    return comments.select(
+    return comments.select(*_comment_columns())
+
+
+@lru_cache(maxsize=1)
+def _comment_columns() -> tuple[Column, ...]:
+    return (
         F.col("post_id"),
         F.col("comment.user_id").alias("comment_user_id"),
         F.col("comment.comment").alias("comment_text"),

@@ -45,13 +45,12 @@ class LoadResult:
     landing: dict[str, str]
 
 
-def order_files(records: DataFrame, file_column: str = "feed_file",
-                time_column: str | None = "received_at") -> DataFrame:
-    """Number each record's file 1, 2, ... by earliest arrival (or by name), in ORDER.
+def numbered_files(records: DataFrame, file_column: str = "feed_file",
+                   time_column: str | None = "received_at") -> DataFrame:
+    """One row per file of ``records`` with its number 1, 2, ... in ORDER.
 
-    The numbering runs over one row per file, not per record, and that small
-    table is broadcast to the records, so a file holding most of the rows is
-    never gathered into one task.
+    Files go by earliest ``time_column`` value, ties by name, or by name alone.
+    The numbering runs over one row per file, not per record.
     """
     if time_column:
         files = records.groupBy(file_column).agg(F.min(time_column).alias("_first_seen"))
@@ -59,8 +58,18 @@ def order_files(records: DataFrame, file_column: str = "feed_file",
     else:
         files = records.select(file_column).distinct()
         order = [F.col(file_column).asc()]
-    numbered = files.withColumn(ORDER, F.row_number().over(Window.orderBy(*order)))
-    return records.join(broadcast_if_small(numbered.select(file_column, ORDER)), file_column)
+    return files.withColumn(ORDER, F.row_number().over(Window.orderBy(*order))).select(file_column, ORDER)
+
+
+def order_files(records: DataFrame, file_column: str = "feed_file",
+                time_column: str | None = "received_at") -> DataFrame:
+    """Each record with its file's number (see ``numbered_files``) in ORDER.
+
+    The small per-file table is broadcast to the records, so a file holding
+    most of the rows is never gathered into one task.
+    """
+    numbered = numbered_files(records, file_column, time_column)
+    return records.join(broadcast_if_small(numbered), file_column)
 
 
 def unpublished(warehouse: Warehouse, records: DataFrame, file_column: str = "feed_file") -> DataFrame:

@@ -100,11 +100,20 @@ class Warehouse:
         return Snapshot.from_json(text)
 
     def table(self, name: str, snapshot: Snapshot | None = None) -> DataFrame:
-        """Read a table of the newest (or the given) state."""
+        """Read a table of the newest (or the given) state.
+
+        Staging tables are read with their declared schema, which skips
+        reading file footers to infer it.
+        """
+        from ripplestat.sources.schemas import STAGING_SCHEMAS
+
         snap = snapshot or self.snapshot()
         if name not in snap.tables:
             raise KeyError(f"table {name} is not in version {snap.version}")
-        return self.spark.read.parquet(*snap.tables[name])
+        reader = self.spark.read
+        if name in STAGING_SCHEMAS:
+            reader = reader.schema(STAGING_SCHEMAS[name])
+        return reader.parquet(*snap.tables[name])
 
     def has_table(self, name: str) -> bool:
         return name in self.snapshot().tables
