@@ -83,33 +83,49 @@ def unpublished(warehouse: Warehouse, records: DataFrame, file_column: str = "fe
 def load_batch(warehouse: Warehouse, raw: DataFrame, order_column: str | None = None,
                file_column: str | None = None, tables: Sequence[str] = STAGING_TABLES,
                nulls_distinct: bool = True, extra_appends: dict[str, DataFrame] | None = None,
-               notes: dict | None = None) -> LoadResult:
+               notes: dict | None = None, land: bool = True) -> LoadResult:
     """Flatten ``raw`` and merge it into the staging ``tables`` in one commit.
 
     ``file_column`` names the column of the source file; its distinct values
     are recorded in the published-files table of the same commit, so a replay
     can skip them. ``extra_appends`` adds rows to other tables (such as a
-    quarantine) in the same commit.
+    quarantine) in the same commit. With ``land`` off the extracts feed the
+    merges straight from the persisted batch, saving one round of writes
+    when no batch counts are wanted (every pick is deterministic, so the
+    result is the same).
     """
     spark = raw.sparkSession
     base = warehouse.snapshot()
     raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
+    extracts = {
+        "stg_users": lambda: extract_users(raw, order_column),
+        "stg_posts": lambda: extract_posts(raw, order_column),
+        "stg_post_tags": lambda: extract_post_tags(raw),
+        "stg_comments": lambda: comment_rows(raw, order_column),
+    }
+    side = dict(extra_appends or {})
+    if file_column:
+        side[PUBLISHED_FILES] = raw.select(F.col(file_column).alias("feed_file")).distinct()
     try:
-        extracts = {
-            "stg_users": lambda: extract_users(raw, order_column),
-            "stg_posts": lambda: extract_posts(raw, order_column),
-            "stg_post_tags": lambda: extract_post_tags(raw),
-            "stg_comments": lambda: comment_rows(raw, order_column),
-        }
-        side = dict(extra_appends or {})
-        if file_column:
-            side[PUBLISHED_FILES] = raw.select(F.col(file_column).alias("feed_file")).distinct()
-        first = warehouse.write_many({**{f"_landing/{name}": extracts[name]() for name in tables}, **side})
-        landing = {name: first[f"_landing/{name}"] for name in tables}
-        appended_side = {name: first[name] for name in side}
+        if land:
+            first = warehouse.write_many({**{f"_landing/{name}": extracts[name]() for name in tables}, **side})
+            landing = {name: first[f"_landing/{name}"] for name in tables}
+            appended_side = {name: first[name] for name in side}
+            batch = {name: spark.read.parquet(path) for name, path in landing.items()}
+        else:
+            landing, appended_side = {}, {}
+            batch = {name: extracts[name]() for name in tables}
+        snap = _merge_and_commit(warehouse, base, batch, tables, nulls_distinct,
+                                 side if not land else {}, appended_side,
+                                 {"landing": landing, **(notes or {})})
     finally:
         raw.unpersist()
-    batch = {name: spark.read.parquet(path) for name, path in landing.items()}
+    return LoadResult(snap, landing)
+
+
+def _merge_and_commit(warehouse: Warehouse, base: Snapshot, batch: dict[str, DataFrame],
+                      tables: Sequence[str], nulls_distinct: bool, side: dict[str, DataFrame],
+                      appended_side: dict[str, str], notes: dict) -> Snapshot:
     stored = {name: warehouse.table(name, base) for name in tables}
     rewrites, additions = {}, {}
     if "stg_users" in batch:
@@ -122,12 +138,10 @@ def load_batch(warehouse: Warehouse, raw: DataFrame, order_column: str | None =
         fresh = new_rows(stored["stg_comments"].select(*COMMENT_COLUMNS), batch["stg_comments"],
                          STAGING_KEYS["stg_comments"], nulls_distinct, order_by=[F.col(ORDER).asc()])
         additions["stg_comments"] = fresh.select(*COMMENT_COLUMNS)
-    written = warehouse.write_many({**rewrites, **additions})
+    written = warehouse.write_many({**rewrites, **additions, **side})
     replaced = {name: written[name] for name in rewrites}
-    appended = {**{name: written[name] for name in additions}, **appended_side}
-    snap = warehouse.commit(base, replaced=replaced, appended=appended,
-                            notes={"landing": landing, **(notes or {})})
-    return LoadResult(snap, landing)
+    appended = {**{name: written[name] for name in [*additions, *side]}, **appended_side}
+    return warehouse.commit(base, replaced=replaced, appended=appended, notes=notes)
 
 
 def load_counts(warehouse: Warehouse, result: LoadResult,
