@@ -1,4 +1,5 @@
-"""Command line: ``spark-submit -m ripplestat <command> ...`` or ``python -m ripplestat``.
+"""Command line: ``python -m ripplestat <command> ...``, or on a cluster
+``spark-submit --py-files ripplestat.zip ripplestat/__main__.py <command> ...``.
 
 Commands:
 
