@@ -73,3 +73,18 @@ def test_infer_feed_schema_matches_brute_force(spark):
         bodies = [r.body for r in catalog.table(spark, folder, "feed_json").select("body").collect()]
         got = {r.field_path: r.inferred_type for r in catalog.infer_feed_schema(spark, folder).collect()}
         assert got == infer_brute.infer(bodies), scale
+
+
+def test_read_nested_json_lines_keeps_the_file(spark, scratch):
+    import os
+
+    from ripplestat.sources.feed import read_nested_json
+
+    path = os.path.join(scratch, "day.json")
+    with open(path, "w", encoding="utf-8") as out:
+        out.write('{"user_id": 1, "age": 30, "posts": [{"post_id": 2, "shares": "4"}]}\n')
+        out.write('{"user_id": 3, "posts": null}\n')
+    rows = read_nested_json(spark, path).orderBy("user_id").collect()
+    assert [r.user_id for r in rows] == [1, 3]
+    assert rows[0].age == "30" and rows[0].posts[0].shares == "4" and rows[1].posts is None
+    assert rows[0].feed_file.endswith("day.json")

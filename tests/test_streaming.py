@@ -176,3 +176,20 @@ def test_directory_of_json_lines_files_streams_like_the_table(spark, scratch, se
     version = wh.latest_version()
     ingest.ingest_feed_directory(spark, raw_dir, wh.root, checkpoint)
     assert wh.latest_version() == version
+
+
+def test_location_activity_keeps_distinct_state_across_micro_batches(spark, scratch):
+    folder = frames.data_dir(FOLDER)
+    want = frames.duck_rows(frames.duck(folder), activity.STREAM_LOCATION_ACTIVITY_SQL)
+    staged = _split_by_file(spark, folder, os.path.join(scratch, "parts"))
+    incoming = os.path.join(scratch, "incoming")
+    os.makedirs(incoming)
+    schema = catalog.table(spark, folder, "feed_records").schema
+    root = os.path.join(scratch, "activity")
+    half = len(staged) // 2
+    for batch in (staged[:half], staged[half:]):
+        for path in batch:
+            os.link(path, os.path.join(incoming, os.path.basename(path)))
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 2).parquet(incoming)
+        activity.run_location_activity(spark, stream, root)
+    assert frames.spark_rows(activity.location_activity(spark, root)) == want
