@@ -31,7 +31,13 @@ from ripplestat.operators.flatten import (
 )
 from ripplestat.operators.joins import broadcast_if_small
 from ripplestat.operators.merge import new_rows, upsert_posts, upsert_users
-from ripplestat.sources.schemas import COMMENT_COLUMNS, STAGING_KEYS, STAGING_TABLES, TAG_COLUMNS
+from ripplestat.sources.schemas import (
+    COMMENT_COLUMNS,
+    STAGING_KEYS,
+    STAGING_SCHEMAS,
+    STAGING_TABLES,
+    TAG_COLUMNS,
+)
 from ripplestat.sources.warehouse import Snapshot, Warehouse
 
 PUBLISHED_FILES = "published_files"
@@ -144,6 +150,71 @@ def _merge_and_commit(warehouse: Warehouse, base: Snapshot, batch: dict[str, Dat
     return warehouse.commit(base, replaced=replaced, appended=appended, notes=notes)
 
 
+def load_files_one_by_one(warehouse: Warehouse, records: DataFrame, names: Sequence[str],
+                          file_column: str = "feed_file", tables: Sequence[str] = STAGING_TABLES,
+                          quarantine: DataFrame | None = None, nulls_distinct: bool = True,
+                          notes: dict | None = None) -> Snapshot | None:
+    """Load the files ``names`` of ``records`` in that order, one commit per file.
+
+    Each commit equals a ``load_batch`` of that file. The stored users and
+    posts whose key none of the files touch are written once and shared by
+    every commit; per file only the touched keys' rows are merged and
+    written, so a file costs work in proportion to itself, not to the stored
+    tables. Tags and comments gain their new rows per file as usual.
+    """
+    from ripplestat.operators.merge import split_null_keys
+
+    spark = records.sparkSession
+    records = records.persist(StorageLevel.MEMORY_AND_DISK)
+    snap = None
+    try:
+        base = warehouse.snapshot()
+        shared: dict[str, str] = {}
+        touched: dict[str, DataFrame] = {}
+        rows_of = {"stg_users": ("user_id", extract_users), "stg_posts": ("post_id", extract_posts)}
+        for name, (key, extract) in rows_of.items():
+            if name not in tables:
+                continue
+            keys = extract(records).select(key).distinct()
+            keyed, unkeyed = split_null_keys(warehouse.table(name, base), [key])
+            written = warehouse.write_many({
+                name: keyed.join(keys, key, "left_anti").unionByName(unkeyed),
+                f"{name}_touched": keyed.join(keys, key, "left_semi"),
+            })
+            shared[name] = written[name]
+            touched[name] = spark.read.schema(STAGING_SCHEMAS[name]).parquet(written[f"{name}_touched"])
+        for name in names:
+            part = records.where(F.col(file_column) == name)
+            current = warehouse.snapshot()
+            frames = {}
+            if "stg_users" in tables:
+                frames["stg_users"] = upsert_users(touched["stg_users"], extract_users(part))
+            if "stg_posts" in tables:
+                frames["stg_posts"] = upsert_posts(touched["stg_posts"], extract_posts(part))
+            additions = {}
+            if "stg_post_tags" in tables:
+                additions["stg_post_tags"] = new_rows(warehouse.table("stg_post_tags", current),
+                                                      extract_post_tags(part), TAG_COLUMNS)
+            if "stg_comments" in tables:
+                fresh = new_rows(warehouse.table("stg_comments", current).select(*COMMENT_COLUMNS),
+                                 comment_rows(part), STAGING_KEYS["stg_comments"], nulls_distinct,
+                                 order_by=[F.col(ORDER).asc()])
+                additions["stg_comments"] = fresh.select(*COMMENT_COLUMNS)
+            side = {PUBLISHED_FILES: part.select(F.col(file_column).alias("feed_file")).distinct()}
+            if quarantine is not None:
+                side["quarantine"] = quarantine.where(F.col(file_column) == name)
+            written = warehouse.write_many({**frames, **additions, **side})
+            replaced = {t: [shared[t], written[t]] for t in frames}
+            appended = {t: written[t] for t in [*additions, *side]}
+            snap = warehouse.commit(current, replaced=replaced, appended=appended,
+                                    notes={"file": name, **(notes or {})})
+            for t in frames:
+                touched[t] = spark.read.schema(STAGING_SCHEMAS[t]).parquet(written[t])
+    finally:
+        records.unpersist()
+    return snap
+
+
 def load_counts(warehouse: Warehouse, result: LoadResult,
                 tables: Sequence[str] = STAGING_TABLES) -> DataFrame:
     """Per staging table: rows of the batch's extract and rows stored after the merge."""

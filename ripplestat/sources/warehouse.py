@@ -165,18 +165,18 @@ class Warehouse:
             futures = {name: pool.submit(self.write, df, name) for name, df in frames.items()}
             return {name: future.result() for name, future in futures.items()}
 
-    def commit(self, base: Snapshot, replaced: dict[str, str] | None = None,
+    def commit(self, base: Snapshot, replaced: dict[str, str | list[str]] | None = None,
                appended: dict[str, str] | None = None, batches: list[str] | None = None,
                notes: dict | None = None) -> Snapshot:
         """Publish a new state on top of ``base``.
 
-        ``replaced`` tables now read only their new folder; ``appended`` folders
+        ``replaced`` tables now read only their new folder (or folders); ``appended`` folders
         are added after a table's existing folders. Fails if another commit was
         published since ``base`` was read.
         """
         tables = {name: list(paths) for name, paths in base.tables.items()}
         for name, path in (replaced or {}).items():
-            tables[name] = [path]
+            tables[name] = [path] if isinstance(path, str) else list(path)
         for name, path in (appended or {}).items():
             tables[name] = tables.get(name, []) + [path]
         snap = Snapshot(base.version + 1, tables, base.batches + list(batches or []),
