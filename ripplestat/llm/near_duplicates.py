@@ -9,7 +9,8 @@ those equal by chance, estimates the similarity of candidates.
 
 Candidates are not all pairs of a bucket. First each member is tried with one centre
 of its bucket. Confirmed links form components, and only members of different
-components of one bucket are tried further.
+components of one bucket are tried further, after a longer sketch has told most
+of them apart.
 """
 
 from __future__ import annotations
@@ -30,14 +31,16 @@ WORDS = 5
 SIMILARITY = 75  # in hundredths
 BANDS, ROWS, BITS = 48, 4, 2
 MINIMA = BANDS * ROWS
-#: Least estimate with which a candidate goes on to the full sets: over six standard deviations below the threshold.
-LEAST_ESTIMATE = 0.5
+#: Least estimate with which a candidate goes on to the full sets: over four standard deviations below the threshold.
+LEAST_ESTIMATE = 0.59
+#: Minima of the longer sketch that members of different components are compared by, and its least estimate.
+FINE_MINIMA, FINE_ESTIMATE = 1_728, 0.7
 #: Rounds in which each bucket tries one more centre before members of its components are tried with each other.
 CENTRES = 2
 
 _rng = np.random.default_rng(20240601)
-_FACTORS = _rng.integers(0, 2**31, MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_SHIFTS = _rng.integers(0, 2**32, MINIMA, dtype=np.uint32)
+_FACTORS = _rng.integers(0, 2**31, FINE_MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_SHIFTS = _rng.integers(0, 2**32, FINE_MINIMA, dtype=np.uint32)
 _BAND_FACTORS = _rng.integers(0, 2**63, (BANDS, ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -65,20 +68,27 @@ def shingles(texts: list[str]) -> list[np.ndarray]:
     return out
 
 
-def sketch(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Band keys and bit planes of sets, none of them empty."""
+def minima_of(sets: list[np.ndarray], count: int) -> np.ndarray:
+    """The least value of ``count`` hash functions over each set; no set may be empty."""
     starts = np.concatenate([[0], np.cumsum([len(s) for s in sets])[:-1]])
     low = (np.concatenate(sets) >> np.uint64(16)).astype(np.uint32)
-    minima = np.empty((len(sets), MINIMA), np.uint32)
-    for j in range(MINIMA):
+    minima = np.empty((len(sets), count), np.uint32)
+    for j in range(count):
         minima[:, j] = np.minimum.reduceat(low * _FACTORS[j] + _SHIFTS[j], starts)
-    parts = minima.reshape(-1, BANDS, ROWS).astype(np.uint64) + np.uint64(1)
-    keys = (parts * _BAND_FACTORS).sum(2, dtype=np.uint64)
-    keys ^= keys >> np.uint64(29)
-    # A minimum's own low bits follow its hash function; a multiplication spreads the others into them.
+    return minima
+
+
+def bit_planes(minima: np.ndarray) -> np.ndarray:
+    """Two bits of each minimum, packed: first one bit of all, then the other of all."""
+    # A minimum is small, so that its bits are not even; a multiplication spreads them.
     spread = (minima * np.uint32(2654435761)) >> np.uint32(20)
-    planes = [np.packbits((spread >> np.uint32(b)).astype(np.uint8) & 1, axis=1).view(np.int64) for b in range(BITS)]
-    return keys.view(np.int64), np.concatenate(planes, 1)
+    return np.concatenate([np.packbits((spread >> np.uint32(b)).astype(np.uint8) & 1, axis=1).view(np.int64) for b in range(BITS)], 1)
+
+
+def band_keys(minima: np.ndarray) -> np.ndarray:
+    """One key for every four minima."""
+    keys = ((minima.reshape(-1, BANDS, ROWS).astype(np.uint64) + np.uint64(1)) * _BAND_FACTORS).sum(2, dtype=np.uint64)
+    return (keys ^ keys >> np.uint64(29)).view(np.int64)
 
 
 def sketches(docs: DataFrame) -> DataFrame:
@@ -89,7 +99,8 @@ def sketches(docs: DataFrame) -> DataFrame:
             bands, planes = [None] * len(sets), [None] * len(sets)
             filled = [i for i, s in enumerate(sets) if len(s)]
             if filled:
-                for i, b, p in zip(filled, *sketch([sets[i] for i in filled])):
+                minima = minima_of([sets[i] for i in filled], MINIMA)
+                for i, b, p in zip(filled, band_keys(minima), bit_planes(minima)):
                     bands[i], planes[i] = b, p
             total = np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
             mixed = np.array([np.bitwise_xor.reduce(s * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(7)) if len(s) else 0
@@ -103,14 +114,25 @@ def sketches(docs: DataFrame) -> DataFrame:
         run, "doc_id long, n_shingles long, total long, mixed long, bands array<long>, planes array<long>")
 
 
-def estimate(left: Column, right: Column) -> Column:
+def fine_sketches(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """A longer sketch (``fine``) of the documents in ``ids`` (``doc_id``), all of which hold words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for batch in batches for p in slices(batch, 1, 1_000_000)):
+            planes = bit_planes(minima_of([s if len(s) else np.zeros(1, np.uint64) for s in shingles([t or "" for t in part.column(1).to_pylist()])], FINE_MINIMA))
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(list(planes), pa.list_(pa.int64()))], names=["doc_id", "fine"])
+
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+            .join(broadcast_if_small(ids), "doc_id", "left_semi").mapInArrow(run, "doc_id long, fine array<long>").dropDuplicates(["doc_id"]))
+
+
+def estimate(left: Column, right: Column, minima: int = MINIMA) -> Column:
     """Similarity of two sets from their bit planes: the share of equal minima, less those equal by chance."""
-    words = MINIMA // 64
+    words = minima // 64
     differ = [F.lit(0)] * words
     for i in range(words):
         for b in range(BITS):
             differ[i] = differ[i].bitwiseOR(left[b * words + i].bitwiseXOR(right[b * words + i]))
-    equal = F.lit(1.0) - sum((F.bit_count(d) for d in differ), F.lit(0)) / F.lit(float(MINIMA))
+    equal = F.lit(1.0) - sum((F.bit_count(d) for d in differ), F.lit(0)) / F.lit(float(minima))
     chance = 1 / 2**BITS
     return (equal - F.lit(chance)) / F.lit(1 - chance)
 
@@ -169,29 +191,27 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     keyed = heads.select("doc_id", F.explode("bands").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
-    buckets = stored(keyed.join(shared.select("key"), "key"), "buckets")
-    sizes = heads.select("doc_id", "n_shingles", "planes")
-
-    def sketched(pairs: DataFrame) -> DataFrame:
-        """Distinct plausible pairs."""
-        for side in ("a", "b"):
-            pairs = pairs.join(sizes.select(F.col("doc_id").alias(side), F.struct("n_shingles", "planes").alias(f"of_{side}")), side)
-        return pairs.filter(_plausible("of_a", "of_b")).select("a", "b")
+    signs = heads.select("doc_id", "n_shingles", "planes")
+    buckets = stored(keyed.join(shared.select("key"), "key").join(signs, "doc_id"), "buckets")
 
     tried = links = None
     open_buckets = buckets.withColumn("component", F.col("doc_id"))
     for turn in range(CENTRES + 1):
+        rows = open_buckets
         if turn < CENTRES:
             order = F.col("doc_id") if turn == 0 else F.xxhash64("doc_id", F.lit(turn))
-            centres = open_buckets.groupBy("key").agg(F.min_by(F.struct("doc_id", "component"), F.struct(order, "doc_id")).alias("centre"))
-            pairs = (open_buckets.join(centres, "key").filter("component != centre.component")
-                     .select(F.least("doc_id", "centre.doc_id").alias("a"), F.greatest("doc_id", "centre.doc_id").alias("b")).distinct())
-            pairs = sketched(pairs)
+            others = rows.groupBy("key").agg(F.min_by(F.struct("doc_id", "component", "n_shingles", "planes"),
+                                                      F.struct(order, "doc_id")).alias("centre")).select("key", "centre.*")
+            once = F.lit(True)
         else:
-            rows = open_buckets.join(sizes, "doc_id")
-            pairs = (rows.alias("x").join(rows.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.doc_id") < F.col("y.doc_id"))
-                                          & (F.col("x.component") != F.col("y.component")) & _plausible("x", "y"))
-                     .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
+            fine = fine_sketches(docs, rows.select("doc_id").distinct())
+            rows = others = stored(rows.join(heads.select("doc_id", "bands"), "doc_id").join(fine, "doc_id"), "open")
+            # A pair that meets in several buckets is taken from one of them.
+            once = (F.col("x.doc_id") < F.col("y.doc_id")) & (F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.key")) \
+                & (estimate(F.col("x.fine"), F.col("y.fine"), FINE_MINIMA) >= FINE_ESTIMATE)
+        met = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & _plausible("x", "y") & once
+        pairs = rows.alias("x").join(others.alias("y"), met).select(
+            F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = stored(pairs, "pairs")
