@@ -179,15 +179,19 @@ def _covered(surroundings: DataFrame) -> DataFrame:
     """Stretches of each class of surroundings, relative to the anchor, that other classes of it repeat."""
     def index(table: pa.Table) -> pa.RecordBatch:
         anchor = table.column("anchor").to_numpy()
-        found = [(text, start, start + size)
-                 for size, places in maximal_repeats(table.column("bytes").to_pylist(), np.unique(anchor, return_inverse=True)[1],
-                                                     table.column("place").to_numpy().astype(np.uint64))
-                 for text, start in places]
-        text, low, high = (np.array(x, np.int64) for x in (zip(*found) if found else ([], [], [])))
+        anchor_numbers = np.unique(anchor, return_inverse=True)[1]
+        # Two strings of LENGTH bytes around one anchor overlap, so what is covered is one stretch.
+        low, high = np.full(len(anchor), LENGTH + REACH), np.zeros(len(anchor), np.int64)
+        for size, places in maximal_repeats(table.column("bytes").to_pylist(), anchor_numbers,
+                                            table.column("place").to_numpy().astype(np.uint64)):
+            text, start = np.array(places).T
+            np.minimum.at(low, text, start)
+            np.maximum.at(high, text, start + size)
+        text = np.flatnonzero(high)
         shift = table.column("shift").to_numpy()[text]
         return pa.RecordBatch.from_arrays(
             [pa.array(anchor[text]), pa.array(table.column("around").to_numpy()[text]),
-             pa.array((low + shift).astype(np.int32)), pa.array((high + shift).astype(np.int32))],
+             pa.array((low[text] + shift).astype(np.int32)), pa.array((high[text] + shift).astype(np.int32))],
             names=["anchor", "around", "low", "high"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,7 +211,7 @@ def _covered(surroundings: DataFrame) -> DataFrame:
             yield index(pa.Table.from_batches(waiting).combine_chunks())
 
     return surroundings.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        run, "anchor long, around long, low int, high int").distinct()
+        run, "anchor long, around long, low int, high int")
 
 
 def remove_repeats(docs: DataFrame, *, texts: bool = True) -> DataFrame:
@@ -226,7 +230,8 @@ def remove_repeats(docs: DataFrame, *, texts: bool = True) -> DataFrame:
     mixed = classes.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("anchor")
     wanted = classes.join(mixed, "anchor").select("anchor", "around", "one.row", "one.at")
     equal = classes.filter("n > 1").select("anchor", "around", F.lit(-REACH).alias("low"), F.lit(LENGTH).alias("high"))
-    covered = stored(_covered(_surroundings(rows, wanted)).union(equal), "covered")
+    covered = stored(_covered(_surroundings(rows, wanted)).union(equal).groupBy("anchor", "around")
+                     .agg(F.min("low").alias("low"), F.max("high").alias("high")), "covered")
     spans = (known.join(covered, ["anchor", "around"])
              .select("row", F.struct((F.col("at") + F.col("low")).alias("low"), (F.col("at") + F.col("high")).alias("high")).alias("span"))
              .groupBy("row").agg(F.collect_set("span").alias("spans")))
