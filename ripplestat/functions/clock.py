@@ -1,6 +1,7 @@
 """Hour of day and weekday of a timestamp on a chosen wall clock.
 
-The arithmetic runs on microseconds since the epoch, so results do not depend
+The arithmetic runs on whole microseconds since the epoch and divides only remainders
+that a double holds exactly, so results do not depend
 on the session time zone. Zones other than UTC go through Spark's time-zone
 rules (``from_utc_timestamp``), which include daylight saving time.
 """
@@ -30,14 +31,14 @@ def wall_clock_micros(ts: Column, tz: str = "UTC") -> Column:
 
 def hour_of_day(ts: Column, tz: str = "UTC") -> Column:
     """Hour 0 to 23 of ``ts`` on the ``tz`` wall clock, as an INT."""
-    hours = F.floor(wall_clock_micros(ts, tz) / F.lit(float(_MICROS_PER_HOUR)))
-    return F.pmod(hours, F.lit(24)).cast("int")
+    of_day = F.pmod(wall_clock_micros(ts, tz), F.lit(_MICROS_PER_DAY))
+    return F.floor(of_day / F.lit(_MICROS_PER_HOUR)).cast("int")
 
 
 def weekday_name(ts: Column, tz: str = "UTC", width: int = WEEKDAY_WIDTH) -> Column:
     """English weekday name of ``ts`` on the ``tz`` wall clock, right-padded to ``width``."""
-    days = F.floor(wall_clock_micros(ts, tz) / F.lit(float(_MICROS_PER_DAY)))
-    index = F.pmod(days + EPOCH_WEEKDAY, F.lit(7)).cast("int")
+    of_week = F.pmod(wall_clock_micros(ts, tz), F.lit(7 * _MICROS_PER_DAY))
+    index = F.pmod(F.floor(of_week / F.lit(_MICROS_PER_DAY)) + EPOCH_WEEKDAY, F.lit(7)).cast("int")
     names = F.array(*[F.lit(name) for name in WEEKDAY_NAMES])
     name = F.when(ts.isNotNull(), F.element_at(names, index + 1))
     return F.rpad(name, width, " ") if width else name

@@ -147,22 +147,11 @@ FROM r
 """
 
 
-def _check_not_empty_sql() -> str:
-    from ripplestat.operators.marts import (
-        CONTENT_PERFORMANCE_SQL,
-        LOCATION_ANALYSIS_SQL,
-        TAG_ANALYSIS_SQL,
-        USER_ENGAGEMENT_SQL,
-    )
-
-    parts = [("user_engagement", USER_ENGAGEMENT_SQL), ("content_performance", CONTENT_PERFORMANCE_SQL),
-             ("tag_analysis", TAG_ANALYSIS_SQL), ("location_analysis", LOCATION_ANALYSIS_SQL),
-             ("stg_posts", "SELECT * FROM stg_posts")]
-    union = "\nUNION ALL\n".join(
-        f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS row_count"
-        for name, sql in parts
-    )
-    return f"SELECT table_name, row_count::BIGINT AS row_count, row_count > 0 AS passed FROM ({union})"
-
-
-CHECK_NOT_EMPTY_SQL = _check_not_empty_sql()
+CHECK_NOT_EMPTY_SQL = """
+SELECT table_name, row_count::BIGINT AS row_count, row_count > 0 AS passed FROM (
+    SELECT 'user_engagement' AS table_name, (SELECT count(*) FROM user_engagement) AS row_count
+    UNION ALL SELECT 'content_performance', (SELECT count(*) FROM content_performance)
+    UNION ALL SELECT 'tag_analysis', (SELECT count(DISTINCT tag) FROM stg_post_tags JOIN stg_posts USING (post_id))
+    UNION ALL SELECT 'location_analysis', (SELECT count(DISTINCT coalesce(location, 'Unknown')) FROM stg_posts)
+    UNION ALL SELECT 'stg_posts', (SELECT count(*) FROM stg_posts))
+"""

@@ -185,52 +185,49 @@ def hourly_engagement(posts: DataFrame, tz: str = "UTC") -> DataFrame:
     ).orderBy(F.col("posting_hour").asc_nulls_last())
 
 
-# -- reference SQL (DuckDB) over the staging tables ------------------------------
+# -- reference SQL (DuckDB) over the staging tables and the two wide marts ------
 
 def _with_marts(body: str) -> str:
-    from ripplestat.operators.marts import (
-        CONTENT_PERFORMANCE_SQL,
-        LOCATION_ANALYSIS_SQL,
-        TAG_ANALYSIS_SQL,
-        USER_ENGAGEMENT_SQL,
-    )
+    from ripplestat.operators.marts import LOCATION_ANALYSIS_SQL, TAG_ANALYSIS_SQL
+
+    return (f"WITH tag_analysis AS ({TAG_ANALYSIS_SQL}),\n"
+            f"location_analysis AS ({LOCATION_ANALYSIS_SQL})\n"
+            f"{body}")
 
-    return (f"WITH user_engagement AS ({USER_ENGAGEMENT_SQL}),\n"
-            f"content_performance AS ({CONTENT_PERFORMANCE_SQL}),\n"
-            f"tag_analysis AS ({TAG_ANALYSIS_SQL}),\n"
-            f"location_analysis AS ({LOCATION_ANALYSIS_SQL}),\n"
-            f"cohort AS (SELECT * FROM user_engagement WHERE age BETWEEN "
+
+def _with_cohort(body: str) -> str:
+    return (f"WITH cohort AS (SELECT * FROM user_engagement WHERE age BETWEEN "
             f"(SELECT min(age) FROM user_engagement) AND (SELECT max(age) FROM user_engagement))\n"
             f"{body}")
 
 
-FILTER_DOMAINS_SQL = _with_marts("""
+FILTER_DOMAINS_SQL = """
 SELECT DISTINCT gender, (SELECT min(age) FROM user_engagement) AS min_age,
        (SELECT max(age) FROM user_engagement) AS max_age
 FROM user_engagement
-""")
+"""
 
-FILTER_COHORT_SQL = _with_marts("SELECT * FROM cohort")
+FILTER_COHORT_SQL = _with_cohort("SELECT * FROM cohort")
 
-FILTER_COHORT_CUSTOM_SQL = _with_marts("""
+FILTER_COHORT_CUSTOM_SQL = """
 SELECT * FROM user_engagement
 WHERE (gender = 'female' OR gender IS NULL) AND age BETWEEN 25 AND 40
-""")
+"""
 
-COHORT_KPIS_SQL = _with_marts("""
+COHORT_KPIS_SQL = _with_cohort("""
 SELECT count(*) AS total_users, coalesce(sum(total_posts), 0)::BIGINT AS total_posts,
        coalesce(sum(total_engagement_score), 0)::BIGINT AS total_engagement_score,
        round_even(avg(total_posts) * 10, 0) / 10 AS avg_posts_per_user
 FROM cohort
 """)
 
-SENTIMENT_DISTRIBUTION_SQL = _with_marts("""
+SENTIMENT_DISTRIBUTION_SQL = _with_cohort("""
 SELECT dominant_sentiment, count(*) AS user_count,
        count(*) / (SELECT count(*) FROM cohort) AS share
 FROM cohort GROUP BY dominant_sentiment
 """)
 
-TOP_CREATORS_SQL = _with_marts("""
+TOP_CREATORS_SQL = _with_cohort("""
 SELECT * FROM (
     SELECT row_number() OVER (ORDER BY total_engagement_score DESC, user_id ASC NULLS LAST,
                               username ASC NULLS LAST, age ASC NULLS LAST) AS rank,
@@ -238,15 +235,15 @@ SELECT * FROM (
     FROM cohort) WHERE rank <= 10
 """)
 
-AGE_VS_ENGAGEMENT_SQL = _with_marts("""
+AGE_VS_ENGAGEMENT_SQL = _with_cohort("""
 SELECT user_id, age, avg_engagement_per_post, gender, total_posts, username, name
 FROM cohort WHERE total_posts > 0
 """)
 
-ENGAGEMENT_BY_LENGTH_SQL = _with_marts("""
+ENGAGEMENT_BY_LENGTH_SQL = """
 SELECT post_length_category, avg(engagement_score) AS avg_engagement_score
 FROM content_performance GROUP BY 1
-""")
+"""
 
 INTERACTION_TOTALS_SQL = """
 SELECT name AS interaction_type, value::BIGINT AS total_count FROM (
@@ -263,12 +260,12 @@ SELECT name AS interaction_type, value::BIGINT AS total_count FROM (
                               sad_reactions, like_reactions, shares, comments_count))
 """
 
-VIRAL_POSTS_SQL = _with_marts("""
+VIRAL_POSTS_SQL = """
 SELECT * FROM (
     SELECT row_number() OVER (ORDER BY engagement_score DESC, post_id ASC NULLS LAST,
                               post_timestamp ASC NULLS LAST) AS rank, *
     FROM content_performance) WHERE rank <= 10
-""")
+"""
 
 TOP_TAGS_BY_VOLUME_SQL = _with_marts("""
 SELECT * FROM (

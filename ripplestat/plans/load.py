@@ -17,6 +17,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
@@ -41,6 +43,8 @@ from ripplestat.sources.schemas import (
 from ripplestat.sources.warehouse import Snapshot, Warehouse
 
 PUBLISHED_FILES = "published_files"
+#: Column that names the physical input file of each record.
+PART = "source_part"
 
 
 @dataclass
@@ -78,12 +82,27 @@ def order_files(records: DataFrame, file_column: str = "feed_file",
     return records.join(broadcast_if_small(numbered), file_column)
 
 
+def published_parts(records: DataFrame, file_column: str = "feed_file") -> DataFrame:
+    """The feed files of ``records`` with the physical input files that they came in.
+
+    A feed file may be spread over several input files, which can arrive in different
+    micro-batches or runs. Without a column ``PART`` the feed file is its own part.
+    """
+    part = PART if PART in records.columns else file_column
+    return records.select(F.col(file_column).alias("feed_file"), F.col(part).alias("part")).distinct()
+
+
 def unpublished(warehouse: Warehouse, records: DataFrame, file_column: str = "feed_file") -> DataFrame:
-    """The records whose file the warehouse has not published yet."""
-    if not warehouse.has_table(PUBLISHED_FILES):
+    """The records whose part of their feed file the warehouse has not published yet."""
+    snapshot = warehouse.snapshot()
+    if PUBLISHED_FILES not in snapshot.tables:
         return records
-    done = warehouse.table(PUBLISHED_FILES).select(F.col("feed_file").alias(file_column))
-    return records.join(broadcast_if_small(done), file_column, "left_anti")
+    # Warehouses written before parts were recorded hold the feed file alone.
+    done = (warehouse.spark.read.schema("feed_file string, part string").parquet(*snapshot.tables[PUBLISHED_FILES])
+            .select(F.col("feed_file").alias("_done_file"), F.coalesce("part", "feed_file").alias("_done_part")))
+    part = PART if PART in records.columns else file_column
+    same = (F.col(file_column) == F.col("_done_file")) & (F.col(part) == F.col("_done_part"))
+    return records.join(broadcast_if_small(done), same, "left_anti")
 
 
 def load_batch(warehouse: Warehouse, raw: DataFrame, order_column: str | None = None,
@@ -111,7 +130,7 @@ def load_batch(warehouse: Warehouse, raw: DataFrame, order_column: str | None =
     }
     side = dict(extra_appends or {})
     if file_column:
-        side[PUBLISHED_FILES] = raw.select(F.col(file_column).alias("feed_file")).distinct()
+        side[PUBLISHED_FILES] = published_parts(raw, file_column)
     try:
         if land:
             first = warehouse.write_many({**{f"_landing/{name}": extracts[name]() for name in tables}, **side})
@@ -153,20 +172,22 @@ def _merge_and_commit(warehouse: Warehouse, base: Snapshot, batch: dict[str, Dat
 def load_files_one_by_one(warehouse: Warehouse, records: DataFrame, names: Sequence[str],
                           file_column: str = "feed_file", tables: Sequence[str] = STAGING_TABLES,
                           quarantine: DataFrame | None = None, nulls_distinct: bool = True,
-                          notes: dict | None = None) -> Snapshot | None:
+                          notes: dict | None = None, published: DataFrame | None = None) -> Snapshot | None:
     """Load the files ``names`` of ``records`` in that order, one commit per file.
 
     Each commit equals a ``load_batch`` of that file. The stored users and
     posts whose key none of the files touch are written once and shared by
     every commit; per file only the touched keys' rows are merged and
     written, so a file costs work in proportion to itself, not to the stored
-    tables. Tags and comments gain their new rows per file as usual.
+    tables. Stored tags and comments are reduced to the files' keys once. ``published``
+    lists the files' parts (see ``published_parts``), also of files without a valid record.
     """
     from ripplestat.operators.merge import split_null_keys
 
     spark = records.sparkSession
     records = records.persist(StorageLevel.MEMORY_AND_DISK)
-    snap = None
+    published = published_parts(records, file_column) if published is None else published
+    snap, temporary = None, []
     try:
         base = warehouse.snapshot()
         shared: dict[str, str] = {}
@@ -182,7 +203,19 @@ def load_files_one_by_one(warehouse: Warehouse, records: DataFrame, names: Seque
                 f"{name}_touched": keyed.join(keys, key, "left_semi"),
             })
             shared[name] = written[name]
+            temporary.append(written[f"{name}_touched"])
             touched[name] = spark.read.schema(STAGING_SCHEMAS[name]).parquet(written[f"{name}_touched"])
+        inserts = {"stg_post_tags": (TAG_COLUMNS, TAG_COLUMNS, extract_post_tags),
+                   "stg_comments": (COMMENT_COLUMNS, STAGING_KEYS["stg_comments"], comment_rows)}
+        inserts = {t: rule for t, rule in inserts.items() if t in tables}
+        folders: dict[str, list[str]] = {}
+        for t, (columns, key, extract) in inserts.items():
+            wanted = extract(records).select(*[F.col(k).alias(f"_{k}") for k in key])
+            same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) if not nulls_distinct else F.col(k) == F.col(f"_{k}") for k in key])
+            path = warehouse.write(warehouse.table(t, base).select(*columns).join(wanted, same, "left_semi"), f"{t}_touched")
+            temporary.append(path)
+            folders[t] = [path]
+            touched[t] = spark.read.schema(STAGING_SCHEMAS[t]).parquet(path)
         for name in names:
             part = records.where(F.col(file_column) == name)
             current = warehouse.snapshot()
@@ -193,14 +226,13 @@ def load_files_one_by_one(warehouse: Warehouse, records: DataFrame, names: Seque
                 frames["stg_posts"] = upsert_posts(touched["stg_posts"], extract_posts(part))
             additions = {}
             if "stg_post_tags" in tables:
-                additions["stg_post_tags"] = new_rows(warehouse.table("stg_post_tags", current),
-                                                      extract_post_tags(part), TAG_COLUMNS)
+                additions["stg_post_tags"] = new_rows(touched["stg_post_tags"], extract_post_tags(part), TAG_COLUMNS)
             if "stg_comments" in tables:
-                fresh = new_rows(warehouse.table("stg_comments", current).select(*COMMENT_COLUMNS),
+                fresh = new_rows(touched["stg_comments"].select(*COMMENT_COLUMNS),
                                  comment_rows(part), STAGING_KEYS["stg_comments"], nulls_distinct,
                                  order_by=[F.col(ORDER).asc()])
                 additions["stg_comments"] = fresh.select(*COMMENT_COLUMNS)
-            side = {PUBLISHED_FILES: part.select(F.col(file_column).alias("feed_file")).distinct()}
+            side = {PUBLISHED_FILES: published.where(F.col("feed_file") == name)}
             if quarantine is not None:
                 side["quarantine"] = quarantine.where(F.col(file_column) == name)
             written = warehouse.write_many({**frames, **additions, **side})
@@ -210,6 +242,10 @@ def load_files_one_by_one(warehouse: Warehouse, records: DataFrame, names: Seque
                                     notes={"file": name, **(notes or {})})
             for t in frames:
                 touched[t] = spark.read.schema(STAGING_SCHEMAS[t]).parquet(written[t])
+            for t in inserts:
+                folders[t].append(written[t])
+                touched[t] = spark.read.schema(STAGING_SCHEMAS[t]).parquet(*folders[t])
+        warehouse.discard(temporary)
     finally:
         records.unpersist()
     return snap

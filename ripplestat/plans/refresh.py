@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ripplestat.operators.marts import MART_NAMES, build_all
 from ripplestat.operators.quality import DECLARED_CHECKS, enforce, quality_report
-from ripplestat.plans.load import LoadResult, load_batch
+from ripplestat.plans.load import PUBLISHED_FILES, LoadResult, load_batch, published_parts, unpublished
 from ripplestat.sources.warehouse import Snapshot, Warehouse
 
 QUALITY_REPORT = "quality_report"
@@ -60,15 +60,17 @@ def report_checks(warehouse: Warehouse, checks=DECLARED_CHECKS) -> DataFrame:
 
 
 def daily_refresh(warehouse: Warehouse, raw: DataFrame, quarantine: DataFrame | None = None,
-                  order_column: str | None = None) -> DataFrame:
+                  order_column: str | None = None, published: DataFrame | None = None) -> DataFrame:
     """Load ``raw`` as one batch, rebuild the marts, report the checks, then fail if any failed.
 
     Lines quarantined while parsing (``quarantine``) are stored with the load's
-    commit and never fail the run by themselves. Raises DataQualityError after
+    commit and never fail the run by themselves; ``published`` lists the feed files to
+    record as loaded with it. The load's landing folders are deleted once it is committed. Raises DataQualityError after
     publishing the report when a check fails; the marts stay published.
     """
-    extra = {QUARANTINE: quarantine} if quarantine is not None else None
-    load_batch(warehouse, raw, order_column=order_column, extra_appends=extra)
+    extra = {name: df for name, df in ((QUARANTINE, quarantine), (PUBLISHED_FILES, published)) if df is not None}
+    loaded = load_batch(warehouse, raw, order_column=order_column, extra_appends=extra)
+    warehouse.discard(loaded.landing.values())
     build_marts(warehouse)
     report = report_checks(warehouse)
     enforce(report)
@@ -81,6 +83,8 @@ def refresh_from_files(spark, feed_path: str | list[str], warehouse_root: str,
 
     JSON Lines files are parsed line by line with a quarantine of bad lines;
     files holding one JSON array are read whole and fail fast when malformed.
+    Loaded files are recorded with the load, so a run repeated after a failure, or a
+    later ingest, does not load them again.
     """
     from ripplestat.sources.feed import read_feed_json, read_nested_json
 
@@ -88,9 +92,11 @@ def refresh_from_files(spark, feed_path: str | list[str], warehouse_root: str,
     if json_lines:
         lines = spark.read.text(feed_path).select(
             F.col("value").alias("body"), F.col("_metadata.file_path").alias("feed_file"))
+        lines = unpublished(warehouse, lines)
         records, quarantine = read_feed_json(lines)
-        return daily_refresh(warehouse, records, quarantine=quarantine)
-    return daily_refresh(warehouse, read_nested_json(spark, feed_path, multi_line=True))
+        return daily_refresh(warehouse, records, quarantine=quarantine, published=published_parts(lines))
+    records = unpublished(warehouse, read_nested_json(spark, feed_path, multi_line=True))
+    return daily_refresh(warehouse, records, published=published_parts(records))
 
 
 __all__ = ["LoadResult", "build_marts", "daily_refresh", "mart_counts", "refresh_from_files",

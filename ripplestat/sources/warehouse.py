@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -53,6 +54,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._made: set[str] = set()
         jvm = spark.sparkContext._jvm
         self._jvm = jvm
         self._path = jvm.org.apache.hadoop.fs.Path
@@ -127,9 +129,17 @@ class Warehouse:
     def write(self, df: DataFrame, name: str) -> str:
         """Write ``df`` into a fresh folder for table ``name`` and return the folder."""
         path = self.new_folder(name)
+        self._made.add(path)
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def discard(self, paths: Iterable[str]) -> None:
+        """Delete temporary folders; only those that this object wrote itself and no state reads."""
+        used = {path for paths in self.snapshot().tables.values() for path in paths}
+        for path in self._made.intersection(paths) - used:
+            self._fs.delete(self._path(path), True)
+            self._made.discard(path)
+
     def materialize(self, df: DataFrame, name: str) -> Snapshot:
         """Replace table ``name`` with the result of ``df`` in a commit of its own."""
         base = self.snapshot()

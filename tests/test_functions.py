@@ -97,3 +97,11 @@ def test_clock_matches_python(spark):
     nulls = spark.createDataFrame([(None,)], "t timestamp").select(
         hour_of_day(F.col("t")).alias("h"), weekday_name(F.col("t")).alias("d")).first()
     assert nulls.h is None and nulls.d is None
+
+
+def test_hours_and_weekdays_are_exact_at_the_ends_of_time(spark):
+    times = [("9999-12-31 23:59:59.999999", 23, "Friday"), ("1969-12-31 23:59:59.999999", 23, "Wednesday"),
+             ("1969-12-31 00:00:00", 0, "Wednesday"), ("0001-01-01 00:00:00", 0, "Monday")]
+    frame = spark.createDataFrame([(t,) for t, _, _ in times], "t string").select("t", F.expr("to_timestamp(t || '+00:00')").alias("ts"))
+    got = {r.t: (r.h, r.d) for r in frame.select("t", hour_of_day(F.col("ts")).alias("h"), weekday_name(F.col("ts"), width=0).alias("d")).collect()}
+    assert got == {t: (h, d) for t, h, d in times}

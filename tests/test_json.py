@@ -5,6 +5,8 @@ The lines below are made up for the test, including the deliberately broken ones
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import frames
 from ripplestat.plans import catalog
 from ripplestat.sources.feed import infer_feed_schema, read_feed_json
@@ -88,3 +90,18 @@ def test_read_nested_json_lines_keeps_the_file(spark, scratch):
     assert [r.user_id for r in rows] == [1, 3]
     assert rows[0].age == "30" and rows[0].posts[0].shares == "4" and rows[1].posts is None
     assert rows[0].feed_file.endswith("day.json")
+
+
+def test_repeated_names_and_very_long_texts_load(spark, scratch):
+    # Made-up records: a repeated name outside the schema, a 30 MB text, and trailing content.
+    with open(f"{scratch}/lines.json", "w") as file:
+        file.write('{"user_id": 1, "extra": {"k": 1, "k": 2}}\n{"user_id": 2, "name": "' + "x" * 30_000_000 + '"}\n{"user_id": 3} {}\n')
+    records, quarantine = read_feed_json(spark.read.text(f"{scratch}/lines.json"), "value")
+    assert {(r.user_id, r.n) for r in records.select("user_id", F.length("name").alias("n")).collect()} == {(1, None), (2, 30_000_000)}
+    assert quarantine.count() == 1
+
+
+def test_line_breaks_inside_a_record_keep_its_paths(spark, scratch):
+    lines = spark.createDataFrame([('{"a": 1,\n "b": {"c": "x"}}',)], "body string")
+    found = {r.field_path for r in infer_feed_schema(spark, lines, scratch + "/infer").collect()}
+    assert found == {"a", "b", "b.c"}

@@ -5,12 +5,13 @@ from __future__ import annotations
 import pytest
 
 import frames
+import plain_marts
 from ripplestat.operators import flatten, marts, merge, quality, reports, validation
 from ripplestat.plans import catalog
 
 CASES = {
-    "user_engagement": (catalog.user_engagement, marts.USER_ENGAGEMENT_SQL),
-    "content_performance": (catalog.content_performance, marts.CONTENT_PERFORMANCE_SQL),
+    "user_engagement": (catalog.user_engagement, "SELECT * FROM user_engagement"),
+    "content_performance": (catalog.content_performance, "SELECT * FROM content_performance"),
     "tag_analysis": (catalog.tag_analysis, marts.TAG_ANALYSIS_SQL),
     "location_analysis": (catalog.location_analysis, marts.LOCATION_ANALYSIS_SQL),
     "time_of_day_activity": (catalog.time_of_day_activity, marts.TIME_OF_DAY_ACTIVITY_SQL),
@@ -46,7 +47,10 @@ SCALES = ["sf0.01", "odd"]
 @pytest.fixture(scope="module", params=SCALES)
 def scale(request):
     folder = frames.data_dir(request.param)
-    return folder, frames.duck(folder)
+    con = frames.duck(folder)
+    for name, rows in plain_marts.both(folder).items():
+        con.register(name, rows)
+    return folder, con
 
 
 @pytest.mark.parametrize("name", sorted(CASES))

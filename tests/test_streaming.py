@@ -193,3 +193,34 @@ def test_location_activity_keeps_distinct_state_across_micro_batches(spark, scra
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 2).parquet(incoming)
         activity.run_location_activity(spark, stream, root)
     assert frames.spark_rows(activity.location_activity(spark, root)) == want
+
+
+def test_feed_file_in_several_parts_loads_every_row(spark, scratch, sequential):
+    folder = frames.data_dir("sf0.001")
+    parts = f"{scratch}/parts"
+    raw = catalog.table(spark, folder, "feed_records")
+    for number, pair in enumerate((0, 1)):
+        raw.where(F.pmod(F.xxhash64("user_id", "received_at"), F.lit(4)).isin(2 * pair, 2 * pair + 1)).repartition(2) \
+            .write.mode("append").parquet(parts)
+        root = f"{scratch}/wh"
+        if not number:
+            _warehouse(spark, root, folder)
+        stream = ingest.read_parquet_stream(spark, parts, max_files_per_trigger=1)
+        ingest.run_ingest(stream, ingest.FeedBatchLoader(root, tables=["stg_comments"]), f"{scratch}/ck")
+    whole = f"{scratch}/whole"
+    _warehouse(spark, whole, folder)
+    stream = ingest.read_parquet_stream(spark, f"{folder}/feed_records.parquet")
+    ingest.run_ingest(stream, ingest.FeedBatchLoader(whole, tables=["stg_comments"]), f"{scratch}/ck2")
+    key = ["post_id", "comment_user_id", "timestamp"]
+    count = lambda r: Warehouse(spark, r).table("stg_comments").groupBy(*key).count()
+    assert count(root).exceptAll(count(whole)).isEmpty() and count(whole).exceptAll(count(root)).isEmpty()
+
+
+def test_replaying_a_file_of_bad_lines_adds_nothing(spark, scratch):
+    root = f"{scratch}/wh"
+    _warehouse(spark, root, frames.data_dir("sf0.001"))
+    # Made-up broken records.
+    lines = spark.createDataFrame([("{broken", "a.json"), ("[]", "a.json")], "body string, feed_file string")
+    for per_file in (True, False, True):
+        ingest.FeedBatchLoader(root, time_column=None, json_body="body", per_file=per_file)(lines, 0)
+    assert Warehouse(spark, root).table("quarantine").count() == 2
