@@ -22,7 +22,7 @@ def slices(batch: pa.RecordBatch, column: int, size: int) -> Iterator[pa.RecordB
             yield batch.slice(start, end - start)
 
 
-def annotate(docs: DataFrame, compute: Callable[[], Callable[[list[str]], list]], fields: str, size: int = 2_000_000) -> DataFrame:
+def annotate(docs: DataFrame, compute: Callable[[], Callable[[list[str]], list]], fields: str, size: int = 1_000_000) -> DataFrame:
     """Add columns computed from ``text``: one column ``row`` with all of ``docs``, then ``fields``.
 
     ``compute`` is called once per task and returns a function from a list of texts
@@ -40,6 +40,7 @@ def annotate(docs: DataFrame, compute: Callable[[], Callable[[list[str]], list]]
             values = function([t or "" for t in part.column(1).to_pylist()])
             yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(v, k) for v, k in zip(values, kinds))],
                                              names=schema.names)
+        pa.default_memory_pool().release_unused()
 
     return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col("text").cast("string")) \
         .mapInArrow(run, schema)

@@ -31,7 +31,7 @@ from ripplestat.llm.batches import slices
 
 WORD_END = "</w>"
 #: Characters of text that a worker encodes at a time; a longer text is encoded whole.
-SLICE = 8_000_000
+SLICE = 2_000_000
 #: Bytes from which a fragment is merged with a queue of its own.
 LONG = 256
 _NEVER = np.int32(2**31 - 1)
@@ -213,7 +213,7 @@ class WordBpe:
         return " ".join(map(self.tokens.__getitem__, ids))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _coder(content: str) -> WordBpe:
     return WordBpe(content)
 
@@ -260,6 +260,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, vocabulary: str, *, d
                 ids = by_piece.take(places).flatten()
                 results = [pa.ListArray.from_arrays(before.astype(np.int32), ids), decoded.cast(pa.string())]
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(np.diff(before)), *results], names=names)
+        pa.default_memory_pool().release_unused()
 
     names = ["doc_id", "n_tokens", *(("ids_sha256", "decoded_sha256") if digests else ("ids", "decoded"))]
     kind = "string" if digests else "array<int>"
