@@ -31,7 +31,7 @@ LENGTH, ANCHOR = 200, 100
 #: Bytes on either side of an anchor that a string of LENGTH bytes around it can reach.
 REACH = LENGTH - ANCHOR
 #: Bytes of surroundings that are indexed together; an anchor's own are never parted.
-TOGETHER = 4_000_000
+TOGETHER = 2_000_000
 _PLACE = np.uint64((1 << 24) - 1)
 
 
@@ -57,25 +57,9 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(chosen)
 
 
-def _levels(data: np.ndarray) -> dict[int, np.ndarray]:
-    """For prefixes of 8 to 128 bytes, the rank of each position's prefix among all."""
-    padded = np.concatenate([data, np.zeros(512, np.uint8)]).astype(np.uint64)
-    n = len(data) + 256
-    word = np.zeros(n, np.uint64)
-    for i in range(8):
-        word = word << np.uint64(8) | padded[i:i + n]
-    ranks, size = {8: np.unique(word, return_inverse=True)[1]}, 8
-    while size < 128:
-        shorter = ranks[size]
-        pair = shorter[:-size] << 32 | shorter[size:]
-        size *= 2
-        ranks[size] = np.concatenate([np.unique(pair, return_inverse=True)[1], np.zeros(size // 2, np.int64)])
-    return ranks
-
-
 def maximal_repeats(texts: list[bytes], groups: np.ndarray, places: np.ndarray,
                     least: int = LENGTH) -> Iterator[tuple[int, list[tuple[int, int]]]]:
-    """Maximal repeats of at least ``least`` bytes (129 to 300) among texts of one group each.
+    """Maximal repeats of at least ``least`` bytes among texts of one group each.
 
     ``places`` tells where each text begins in the corpus, so that bytes which two
     texts both show do not count as a repeat. Yields the repeat's length and all its
@@ -89,33 +73,32 @@ def maximal_repeats(texts: list[bytes], groups: np.ndarray, places: np.ndarray,
     owner = np.repeat(np.arange(len(texts)), count)
     offset = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
     at = starts[owner] + offset
-    ranks = _levels(data)
-    whole = ranks[128]
-    order = np.lexsort((whole[at + 172], whole[at + least - 128], whole[at], groups[owner]))
-    owner, offset, at = owner[order], offset[order], at[order]
+    before = np.where(offset > 0, data[at - 1].astype(np.int64), -1 - np.arange(len(at)))
+    place = places[owner] + offset.astype(np.uint64)
+
+    # Suffixes of one group that agree in the least length stand together.
+    prefix = Stretches(data).every(least)[at] + mix(groups[owner].astype(np.uint64) + np.uint64(1))
+    order = np.argsort(prefix, kind="stable")
+    first = np.flatnonzero(np.diff(prefix[order], prepend=~prefix[order[:1]]))
+    if not len(first):
+        return
+    # Where one byte comes before all of them the same repeat begins further left, and one place is no repeat.
+    several = [np.minimum.reduceat(x[order], first) != np.maximum.reduceat(x[order], first) for x in (before, place)]
+    run = np.repeat(np.arange(len(first)), np.diff(first, append=len(order)))
+    open_ = (several[0] & several[1])[run]
+    order, run = order[open_], run[open_]
+    tail = np.concatenate([data, np.full(512, 255, np.uint8)])[(at[order] + least)[:, None] + np.arange(104)]
+    sorting = np.lexsort((*tail.view(">u8").T[::-1], run))
+    order, run, tail = order[sorting], run[sorting], tail[sorting]
+    owner, offset, before, place = owner[order], offset[order], before[order], place[order]
 
     # Length of the prefix that each suffix shares with the one before it.
-    a, b = at[:-1], at[1:]
-    shared = np.where((whole[a] == whole[b]) & (groups[owner[:-1]] == groups[owner[1:]])
-                      & (whole[a + least - 128] == whole[b + least - 128]), least, 0)
-    for step in (64, 32, 16, 8):
-        more = (shared > 0) & (ranks[step][np.minimum(a + shared, len(data))] == ranks[step][np.minimum(b + shared, len(data))])
-        shared = shared + step * more
-    byte = np.concatenate([data, np.zeros(512, np.uint8)])
-    going = shared > 0
-    for _ in range(7):
-        going = going & (byte[a + shared] == byte[b + shared])
-        shared = shared + going
+    differ = np.concatenate([tail[1:] != tail[:-1], np.ones((max(len(tail) - 1, 0), 1), bool)], 1)
     left = sizes[owner] - offset
-    shared = np.minimum(shared, np.minimum(left[:-1], left[1:]))
-
-    before = np.where(offset > 0, byte[at - 1].astype(np.int64), -1 - np.arange(len(at)))
-    place = places[owner] + offset.astype(np.uint64)
+    shared = np.where(run[1:] == run[:-1], np.minimum(least + differ.argmax(1), np.minimum(left[1:], left[:-1])), 0)
     runs = np.flatnonzero(np.diff(np.concatenate([[False], shared >= least, [False]]).astype(np.int8)))
     for first, last in zip(runs[::2].tolist(), runs[1::2].tolist()):
         follows, where = before[first:last + 1], place[first:last + 1]
-        if (follows == follows[0]).all() or (where == where[0]).all():
-            continue  # the same repeat begins further left, or there is one place only
         open_intervals: list[tuple[int, int]] = []
         for i, length in enumerate([*shared[first:last].tolist(), 0]):
             begin = i
