@@ -42,3 +42,10 @@ def weekday_name(ts: Column, tz: str = "UTC", width: int = WEEKDAY_WIDTH) -> Col
     names = F.array(*[F.lit(name) for name in WEEKDAY_NAMES])
     name = F.when(ts.isNotNull(), F.element_at(names, index + 1))
     return F.rpad(name, width, " ") if width else name
+
+
+def day_of(ts: Column, tz: str = "UTC") -> Column:
+    """Calendar date of ``ts`` on the ``tz`` wall clock."""
+    micros = wall_clock_micros(ts, tz)
+    midnight = micros - F.pmod(micros, F.lit(_MICROS_PER_DAY))
+    return F.date_from_unix_date(F.rint(midnight / F.lit(_MICROS_PER_DAY)).cast("int"))

@@ -113,8 +113,40 @@ def enforce(report: DataFrame) -> None:
         raise DataQualityError(failed)
 
 
+# References between the staging tables: table, column, and the table whose key it names.
+REFERENCES = [
+    ("stg_posts", "user_id", "stg_users", "user_id"),
+    ("stg_comments", "comment_user_id", "stg_users", "user_id"),
+    ("stg_post_tags", "post_id", "stg_posts", "post_id"),
+    ("stg_comments", "post_id", "stg_posts", "post_id"),
+]
+
+
+def orphan_references(tables: dict[str, DataFrame], references=REFERENCES) -> DataFrame:
+    """Per reference: rows that name something, and rows and distinct values that name nothing stored.
+
+    Rows are counted per value before the join, so a value that very many rows share is one row in it.
+    """
+    parts = []
+    for table, column, target, key in references:
+        values = tables[table].where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
+        known = tables[target].select(F.col(key).alias("value"), F.lit(True).alias("known")).where("value is not null").distinct()
+        parts.append(values.join(known, "value", "left").agg(
+            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("filled_rows"),
+            F.coalesce(F.sum(F.when(F.col("known").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("orphan_rows"),
+            F.count(F.when(F.col("known").isNull(), F.lit(1))).alias("orphan_values"),
+        ).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "filled_rows", "orphan_rows", "orphan_values"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # -- reference SQL (DuckDB) over the staging tables ------------------------------
 
+ORPHAN_REFERENCES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count({c}) AS filled_rows, "
+    f"count(*) FILTER (WHERE {c} NOT IN (SELECT {k} FROM {target} WHERE {k} IS NOT NULL)) AS orphan_rows, "
+    f"count(DISTINCT {c}) FILTER (WHERE {c} NOT IN (SELECT {k} FROM {target} WHERE {k} IS NOT NULL)) AS orphan_values FROM {t}"
+    for t, c, target, k in REFERENCES)
+
 CHECK_UNIQUE_SQL = """
 SELECT 'stg_users' AS table_name, 'user_id' AS column_name, user_id AS value, count(*) AS n_records
 FROM stg_users WHERE user_id IS NOT NULL GROUP BY user_id HAVING count(*) > 1

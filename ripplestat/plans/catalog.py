@@ -17,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripplestat.operators import approx, flatten, marts, merge, quality, reports, validation
+from ripplestat.operators import approx, community, flatten, marts, merge, quality, reports, validation
 from ripplestat.operators.dedupe import dedupe_by_key
 from ripplestat.operators.flatten import ORDER
 from ripplestat.operators.quality import DataQualityError
@@ -171,6 +171,34 @@ def top_creators_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
                          "dominant_reaction_type", "dominant_sentiment")
 
 
+# -- community -------------------------------------------------------------------
+
+def influential_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose posts draw comments from influential users, scored over all discussions."""
+    def store(df: DataFrame) -> DataFrame:
+        path = run_folder(spark, "influential_users")
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    return community.influential_users(table(spark, data_dir, "stg_posts"), table(spark, data_dir, "stg_comments"), store)
+
+
+def activity_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return community.activity_retention(table(spark, data_dir, "stg_posts"), table(spark, data_dir, "stg_comments"))
+
+
+def trending_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return community.trending_tags(table(spark, data_dir, "stg_post_tags"), table(spark, data_dir, "stg_posts"))
+
+
+def related_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return community.related_tags(table(spark, data_dir, "stg_post_tags"))
+
+
+def user_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return community.user_profile_history(_feed(spark, data_dir))
+
+
 # -- approximate -----------------------------------------------------------------
 
 def approx_tag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,6 +284,11 @@ def check_not_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     ])
 
 
+def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the staging tables that name a user or post that is not stored."""
+    return quality.orphan_references(_staging(spark, data_dir))
+
+
 def _failing_report(warehouse: Warehouse, run) -> DataFrame:
     """Run a job that reports checks; a failed check ends it, and the stored report is returned."""
     try:
@@ -317,6 +350,13 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.mart_counts(warehouse, refresh.build_marts(warehouse))
 
 
+def dashboard_from_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's summary panels, read from freshly stored marts."""
+    warehouse = _warehouse(spark, data_dir, "dashboard_from_marts")
+    refresh.build_marts(warehouse)
+    return refresh.dashboard(warehouse)
+
+
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed, rebuild the marts, report the checks (failing after the report)."""
     warehouse = _warehouse(spark, data_dir, "daily_refresh")

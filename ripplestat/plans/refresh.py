@@ -7,9 +7,13 @@ after every check has been reported.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from ripplestat.operators import reports
 from ripplestat.operators.marts import MART_NAMES, build_all
 from ripplestat.operators.quality import DECLARED_CHECKS, enforce, quality_report
 from ripplestat.plans.load import PUBLISHED_FILES, LoadResult, load_batch, published_parts, unpublished
@@ -46,6 +50,37 @@ def mart_counts(warehouse: Warehouse, snapshot: Snapshot | None = None) -> DataF
     return out
 
 
+def dashboard(warehouse: Warehouse) -> DataFrame:
+    """The summary panels from the stored marts, one row per report, report row and number.
+
+    ``item`` is the row's key as text and ``label`` names what a ranked row is about.
+    """
+    snap = warehouse.snapshot()
+    marts = {name: warehouse.table(name, snap) for name in MART_NAMES}
+    cohort = reports.filter_cohort(marts["user_engagement"])
+    content, tags = marts["content_performance"], marts["tag_analysis"]
+    panels = [
+        ("cohort_kpis", reports.cohort_kpis(cohort), None, None),
+        ("sentiment_distribution", reports.sentiment_distribution(cohort), "dominant_sentiment", None),
+        ("top_creators", reports.top_creators(cohort), "rank", "username"),
+        ("engagement_by_length", reports.engagement_by_length(content), "post_length_category", None),
+        ("interaction_totals", reports.interaction_totals(content), "interaction_type", None),
+        ("viral_posts", reports.viral_posts(content), "rank", "post_id"),
+        ("top_tags_by_volume", reports.top_tags_by_volume(tags), "rank", "tag"),
+        ("top_tags_by_engagement", reports.top_tags_by_engagement(tags), "rank", "tag"),
+        ("location_leaderboard", reports.location_leaderboard(marts["location_analysis"]), "rank", "location"),
+        ("hourly_engagement", reports.hourly_engagement(warehouse.table("stg_posts", snap)), "posting_hour", None),
+    ]
+    parts = []
+    for name, panel, key, label in panels:
+        numbers = [f.name for f in panel.schema if isinstance(f.dataType, NumericType) and f.name not in (key, "user_id", "post_id")]
+        item = F.coalesce(F.col(key).cast("string"), F.lit("")) if key else F.lit("")
+        measures = F.array(*(F.struct(F.lit(n).alias("measure"), F.col(n).cast("double").alias("value")) for n in numbers))
+        parts.append(panel.select(F.lit(name).alias("report"), item.alias("item"),
+                                  (F.col(label) if label else F.lit(None)).cast("string").alias("label"), F.inline(measures)))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def report_checks(warehouse: Warehouse, checks=DECLARED_CHECKS) -> DataFrame:
     """Run the checks on the current staging state, publish the report and return it.
 
@@ -99,5 +134,5 @@ def refresh_from_files(spark, feed_path: str | list[str], warehouse_root: str,
     return daily_refresh(warehouse, records, published=published_parts(records))
 
 
-__all__ = ["LoadResult", "build_marts", "daily_refresh", "mart_counts", "refresh_from_files",
+__all__ = ["LoadResult", "build_marts", "daily_refresh", "dashboard", "mart_counts", "refresh_from_files",
            "report_checks"]

@@ -6,7 +6,7 @@ import pytest
 
 import frames
 import plain_marts
-from ripplestat.operators import flatten, marts, merge, quality, reports, validation
+from ripplestat.operators import community, flatten, marts, merge, quality, reports, validation
 from ripplestat.plans import catalog
 
 CASES = {
@@ -38,6 +38,10 @@ CASES = {
     "dropped_rows_by_file": (catalog.dropped_rows_by_file, validation.DROPPED_ROWS_BY_FILE_SQL),
     "extract_post_tags": (catalog.extract_post_tags, flatten.EXTRACT_POST_TAGS_SQL),
     "extract_comments": (catalog.extract_comments, flatten.EXTRACT_COMMENTS_SQL),
+    "orphan_references": (catalog.orphan_references, quality.ORPHAN_REFERENCES_SQL),
+    "activity_retention": (catalog.activity_retention, community.ACTIVITY_RETENTION_SQL),
+    "trending_tags": (catalog.trending_tags, community.TRENDING_TAGS_SQL),
+    "related_tags": (catalog.related_tags, community.RELATED_TAGS_SQL),
     "insert_new_tags": (catalog.insert_new_tags, merge.INSERT_NEW_TAGS_SQL),
 }
 
