@@ -13,6 +13,8 @@ Commands:
   table into one folder per table.
 - ``report NAME --data DIR [--out PATH]``: run one report over a folder of
   tables and print it, or write it as Parquet.
+- ``report NAME --warehouse ROOT [--out PATH]``: the same for a table or mart that the
+  daily job stored, or for ``dashboard``, all summary panels over the stored marts.
 """
 
 from __future__ import annotations
@@ -42,7 +44,9 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("--warehouse", required=True)
     report = sub.add_parser("report", help="run one report over a folder of tables")
     report.add_argument("name")
-    report.add_argument("--data", required=True)
+    source = report.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data")
+    source.add_argument("--warehouse")
     report.add_argument("--out")
     return parser
 
@@ -78,13 +82,23 @@ def main(argv: list[str] | None = None) -> int:
         ingest_feed_directory(spark, args.landing, args.warehouse, args.checkpoint,
                               by_arrival=not args.by_name)
         return 0
-    from ripplestat.plans import catalog
+    if args.warehouse:
+        from ripplestat.plans.refresh import dashboard
+        from ripplestat.sources.warehouse import Warehouse
+
+        warehouse = Warehouse(spark, args.warehouse)
+        if args.name != "dashboard" and not warehouse.has_table(args.name):
+            print(f"not stored: {args.name}", file=sys.stderr)
+            return 1
+        result = dashboard(warehouse) if args.name == "dashboard" else warehouse.table(args.name)
+    else:
+        from ripplestat.plans import catalog
 
-    query = getattr(catalog, args.name, None)
-    if query is None or args.name.startswith("_") or not callable(query):
-        print(f"unknown report: {args.name}", file=sys.stderr)
-        return 1
-    result = query(spark, args.data)
+        query = getattr(catalog, args.name, None)
+        if query is None or args.name.startswith("_") or not callable(query):
+            print(f"unknown report: {args.name}", file=sys.stderr)
+            return 1
+        result = query(spark, args.data)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -61,6 +61,8 @@ def filter_cohort(engagement: DataFrame, genders: Sequence[str | None] | None =
         gender_ok = F.col("gender").isin(named) if named else F.lit(False)
         if any(g is None for g in genders):
             gender_ok = gender_ok | F.col("gender").isNull()
+    if min_age is None and max_age is None and bounds_from is None:
+        return engagement.where(gender_ok & F.col("age").isNotNull())  # every known age lies in its own range
     if min_age is None or max_age is None:
         lo, hi = age_bounds(bounds_from if bounds_from is not None else engagement)
         min_age = lo if min_age is None else min_age

@@ -53,9 +53,8 @@ def _engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default cohort; its age bounds come from the users table (the same as the mart's)."""
-    return reports.filter_cohort(_engagement(spark, data_dir),
-                                 bounds_from=table(spark, data_dir, "stg_users"))
+    """The default cohort: every gender, and every known age."""
+    return reports.filter_cohort(_engagement(spark, data_dir))
 
 
 def _content(spark: SparkSession, data_dir: str) -> DataFrame:

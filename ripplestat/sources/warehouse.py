@@ -220,10 +220,13 @@ def create_empty_staging(spark: SparkSession, root: str) -> Warehouse:
 
 
 def read_table(spark: SparkSession, source: str, table: str,
-               properties: dict[str, str] | None = None) -> DataFrame:
-    """Scan a named table of a warehouse root, or of a database when ``source`` is a JDBC URL."""
+               properties: dict[str, str] | None = None, **ranges) -> DataFrame:
+    """Scan a named table of a warehouse root, or of a database when ``source`` is a JDBC URL.
+
+    ``ranges`` are the arguments of ``read_jdbc`` that split a database scan over several tasks.
+    """
     if source.startswith("jdbc:"):
         from ripplestat.sources.jdbc import read_jdbc
 
-        return read_jdbc(spark, source, table, properties)
+        return read_jdbc(spark, source, table, properties, **ranges)
     return Warehouse(spark, source).table(table)

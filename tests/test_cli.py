@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 import frames
 from ripplestat.__main__ import main
 from ripplestat.plans import catalog
-from ripplestat.sources.warehouse import Warehouse
+from ripplestat.sources.jdbc import write_jdbc
+from ripplestat.sources.warehouse import Warehouse, read_table
 
 
 def test_cli_init_refresh_and_report(spark, scratch):
@@ -20,7 +23,23 @@ def test_cli_init_refresh_and_report(spark, scratch):
         out.write("\n".join(r.body.replace("\n", " ") for r in rows) + "\n")
     assert main(["refresh", "--warehouse", root, "--feed", feed]) == 2
     assert Warehouse(spark, root).table("quality_report").count() == 6
+    panels = os.path.join(scratch, "panels")
+    assert main(["report", "dashboard", "--warehouse", root, "--out", panels]) == 0
+    assert spark.read.parquet(panels).select("report").distinct().count() == 10
+    assert main(["report", "no_such_table", "--warehouse", root]) == 1
     out = os.path.join(scratch, "top")
     assert main(["report", "top_creators", "--data", folder, "--out", out]) == 0
     assert frames.spark_rows(spark.read.parquet(out)) == frames.spark_rows(catalog.top_creators(spark, folder))
     assert main(["report", "no_such_report", "--data", folder]) == 1
+
+
+def test_stored_and_database_tables_read_back(spark, scratch):
+    numbers = spark.range(100)
+    warehouse = Warehouse.create(spark, scratch + "/wh", {})
+    warehouse.materialize(numbers, "numbers")
+    warehouse.materialize(numbers.filter("id < 10"), "numbers")
+    assert read_table(spark, warehouse.root, "numbers").count() == 10
+    url, driver = "jdbc:derby:memory:ranges;create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    write_jdbc(numbers.withColumnRenamed("id", "n"), url, "numbers", driver)
+    back = read_table(spark, url, "numbers", driver, partition_column="n", lower_bound=0, upper_bound=100, num_partitions=4)
+    assert back.count() == 100 and back.select(F.spark_partition_id()).distinct().count() == 4
