@@ -32,11 +32,17 @@ LENGTH, ANCHOR = 200, 100
 REACH = LENGTH - ANCHOR
 #: Bytes of surroundings that are indexed together; an anchor's own are never parted.
 TOGETHER = 2_000_000
+#: Bytes whose anchors are found at once; a longer text is taken piece by piece.
+PIECE = 4_000_000
+#: Bits of a ranked hash that hold its position, which must stay below 2**24.
 _PLACE = np.uint64((1 << 24) - 1)
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Positions of anchors in texts laid end to end: in each string of LENGTH bytes, the lowest hash's."""
+    """Positions of anchors in texts laid end to end: in each string of LENGTH bytes, the lowest hash's.
+
+    ``data`` holds at most 2**24 bytes.
+    """
     n = len(data) - LENGTH + 1
     if n <= 0:
         return np.zeros(0, np.int64)
@@ -125,15 +131,20 @@ def _anchored(rows: DataFrame) -> DataFrame:
             texts = [t.encode("utf-8", "replace") for t in part.column(1).to_pylist()]
             offsets = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
             data = np.frombuffer(b"".join(texts), np.uint8)
-            at = anchors(data, offsets)
-            every = Stretches(data)
-            row = np.searchsorted(offsets, at, "right") - 1
-            low, high = np.maximum(offsets[row], at - REACH), np.minimum(offsets[row + 1], at + LENGTH)
-            around = mix(every.hashes(low, high) + (at - low).astype(np.uint64))
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0).take(pa.array(row)), pa.array((at - offsets[row]).astype(np.int32)),
-                 pa.array(every.hashes(at, at + ANCHOR).view(np.int64)), pa.array(around.view(np.int64))],
-                names=["row", "at", "anchor", "around"])
+            for start in range(0, len(data), PIECE):
+                # All strings that can choose an anchor of this piece, and all that surrounds it.
+                first, last = max(0, start - REACH), min(len(data), start + PIECE + LENGTH)
+                piece = data[first:last]
+                at = anchors(piece, np.clip(offsets, first, last) - first) + first
+                at = at[(at >= start) & (at < start + PIECE)]
+                every = Stretches(piece)
+                row = np.searchsorted(offsets, at, "right") - 1
+                low, high = np.maximum(offsets[row], at - REACH), np.minimum(offsets[row + 1], at + LENGTH)
+                around = mix(every.hashes(low - first, high - first) + (at - low).astype(np.uint64))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(pa.array(row)), pa.array((at - offsets[row]).astype(np.int32)),
+                     pa.array(every.hashes(at - first, at - first + ANCHOR).view(np.int64)), pa.array(around.view(np.int64))],
+                    names=["row", "at", "anchor", "around"])
 
     return rows.select("row", "text").mapInArrow(run, "row long, at int, anchor long, around long")
 

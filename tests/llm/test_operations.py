@@ -123,6 +123,15 @@ def test_repeats_equal_marking_every_string(spark):
         assert got[i].kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+def test_repeats_late_in_a_very_long_text(spark):
+    passage = words(100, 8)
+    long = np.random.default_rng(9).integers(97, 123, 17_500_000, np.uint8).tobytes().decode()
+    rows = [(1, long + "#" + passage + "#"), (2, "<" + passage + ">")]
+    got = {r.doc_id: r for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), texts=False).collect()}
+    assert {i: (r.n_removed, r.n_spans) for i, r in got.items()} == {1: (len(passage), 1), 2: (len(passage), 1)}
+    assert got[1].kept_sha256 == hashlib.sha256((long + "##").encode()).hexdigest()
+
+
 def test_search_equals_scoring_every_pair(spark):
     rng = np.random.default_rng(4)
     vectors = rng.integers(-3, 4, (300, 6))
