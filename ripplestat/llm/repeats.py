@@ -10,6 +10,10 @@ with the length of the prefix that neighbours share. A stack scan over these len
 walks the tree of common-prefix intervals. An interval whose suffixes follow
 different bytes cannot be extended to the left, so it is a maximal repeat, and
 all its occurrences are covered.
+
+An anchor with very many different surroundings, such as one at the edge of a passage
+that much of the corpus quotes, would fill one task. The strings around it are counted
+one by one instead, each by its own hash, over all tasks.
 """
 
 from __future__ import annotations
@@ -32,6 +36,8 @@ LENGTH, ANCHOR = 200, 100
 REACH = LENGTH - ANCHOR
 #: Bytes of surroundings that are indexed together; an anchor's own are never parted.
 TOGETHER = 2_000_000
+#: Most classes of one anchor that are indexed in one task.
+CROWD = 1_000
 #: Bytes whose anchors are found at once; a longer text is taken piece by piece.
 PIECE = 4_000_000
 #: Bits of a ranked hash that hold its position, which must stay below 2**24.
@@ -151,7 +157,7 @@ def _anchored(rows: DataFrame) -> DataFrame:
 
 def _surroundings(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The bytes around one occurrence of each class in ``wanted``."""
-    by_row = wanted.groupBy("row").agg(F.collect_list(F.struct("anchor", "around", "at")).alias("wanted"))
+    by_row = wanted.groupBy("row").agg(F.collect_list(F.struct("anchor", "around", "at", "crowded")).alias("wanted"))
     met = rows.select("row", "text").join(broadcast_if_small(by_row), "row").select("row", "text", "wanted")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,12 +167,14 @@ def _surroundings(rows: DataFrame, wanted: DataFrame) -> DataFrame:
                 data = text.encode("utf-8", "replace")
                 for p in places:
                     low = max(0, p["at"] - REACH)
-                    out.append((p["anchor"], p["around"], low - p["at"], (row + low) & (2**63 - 1), data[low:p["at"] + LENGTH]))
+                    out.append((p["anchor"], p["around"], low - p["at"], (row + low) & (2**63 - 1), data[low:p["at"] + LENGTH],
+                                p["crowded"]))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names=names)
 
-    names = ["anchor", "around", "shift", "place", "bytes"]
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
-    return met.mapInArrow(run, "anchor long, around long, shift int, place long, bytes binary").dropDuplicates(["anchor", "around"])
+    names = ["anchor", "around", "shift", "place", "bytes", "crowded"]
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.bool_()]
+    return met.mapInArrow(run, "anchor long, around long, shift int, place long, bytes binary, crowded boolean") \
+        .dropDuplicates(["anchor", "around"])
 
 
 def _covered(surroundings: DataFrame) -> DataFrame:
@@ -208,6 +216,28 @@ def _covered(surroundings: DataFrame) -> DataFrame:
         run, "anchor long, around long, low int, high int")
 
 
+def _covered_in_crowds(surroundings: DataFrame) -> DataFrame:
+    """The same as ``_covered``, from a count of every string of LENGTH bytes; no task holds all classes of an anchor."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for batch in batches for p in slices(batch, 4, 1_000_000)):
+            texts = part.column(4).to_pylist()
+            sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+            count = np.maximum(sizes - LENGTH + 1, 0)
+            owner = np.repeat(np.arange(len(texts)), count)
+            offset = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+            strings = Stretches(np.frombuffer(b"".join(texts), np.uint8)).every(LENGTH)[(np.cumsum(sizes) - sizes)[owner] + offset]
+            shift, place = (part.column(i).to_numpy()[owner] + offset for i in (2, 3))
+            yield pa.RecordBatch.from_arrays(
+                [*(part.column(i).take(pa.array(owner)) for i in (0, 1)), pa.array(shift.astype(np.int32)), pa.array(place),
+                 pa.array(strings.view(np.int64))], names=["anchor", "around", "start", "place", "string"])
+
+    strings = surroundings.mapInArrow(run, "anchor long, around long, start int, place long, string long")
+    repeated = stored(strings.groupBy("string").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+                      .filter("first < last").select("string"), "strings")
+    return (strings.join(broadcast_if_small(repeated), "string", "left_semi").groupBy("anchor", "around")
+            .agg(F.min("start").alias("low"), (F.max("start") + LENGTH).alias("high")))
+
+
 def remove_repeats(docs: DataFrame, *, texts: bool = True) -> DataFrame:
     """Remove every byte that lies in a string of 200 bytes which also starts elsewhere.
 
@@ -221,10 +251,12 @@ def remove_repeats(docs: DataFrame, *, texts: bool = True) -> DataFrame:
     repeated = stored(every.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor"), "anchors")
     known = stored(every.join(broadcast_if_small(repeated), "anchor", "left_semi"), "anchored")
     classes = stored(known.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(F.struct("row", "at")).alias("one")), "classes")
-    mixed = classes.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("anchor")
-    wanted = classes.join(mixed, "anchor").select("anchor", "around", "one.row", "one.at")
+    mixed = stored(classes.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1"), "mixed")
+    wanted = classes.join(broadcast_if_small(mixed), "anchor").select("anchor", "around", "one.row", "one.at", (F.col("kinds") > CROWD).alias("crowded"))
+    surroundings = stored(_surroundings(rows, wanted), "surroundings")
     equal = classes.filter("n > 1").select("anchor", "around", F.lit(-REACH).alias("low"), F.lit(LENGTH).alias("high"))
-    covered = stored(_covered(_surroundings(rows, wanted)).union(equal).groupBy("anchor", "around")
+    covered = stored(_covered(surroundings.filter("not crowded")).union(_covered_in_crowds(surroundings.filter("crowded")))
+                     .union(equal).groupBy("anchor", "around")
                      .agg(F.min("low").alias("low"), F.max("high").alias("high")), "covered")
     spans = (known.join(covered, ["anchor", "around"])
              .select("row", F.struct((F.col("at") + F.col("low")).alias("low"), (F.col("at") + F.col("high")).alias("high")).alias("span"))

@@ -132,6 +132,23 @@ def test_repeats_late_in_a_very_long_text(spark):
     assert got[1].kept_sha256 == hashlib.sha256((long + "##").encode()).hexdigest()
 
 
+def test_a_passage_in_many_contexts_is_spread_over_tasks(spark, monkeypatch):
+    passage, indexed = words(60, 10), []
+    texts = [words(40, 100 + i) + passage + words(40, 900 + i) for i in range(60)] + [words(40, 100)[-60:] + passage[:250]]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    read = lambda: sorted((r.doc_id, r.n_removed, r.n_spans, r.kept_sha256) for r in repeats.remove_repeats(frame).collect())
+    whole, covered = read(), repeats._covered
+
+    def count(surroundings):
+        indexed.extend(r["count"] for r in surroundings.groupBy("anchor").count().collect())
+        return covered(surroundings)
+
+    monkeypatch.setattr(repeats, "_covered", count)
+    monkeypatch.setattr(repeats, "CROWD", 20)
+    assert read() == whole and all(n >= len(passage) for _, n, _, _ in whole[:60])
+    assert max(indexed, default=0) <= 20
+
+
 def test_search_equals_scoring_every_pair(spark):
     rng = np.random.default_rng(4)
     vectors = rng.integers(-3, 4, (300, 6))
