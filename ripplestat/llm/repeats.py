@@ -158,7 +158,7 @@ def _anchored(rows: DataFrame) -> DataFrame:
 def _surroundings(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The bytes around one occurrence of each class in ``wanted``."""
     by_row = wanted.groupBy("row").agg(F.collect_list(F.struct("anchor", "around", "at", "crowded")).alias("wanted"))
-    met = rows.select("row", "text").join(broadcast_if_small(by_row), "row").select("row", "text", "wanted")
+    met = rows.select("row", "text").join(by_row.hint("merge"), "row").select("row", "text", "wanted")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -261,7 +261,8 @@ def remove_repeats(docs: DataFrame, *, texts: bool = True) -> DataFrame:
     spans = (known.join(covered, ["anchor", "around"])
              .select("row", F.struct((F.col("at") + F.col("low")).alias("low"), (F.col("at") + F.col("high")).alias("high")).alias("span"))
              .groupBy("row").agg(F.collect_set("span").alias("spans")))
-    met = rows.join(broadcast_if_small(stored(spans, "spans")), "row", "left").select("doc_id", "text", "spans")
+    # A row's list of spans grows with its text, so the lists are never broadcast.
+    met = rows.join(spans.hint("merge"), "row", "left").select("doc_id", "text", "spans")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in slices(batch, 1, 8_000_000)):

@@ -149,6 +149,15 @@ def test_a_passage_in_many_contexts_is_spread_over_tasks(spark, monkeypatch):
     assert max(indexed, default=0) <= 20
 
 
+def test_lists_of_spans_are_not_broadcast(spark):
+    text = words(100, 11)
+    found = repeats.remove_repeats(spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string"))
+    assert [r.n_removed for r in found.collect()] == [len(text)] * 2
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftOuter" in plan and "strategy=broadcast" not in plan
+    assert "SortMergeJoin" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_search_equals_scoring_every_pair(spark):
     rng = np.random.default_rng(4)
     vectors = rng.integers(-3, 4, (300, 6))
