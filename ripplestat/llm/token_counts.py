@@ -10,6 +10,7 @@ published in one commit under the batch's name, so a repeated batch changes noth
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,14 +25,32 @@ LEDGER = "doc_id long, tokenizer string, source string, lang string, n_tokens lo
 SUMS = "source string, lang string, tokenizer string, documents long, tokens long"
 #: How text is split before byte pairs are merged.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: White space so long that PATTERN's look-ahead could exhaust the stack.
+_LONG_BLANK = re.compile(rf"(?<![{_BLANK}])[{_BLANK}]{{10000,}}+")
 
 
 @lru_cache(maxsize=2)
-def _encoding(ranks: bytes):
+def _encodings(ranks: bytes):
+    """Encodings with the same vocabulary: one that splits by PATTERN, and one for white space that is a single piece."""
     import tiktoken
 
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+    return [tiktoken.Encoding("ranks", pat_str=p, mergeable_ranks=table, special_tokens={}) for p in (PATTERN, r"\s+")]
+
+
+def token_count(text: str, ranks: bytes) -> int:
+    """Number of tokens of a text, however long its white space is.
+
+    PATTERN makes one piece of a run of white space, without its last character if more text follows.
+    """
+    encoding, blank = _encodings(ranks)
+    count = start = 0
+    for run in _LONG_BLANK.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        count += len(encoding.encode_ordinary(text[start:run.start()])) + len(blank.encode_ordinary(text[run.start():end]))
+        start = end
+    return count + len(encoding.encode_ordinary(text[start:]))
 
 
 def count_tokens(spark: SparkSession, docs: DataFrame, ranks: bytes, tokenizer: str) -> DataFrame:
@@ -43,9 +62,8 @@ def count_tokens(spark: SparkSession, docs: DataFrame, ranks: bytes, tokenizer:
     shared = spark.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(shared.value)
         for batch in batches:
-            counts = [len(encoding.encode_ordinary(t.as_py() or "")) for t in batch.column(3)]
+            counts = [token_count(t.as_py() or "", shared.value) for t in batch.column(3)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:3], pa.array([tokenizer] * len(counts), pa.string()), pa.array(counts, pa.int64())],
                 names=["doc_id", "source", "lang", "tokenizer", "n_tokens"])

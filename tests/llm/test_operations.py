@@ -238,6 +238,16 @@ def test_licence_rules_follow_sentence_order():
     assert named("It was not released under the MIT License agreement") == []
 
 
+def test_tokens_of_very_long_white_space():
+    ranks = open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb").read()
+    whole = token_counts._encodings(ranks)[0]
+    for blank in (" ", "\n", " \n\t", "\u3000 "):
+        for text in ("a{}b", "a{}", "{}b", "{}", "a{}'s {} 12", "a\x1c{}\x1c"):
+            text = text.replace("{}", blank * 12_000)
+            assert token_counts.token_count(text, ranks) == len(whole.encode_ordinary(text))
+    assert token_counts.token_count("a" + " " * 1_000_000 + "b", ranks) > 2
+
+
 def test_token_totals_follow_signed_changes(spark, scratch):
     totals = token_counts.TokenTotals(spark, scratch + "/totals")
     schema = "change string, doc_id long, tokenizer string, source string, lang string, n_tokens long"
