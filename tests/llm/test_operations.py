@@ -193,6 +193,12 @@ def test_patterns_equal_plain_expressions():
         assert pii.pattern_spans(text) == plain(text), text
 
 
+def test_address_with_thousands_of_leading_zeros():
+    # A made-up address.
+    text = "0" * 5000 + "1.2.3.4"
+    assert (0, 1, len(text)) in pii.pattern_spans(text)
+
+
 def test_repeated_number_is_labelled_like_its_full_form():
     # Made-up numbers: each document writes one in full.
     model = pii.SkipChain([f"call +1 (2{i:02}) 555-{1000 + i} now, room 12" for i in range(90)])
