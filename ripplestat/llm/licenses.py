@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Known sentences by identifier.
+#: Known sentences by identifier. ``<holder>`` stands for one to HOLDER_WORDS words.
 SENTENCES = {
     "mit-released": "Released under the MIT License",
     "mit-licensed": "Licensed under the MIT License",
@@ -34,7 +34,9 @@ SENTENCES = {
     "bsd-forms": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
-    "bsd-endorse": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    "bsd-endorse": "Neither the name of <holder> nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    "library-hope": "This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE",
+    "unlicense": "This is free and unencumbered software released into the public domain",
     "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "cc-by-4": "Licensed under CC BY 4.0",
     "cc-by-sa-4": "Licensed under CC BY-SA 4.0",
@@ -67,8 +69,21 @@ RULES = [
     ("CC-BY-NC-4.0", ["cc-by-nc-4"]),
     ("CC-BY-ND-4.0", ["cc-by-nd-4"]),
     ("CC0-1.0", ["cc0"]),
+    ("Unlicense", ["unlicense"]),
 ]
 
+#: GNU notices that differ only in the licence's name and version, and in what they call the work.
+_GNU = [("GPL-2.0-or-later", "General", "2"), ("LGPL-2.0-or-later", "Library General", "2"), ("LGPL-2.1-or-later", "Lesser General", "2.1"),
+        ("LGPL-3.0-or-later", "Lesser General", "3"), ("AGPL-3.0-or-later", "Affero General", "3")]
+for _licence, _kind, _version in _GNU:
+    for _work, _hope in (("program", "gpl-hope"), ("library", "library-hope")):
+        _name = f"{_licence.lower()}-{_work}"
+        SENTENCES[_name] = (f"This {_work} is free software; you can redistribute it and/or modify it under the terms of the GNU {_kind} Public License "
+                            f"as published by the Free Software Foundation; either version {_version} of the License, or (at your option) any later version")
+        RULES += [(_licence, [_name, _hope]), (_licence, [_name])]
+
+HOLDER_WORDS = 20
+
 _WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
 #: What stands before a sentence: an end mark, another divider, or a line break.
 _BREAK = re.compile(r"[^\w\s]|\n")
@@ -78,7 +93,10 @@ class SentenceRules:
     """Finds known sentences in a text and reads licences off their order."""
 
     def __init__(self, sentences: dict[str, str], rules: list[tuple[str, list[str]]]):
-        self.known = {tuple(_WORD.findall(s.lower())): name for name, s in sentences.items()}
+        parts = {name: [tuple(_WORD.findall(part)) for part in s.lower().split("<holder>")] for name, s in sentences.items()}
+        self.known = {p[0]: name for name, p in parts.items() if len(p) == 1}
+        #: Sentences that name a holder: the words before and after it.
+        self.open = {name: p for name, p in parts.items() if len(p) == 2}
         self.lengths: dict[str, list[int]] = {}
         for words in self.known:
             self.lengths.setdefault(words[0], []).append(len(words))
@@ -86,7 +104,21 @@ class SentenceRules:
             lengths.sort(reverse=True)
         self.rules = sorted(rules, key=lambda rule: -len(rule[1]))
         # No sentence can occur where its longest word does not.
-        self.rare = sorted({max(words, key=len) for words in self.known}, key=len)
+        self.rare = sorted({max(sum(p, ()), key=len) for p in parts.values()}, key=len)
+        self.firsts = {p[0][0] for p in parts.values()}
+        self.longest = max(sum(map(len, p)) + HOLDER_WORDS * (len(p) - 1) for p in parts.values())
+
+    def _starting(self, words: list[str]) -> Iterator[tuple[str, int]]:
+        """Known sentences that ``words`` begin with, and their length in words."""
+        for n in self.lengths.get(words[0], []):
+            if n <= len(words) and (name := self.known.get(tuple(words[:n]))):
+                yield name, n
+        for name, (before, after) in self.open.items():
+            if tuple(words[:len(before)]) == before:
+                for end in range(len(before) + 1 + len(after), len(before) + HOLDER_WORDS + len(after) + 1):
+                    if tuple(words[end - len(after):end]) == after:
+                        yield name, end
+                        break
 
     def sentences(self, text: str) -> list[tuple[str, int, int]]:
         """Identifier, start and end of each known sentence, in order and without overlap."""
@@ -100,14 +132,13 @@ class SentenceRules:
         while i < len(places):
             word, start, _ = places[i]
             step = 1
-            if word in self.lengths and (i == 0 or _BREAK.search(low, places[i - 1][2], start)):
-                for n in self.lengths[word]:
-                    run = places[i:i + n]
-                    name = self.known.get(tuple(w for w, _, _ in run))
+            if word in self.firsts and (i == 0 or _BREAK.search(low, places[i - 1][2], start)):
+                for name, n in self._starting([w for w, _, _ in places[i:i + self.longest]]):
+                    end = places[i + n - 1][2]
                     after = places[i + n][1] if i + n < len(places) else len(low)
-                    gap = low[run[-1][2]:after]
-                    if name and (after == len(low) or "\n" in gap or gap.strip()):
-                        found.append((name, start, run[-1][2]))
+                    gap = low[end:after]
+                    if after == len(low) or "\n" in gap or gap.strip():
+                        found.append((name, start, end))
                         step = n
                         break
             i += step

@@ -244,6 +244,22 @@ def test_licence_rules_follow_sentence_order():
     assert named("It was not released under the MIT License agreement") == []
 
 
+def test_licences_of_common_notices():
+    scan = licenses.SentenceRules(licenses.SENTENCES, licenses.RULES)
+    named = lambda text: [x[0] for x in scan.licenses(scan.sentences(text))]
+    gnu = ("# This {} is free software; you can redistribute it and/or\n# modify it under the terms of the GNU {} Public\n"
+           "# License as published by the Free Software Foundation; either\n# version {} of the License, or (at your option) any later version.\n")
+    for work, kind, version, licence in (("program", "General", "2", "GPL-2.0-or-later"), ("library", "Lesser General", "2.1", "LGPL-2.1-or-later"),
+                                         ("program", "Lesser General", "3", "LGPL-3.0-or-later"), ("program", "Affero General", "3", "AGPL-3.0-or-later"),
+                                         ("program", "General", "3", "GPL-3.0-or-later")):
+        assert named(gnu.format(work, kind, version)) == [licence]
+    assert named("This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy") == ["Unlicense"]
+    s = licenses.SENTENCES
+    for holder in ("the copyright holder", "Google Inc.", "the University of California, Berkeley,"):
+        endorse = s["bsd-endorse"].replace("<holder>", holder)
+        assert named(f"{s['bsd-forms']}:\n* {s['bsd-source']}.\n* {s['bsd-binary']}.\n* {endorse}.") == ["BSD-3-Clause"]
+
+
 def test_tokens_of_very_long_white_space():
     ranks = open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb").read()
     whole = token_counts._encodings(ranks)[0]
