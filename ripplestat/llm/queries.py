@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripplestat.llm import bpe, cover_tree, decontaminate, language, licenses, near_duplicates, pii, repeats
+from ripplestat.llm import bpe, cover_tree, decontaminate, language, licenses, near_duplicates, pii, repeats, sentence_pieces
 
 #: Components are multiplied by this before they are rounded down.
 VECTOR_SCALE = 64
@@ -55,6 +55,12 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe.encode_documents(spark, table(spark, data_dir, "documents"), vocabulary, digests=True)
 
 
+def pieced_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts and digests of every document's pieces, of their places in the text, and of the text decoded from them."""
+    model = sentence_pieces.read_model(vocabulary_path("piece_bpe_32k.model"))
+    return sentence_pieces.encode_documents(spark, table(spark, data_dir, "documents"), model, digests=True)
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicates.near_duplicates(table(spark, data_dir, "documents"))
