@@ -12,7 +12,8 @@ Commands:
 - ``compact --warehouse ROOT``: merge the folders that loads appended to a
   table into one folder per table.
 - ``report NAME --data DIR [--out PATH]``: run one report over a folder of
-  tables and print it, or write it as Parquet.
+  tables and print it, or write it as Parquet. A report of data checks exits with
+  status 2 when a check failed, after reporting all of them.
 - ``report NAME --warehouse ROOT [--out PATH]``: the same for a table or mart that the
   daily job stored, or for ``dashboard``, all summary panels over the stored marts.
 """
@@ -103,6 +104,14 @@ def main(argv: list[str] | None = None) -> int:
         result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(50, truncate=False)
+    if {"check_name", "passed"} <= set(result.columns):
+        from ripplestat.operators.quality import DataQualityError, enforce
+
+        try:
+            enforce(result)
+        except DataQualityError as failure:
+            print(failure, file=sys.stderr)
+            return 2
     return 0
 
 

@@ -103,17 +103,28 @@ def post_rows(raw: DataFrame, order_column: str | None = None) -> DataFrame:
     return posts.select(*_post_columns(order_column))
 
 
-def extract_posts(raw: DataFrame, order_column: str | None = None) -> DataFrame:
+def extract_posts(raw: DataFrame, order_column: str | None = None, latest_column: str | None = None) -> DataFrame:
     """One row per non-NULL post id with zero-filled counters.
 
+    With ``latest_column``, the row comes whole from the element whose record has the highest
+    value there; of equal ones the most engaging counts (reactions, shares, comments), then
+    the highest author and location.
+
     Without ``order_column`` the row comes whole from one element. With it, the
     result is what loading the batches one after another gives: the author and
     time come from the earliest batch holding the post (an update never
     changes them) and every other column from the latest. Both picks come
     from one aggregation, so a post id is shuffled once.
     """
-    rows = post_rows(raw, order_column)
     rest = [c for c in POST_COLUMNS if c != "post_id"]
+    if latest_column:
+        preferred = ["total_reactions", "shares", "comments_count", "user_id", "location"]
+        posts = explode_posts(raw, latest_column).where(F.col("post.post_id").isNotNull())
+        # NULL sorts lowest in a struct.
+        best = F.max(F.struct("_latest", *preferred, *[c for c in rest if c not in preferred])).alias("best")
+        return posts.select(*_post_columns(None), F.col(latest_column).alias("_latest")).groupBy("post_id").agg(best) \
+            .select("post_id", *[F.col(f"best.{c}").alias(c) for c in rest])
+    rows = post_rows(raw, order_column)
     first = F.min(F.struct(F.col(ORDER), *[F.col(c) for c in rest])).alias("first")
     last = F.min(F.struct((-F.col(ORDER)).alias(ORDER), *[F.col(c) for c in rest])).alias("last")
     picked = rows.groupBy("post_id").agg(first, last)

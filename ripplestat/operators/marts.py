@@ -50,19 +50,29 @@ def _score(weights=ENGAGEMENT_WEIGHTS):
                             weights)
 
 
+def author_sums(posts: DataFrame) -> DataFrame:
+    """Per author, what their posts add up to, and ``post_rows``, how many rows did."""
+    return posts.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("post_rows"),
+        F.count("post_id").alias("total_posts"),
+        *[F.sum(F.col(src).cast("long")).alias(out) for out, src in USER_SUMS],
+    )
+
+
 def user_engagement(users: DataFrame, posts: DataFrame) -> DataFrame:
-    """Per user group (user id, username, name, age, gender), users without posts included.
+    """Per user group (user id, username, name, age, gender), users without posts included."""
+    return user_figures(users, author_sums(posts))
+
 
-    Posts are first summed per author; the user groups are counted, and a
+def user_figures(users: DataFrame, per_author: DataFrame) -> DataFrame:
+    """``user_engagement`` from the sums per author.
+
+    The user groups are counted, and a
     group of k identical user rows takes the sums k times, as the row-level
     join would. User rows are partitioned once by user id, which serves both
     their grouping and the join. User rows without an id pair with no post and
     skip the join, so they cannot pile up in the partition of the NULL key.
     """
-    per_author = posts.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
-        F.count("post_id").alias("total_posts"),
-        *[F.sum(F.col(src).cast("long")).alias(out) for out, src in USER_SUMS],
-    )
     copies = F.count(F.lit(1)).alias("_copies")
     keyed = users.where(F.col("user_id").isNotNull()).repartition("user_id")
     groups = keyed.groupBy(*USER_GROUP).agg(copies)
@@ -108,7 +118,12 @@ def content_performance(posts: DataFrame) -> DataFrame:
 
 
 def tag_analysis(tags: DataFrame, posts: DataFrame) -> DataFrame:
-    """Per tag: distinct posts, summed counters and mean score over its (tag, post row) pairs.
+    """Per tag: distinct posts, summed counters and mean score over its (tag, post row) pairs."""
+    return tag_figures(tag_sums(tags, posts))
+
+
+def tag_sums(tags: DataFrame, posts: DataFrame) -> DataFrame:
+    """Per tag: distinct posts and the sums over its ``post_rows`` (tag, post row) pairs.
 
     Posts are summed per id and tag rows counted per (tag, post id) before
     the join, so the join sees one row per pair. Tag rows are partitioned by
@@ -127,17 +142,21 @@ def tag_analysis(tags: DataFrame, posts: DataFrame) -> DataFrame:
     pairs = keyed.groupBy("post_id", "tag").agg(F.count(F.lit(1)).alias("_tag_rows"))
     joined = pairs.join(per_post, "post_id", "inner")
     weight = F.col("_tag_rows")
-    grouped = joined.groupBy("tag").agg(
+    return joined.groupBy("tag").agg(
+        F.sum(weight * F.col("_rows")).alias("post_rows"),
         F.count(F.lit(1)).alias("total_posts"),
         F.sum(weight * F.col("_shares")).alias("total_shares"),
         F.sum(weight * F.col("_reactions")).alias("total_reactions"),
         F.sum(weight * F.col("_comments")).alias("total_comments"),
-        F.sum(weight * F.col("_score")).alias("_score"),
-        F.sum(weight * F.col("_rows")).alias("_pairs"),
+        F.sum(weight * F.col("_score")).alias("total_score"),
     )
-    return grouped.select(
+
+
+def tag_figures(sums: DataFrame) -> DataFrame:
+    """``tag_analysis`` from the sums per tag."""
+    return sums.select(
         "tag", "total_posts", "total_shares", "total_reactions", "total_comments",
-        round_ratio(F.col("_score"), F.col("_pairs")).alias("avg_engagement_per_post"),
+        round_ratio(F.col("total_score"), F.col("post_rows")).alias("avg_engagement_per_post"),
     )
 
 
@@ -145,37 +164,37 @@ UNKNOWN_LOCATION = "Unknown"
 
 
 def location_analysis(posts: DataFrame) -> DataFrame:
-    """Per location, NULL merged into 'Unknown': authors, posts, sums and mean score.
+    """Per location, NULL merged into 'Unknown': authors, posts, sums and mean score."""
+    return location_figures(location_author_sums(posts))
 
-    Distinct authors come from a first aggregation by (location, author),
-    which also sums the counters; a brand account's posts collapse there
-    map-side before the shuffle.
+
+def location_author_sums(posts: DataFrame) -> DataFrame:
+    """Per location and author: posts and sums.
+
+    A brand account's posts collapse here map-side before the shuffle.
     """
     located = posts.select(
         F.coalesce(F.col("location"), F.lit(UNKNOWN_LOCATION)).alias("location"),
         "user_id", "post_id", "shares", "total_reactions", "comments_count",
         _score().alias("_score"),
     )
-    per_author = located.groupBy("location", "user_id").agg(
-        F.count("post_id").alias("_posts"),
-        F.count(F.lit(1)).alias("_rows"),
-        F.sum(F.col("shares").cast("long")).alias("_shares"),
-        F.sum("total_reactions").alias("_reactions"),
-        F.sum(F.col("comments_count").cast("long")).alias("_comments"),
-        F.sum("_score").alias("_score"),
-    )
-    grouped = per_author.groupBy("location").agg(
-        F.count("user_id").alias("active_users"),
-        F.sum("_posts").alias("total_posts"),
-        F.sum("_shares").alias("total_shares"),
-        F.sum("_reactions").alias("total_reactions"),
-        F.sum("_comments").alias("total_comments"),
-        F.sum("_score").alias("_score"),
-        F.sum("_rows").alias("_rows"),
+    return located.groupBy("location", "user_id").agg(
+        F.count(F.lit(1)).alias("post_rows"),
+        F.count("post_id").alias("total_posts"),
+        F.sum(F.col("shares").cast("long")).alias("total_shares"),
+        F.sum("total_reactions").alias("total_reactions"),
+        F.sum(F.col("comments_count").cast("long")).alias("total_comments"),
+        F.sum("_score").alias("total_score"),
     )
+
+
+def location_figures(sums: DataFrame) -> DataFrame:
+    """``location_analysis`` from the sums per location and author; each author has one row there."""
+    totals = ["post_rows", "total_posts", "total_shares", "total_reactions", "total_comments", "total_score"]
+    grouped = sums.groupBy("location").agg(F.count("user_id").alias("active_users"), *[F.sum(c).alias(c) for c in totals])
     return grouped.select(
         "location", "active_users", "total_posts", "total_shares", "total_reactions",
-        "total_comments", round_ratio(F.col("_score"), F.col("_rows")).alias("avg_engagement_per_post"),
+        "total_comments", round_ratio(F.col("total_score"), F.col("post_rows")).alias("avg_engagement_per_post"),
     )
 
 
@@ -184,6 +203,11 @@ def time_of_day_activity(posts: DataFrame, tz: str = "UTC") -> DataFrame:
 
     Rows without a time form one group with both columns NULL.
     """
+    return hour_figures(hour_sums(posts, tz))
+
+
+def hour_sums(posts: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Per posting hour and padded weekday: rows, posts and summed activity."""
     activity = engagement_score(F.col("total_reactions"), F.col("shares"), F.col("comments_count"),
                                 ACTIVITY_WEIGHTS)
     timed = posts.select(
@@ -192,14 +216,19 @@ def time_of_day_activity(posts: DataFrame, tz: str = "UTC") -> DataFrame:
         "post_id",
         activity.alias("_activity"),
     )
-    grouped = timed.groupBy("posting_hour", "day_of_week").agg(
+    return timed.groupBy("posting_hour", "day_of_week").agg(
+        F.count(F.lit(1)).alias("post_rows"),
         F.count("post_id").alias("total_posts"),
-        F.sum("_activity").alias("_sum"),
-        F.count("_activity").alias("_n"),
+        F.sum("_activity").alias("total_activity"),
+        F.count("_activity").alias("active_rows"),
     )
-    return grouped.select(
+
+
+def hour_figures(sums: DataFrame) -> DataFrame:
+    """``time_of_day_activity`` from the sums per hour and weekday."""
+    return sums.select(
         "posting_hour", "day_of_week", "total_posts",
-        round_ratio(F.col("_sum"), F.col("_n")).alias("avg_engagement"),
+        round_ratio(F.col("total_activity"), F.col("active_rows")).alias("avg_engagement"),
     )
 
 

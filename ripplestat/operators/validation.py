@@ -94,25 +94,19 @@ def dropped_rows_by_file(raw: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_by_file(lines: DataFrame, records: DataFrame, quarantine: DataFrame,
-                       file_column: str = "feed_file") -> DataFrame:
+def quarantine_by_file(parsed: DataFrame, file_column: str = "feed_file") -> DataFrame:
     """Per feed file of JSON Lines: lines read, lines loaded and lines quarantined by reason.
 
-    ``records`` and ``quarantine`` are the two outputs of parsing ``lines``.
+    ``parsed`` holds one row per line with its ``reason``, NULL for a line that loads.
     """
     from ripplestat.sources.feed import QUARANTINE_NOT_OBJECT, QUARANTINE_SCHEMA_MISMATCH
 
-    read = lines.groupBy(file_column).agg(F.count(F.lit(1)).alias("lines"))
-    loaded = records.groupBy(file_column).agg(F.count(F.lit(1)).alias("loaded"))
-    reasons = quarantine.groupBy(file_column).agg(
-        F.count(F.when(F.col("reason") == QUARANTINE_NOT_OBJECT, F.lit(1))).alias("not_json_object"),
-        F.count(F.when(F.col("reason") == QUARANTINE_SCHEMA_MISMATCH, F.lit(1))).alias("schema_mismatch"),
-    )
-    joined = read.join(loaded, file_column, "left").join(reasons, file_column, "left")
-    return joined.select(
-        file_column, "lines",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-          for c in ["loaded", "not_json_object", "schema_mismatch"]],
+    reason = F.col("reason")
+    return parsed.groupBy(file_column).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(reason.isNull()).alias("loaded"),
+        F.count_if(reason == QUARANTINE_NOT_OBJECT).alias("not_json_object"),
+        F.count_if(reason == QUARANTINE_SCHEMA_MISMATCH).alias("schema_mismatch"),
     )
 
 

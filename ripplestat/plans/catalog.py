@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from ripplestat.operators.dedupe import dedupe_by_key
 from ripplestat.operators.flatten import ORDER
 from ripplestat.operators.quality import DataQualityError
 from ripplestat.operators.ranking import top_k
-from ripplestat.plans import refresh
+from ripplestat.plans import refresh, upkeep
 from ripplestat.plans.load import load_batch, load_counts, order_files
 from ripplestat.plans.scratch import run_folder
 from ripplestat.sources import feed, jdbc
@@ -318,9 +319,20 @@ def dropped_rows_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Health of the JSON feed: per file, lines read, loaded and quarantined by reason."""
+    return validation.quarantine_by_file(feed.parsed_lines(table(spark, data_dir, "feed_json")))
+
+
+def read_feed_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse every line of the JSON feed: its user, or why it is set aside.
+
+    The quarantine and the records with their posts, ready for a load, are stored in a warehouse.
+    """
     lines = table(spark, data_dir, "feed_json")
     records, quarantine = feed.read_feed_json(lines)
-    return validation.quarantine_by_file(lines, records, quarantine)
+    warehouse = _warehouse(spark, data_dir, "read_feed_json")
+    written = warehouse.write_many({"feed_records": records, refresh.QUARANTINE: quarantine})
+    warehouse.commit(warehouse.snapshot(), replaced=written)
+    return feed.feed_line_report(lines)
 
 
 # -- jobs ------------------------------------------------------------------------
@@ -349,6 +361,18 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.mart_counts(warehouse, refresh.build_marts(warehouse))
 
 
+def update_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed and bring the stored marts up to date; the tag and location figures that changed.
+
+    The marts start from the staging tables, and of copies of a post the latest received counts.
+    """
+    warehouse = _warehouse(spark, data_dir, "update_marts")
+    before = upkeep.keep_marts(warehouse)
+    result = load_batch(warehouse, _feed(spark, data_dir), latest_column="received_at", track_changes=True)
+    warehouse.discard(result.landing.values())
+    return upkeep.changed_figures(warehouse, before, upkeep.update_marts(warehouse))
+
+
 def dashboard_from_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's summary panels, read from freshly stored marts."""
     warehouse = _warehouse(spark, data_dir, "dashboard_from_marts")
@@ -362,6 +386,30 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return _failing_report(warehouse, lambda: refresh.daily_refresh(warehouse, _feed(spark, data_dir)))
 
 
+def daily_refresh_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a retry: the daily job fails in its marts after the merge and is started again, then once more.
+
+    Rows of each staging table before the first start and after the third, which finds no new file.
+    """
+    warehouse = _warehouse(spark, data_dir, "daily_refresh_retry")
+    before, records = warehouse.snapshot(), _feed(spark, data_dir)
+
+    def fail(_: Warehouse) -> None:
+        raise InterruptedError("stopped while rebuilding the marts")
+
+    try:
+        refresh.refresh_new_files(warehouse, records, rebuild=fail)
+    except InterruptedError:
+        pass
+    for _ in range(2):
+        _failing_report(warehouse, lambda: refresh.refresh_new_files(warehouse, records))
+    after = warehouse.snapshot()
+    counts = [warehouse.table(name, snap).select(F.lit(name).alias("table_name"), F.lit(i).alias("state"))
+              for name in STAGING_TABLES for i, snap in enumerate((before, after))]
+    return reduce(DataFrame.unionByName, counts).groupBy("table_name").agg(
+        F.count_if(F.col("state") == 0).alias("rows_before"), F.count_if(F.col("state") == 1).alias("rows_after"))
+
+
 def daily_refresh_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily job from JSON Lines text: bad lines are quarantined, the rest loaded."""
     warehouse = _warehouse(spark, data_dir, "daily_refresh_from_json")

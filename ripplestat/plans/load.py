@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from ripplestat.operators.flatten import (
     ORDER,
     comment_rows,
+    explode_posts,
     extract_post_tags,
     extract_posts,
     extract_users,
@@ -47,6 +48,17 @@ PUBLISHED_FILES = "published_files"
 PART = "source_part"
 
 
+#: Users and posts that tracked loads touched, one folder per load.
+CHANGED_KEYS = "changed_keys"
+
+
+def changed_keys(raw: DataFrame) -> DataFrame:
+    """The ids that a batch touches: ``kind`` ('user' or 'post') and ``id``."""
+    users = raw.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"))
+    posts = explode_posts(raw).select(F.lit("post").alias("kind"), F.col("post.post_id").alias("id"))
+    return users.union(posts).where(F.col("id").isNotNull()).distinct()
+
+
 @dataclass
 class LoadResult:
     """The published state and the landing folders of one load (none when nothing was new)."""
@@ -108,9 +120,14 @@ def unpublished(warehouse: Warehouse, records: DataFrame, file_column: str = "fe
 def load_batch(warehouse: Warehouse, raw: DataFrame, order_column: str | None = None,
                file_column: str | None = None, tables: Sequence[str] = STAGING_TABLES,
                nulls_distinct: bool = True, extra_appends: dict[str, DataFrame] | None = None,
-               notes: dict | None = None, land: bool = True) -> LoadResult:
+               notes: dict | None = None, land: bool = True, latest_column: str | None = None,
+               track_changes: bool = False) -> LoadResult:
     """Flatten ``raw`` and merge it into the staging ``tables`` in one commit.
 
+    With ``track_changes`` the same commit records the ids of the users and posts that the
+    batch touches, so that ``upkeep.update_marts`` need not look at any others. ``latest_column``
+    decides between copies of a post (see ``extract_posts``).
+
     ``file_column`` names the column of the source file; its distinct values
     are recorded in the published-files table of the same commit, so a replay
     can skip them. ``extra_appends`` adds rows to other tables (such as a
@@ -124,13 +141,15 @@ def load_batch(warehouse: Warehouse, raw: DataFrame, order_column: str | None =
     raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
     extracts = {
         "stg_users": lambda: extract_users(raw, order_column),
-        "stg_posts": lambda: extract_posts(raw, order_column),
+        "stg_posts": lambda: extract_posts(raw, order_column, latest_column),
         "stg_post_tags": lambda: extract_post_tags(raw),
         "stg_comments": lambda: comment_rows(raw, order_column),
     }
     side = dict(extra_appends or {})
     if file_column:
         side[PUBLISHED_FILES] = published_parts(raw, file_column)
+    if track_changes:
+        side[CHANGED_KEYS] = changed_keys(raw)
     try:
         if land:
             first = warehouse.write_many({**{f"_landing/{name}": extracts[name]() for name in tables}, **side})

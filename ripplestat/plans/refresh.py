@@ -7,6 +7,7 @@ after every check has been reported.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -95,23 +96,39 @@ def report_checks(warehouse: Warehouse, checks=DECLARED_CHECKS) -> DataFrame:
 
 
 def daily_refresh(warehouse: Warehouse, raw: DataFrame, quarantine: DataFrame | None = None,
-                  order_column: str | None = None, published: DataFrame | None = None) -> DataFrame:
+                  order_column: str | None = None, published: DataFrame | None = None,
+                  rebuild: Callable[[Warehouse], object] = build_marts, track_changes: bool = False) -> DataFrame:
     """Load ``raw`` as one batch, rebuild the marts, report the checks, then fail if any failed.
 
     Lines quarantined while parsing (``quarantine``) are stored with the load's
     commit and never fail the run by themselves; ``published`` lists the feed files to
-    record as loaded with it. The load's landing folders are deleted once it is committed. Raises DataQualityError after
+    record as loaded with it, and when it is empty there is nothing to load and no staging
+    table changes. The load's landing folders are deleted once it is committed. ``rebuild``
+    brings the marts up to date; ``upkeep.update_marts`` does so by what changed, if
+    ``track_changes`` records that. Raises DataQualityError after
     publishing the report when a check fails; the marts stay published.
     """
-    extra = {name: df for name, df in ((QUARANTINE, quarantine), (PUBLISHED_FILES, published)) if df is not None}
-    loaded = load_batch(warehouse, raw, order_column=order_column, extra_appends=extra)
-    warehouse.discard(loaded.landing.values())
-    build_marts(warehouse)
+    if published is None or not published.isEmpty():
+        extra = {name: df for name, df in ((QUARANTINE, quarantine), (PUBLISHED_FILES, published)) if df is not None}
+        loaded = load_batch(warehouse, raw, order_column=order_column, extra_appends=extra, track_changes=track_changes)
+        warehouse.discard(loaded.landing.values())
+    rebuild(warehouse)
     report = report_checks(warehouse)
     enforce(report)
     return report
 
 
+def refresh_new_files(warehouse: Warehouse, records: DataFrame,
+                      rebuild: Callable[[Warehouse], object] = build_marts) -> DataFrame:
+    """The daily job over those feed files of ``records`` that the warehouse has not merged yet.
+
+    Merged files are recorded in the commit that merges them. A run that fails later, in its
+    marts or checks, can be started again: it merges nothing twice and does the rest.
+    """
+    fresh = unpublished(warehouse, records)
+    return daily_refresh(warehouse, fresh, published=published_parts(fresh), rebuild=rebuild)
+
+
 def refresh_from_files(spark, feed_path: str | list[str], warehouse_root: str,
                        json_lines: bool = True) -> DataFrame:
     """The daily job over feed files: read, flatten, load, rebuild the marts, check.
@@ -130,9 +147,8 @@ def refresh_from_files(spark, feed_path: str | list[str], warehouse_root: str,
         lines = unpublished(warehouse, lines)
         records, quarantine = read_feed_json(lines)
         return daily_refresh(warehouse, records, quarantine=quarantine, published=published_parts(lines))
-    records = unpublished(warehouse, read_nested_json(spark, feed_path, multi_line=True))
-    return daily_refresh(warehouse, records, published=published_parts(records))
+    return refresh_new_files(warehouse, read_nested_json(spark, feed_path, multi_line=True))
 
 
 __all__ = ["LoadResult", "build_marts", "daily_refresh", "dashboard", "mart_counts", "refresh_from_files",
-           "report_checks"]
+           "refresh_new_files", "report_checks"]

@@ -30,6 +30,9 @@ def test_cli_init_refresh_and_report(spark, scratch):
     out = os.path.join(scratch, "top")
     assert main(["report", "top_creators", "--data", folder, "--out", out]) == 0
     assert frames.spark_rows(spark.read.parquet(out)) == frames.spark_rows(catalog.top_creators(spark, folder))
+    assert main(["report", "quality_report", "--data", folder, "--out", os.path.join(scratch, "checks")]) == 2
+    assert spark.read.parquet(os.path.join(scratch, "checks")).count() == 6
+    assert main(["report", "quality_report", "--warehouse", root]) == 2
     assert main(["report", "no_such_report", "--data", folder]) == 1
 
 

@@ -5,9 +5,12 @@ The lines below are made up for the test, including the deliberately broken ones
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import functions as F
 
 import frames
+import infer_brute
 from ripplestat.plans import catalog
 from ripplestat.sources.feed import infer_feed_schema, read_feed_json
 
@@ -25,6 +28,13 @@ LINES = [
     (10, "f1", 9, '{"user_id": 9, "posts": {"post_id": 1}}'),
     (11, "f2", 0, '{"user_id": 10} trailing'),
     (12, "f2", 1, '[{"user_id": 11}]'),
+    (13, "f2", 2, '{"user_id": 1}] rubbish'),
+    (14, "f2", 3, '{"user_id": 2}], [{}'),
+    (15, "f2", 4, '{"user_id": 2}, "more": {}'),
+    (16, "f2", 5, '{"user_id": 2}}'),
+    (17, "f2", 6, '{"user_id": 2},'),
+    (18, "f2", 7, '{"user_id": 12, "name": {"first": "A"}}'),
+    (19, "f2", 8, '{"user_id": 12, "posts": [{"post_id": 1, "tags": ["a", ["b"]]}]}'),
 ]
 
 
@@ -39,11 +49,63 @@ def test_read_feed_json_quarantines_bad_lines(spark):
     assert good[1].username == "café" and good[1].age == "42" and good[1].posts[0].shares == "3"
     assert good[2].user_id == 5
     bad = {r.line_id: r.reason for r in quarantine.collect()}
-    assert sorted(bad) == [4, 5, 6, 7, 8, 9, 10, 11, 12]
-    assert bad[10] == "does not fit the feed schema"
+    assert sorted(bad) == [*range(4, 20)]
+    assert {i for i, reason in bad.items() if reason == "schema_mismatch"} == {10, 18, 19}
+    assert bad[10] == "schema_mismatch"
     assert {r.feed_file for r in quarantine.collect()} == {"f1", "f2"}
 
 
+def _fits(value, kind) -> bool:
+    """Whether a JSON value fits a part of the raw schema, stated in plain Python."""
+    from pyspark.sql import types as T
+
+    if value is None:
+        return True
+    if isinstance(kind, T.StructType):
+        return isinstance(value, dict) and all(_fits(value.get(f.name), f.dataType) for f in kind.fields)
+    if isinstance(kind, T.ArrayType):
+        return isinstance(value, list) and all(_fits(v, kind.elementType) for v in value)
+    if isinstance(kind, T.StringType):
+        return not isinstance(value, (dict, list))
+    return isinstance(value, int) and not isinstance(value, bool) and -2**63 <= value < 2**63
+
+
+def test_line_report_equals_plain_parsing(spark):
+    from ripplestat.sources.schemas import RAW_FEED_SCHEMA
+
+    texts = [f.name for f in RAW_FEED_SCHEMA.fields if f.name not in ("user_id", "posts")]
+    for scale in ("sf0.1", "odd"):
+        folder = frames.data_dir(scale)
+        rows = catalog.read_feed_json(spark, folder).collect()
+        bodies = {r.line_id: r.body for r in catalog.table(spark, folder, "feed_json").collect()}
+        assert sorted(r.line_id for r in rows) == sorted(bodies)
+        for r in rows:
+            text = bodies[r.line_id].strip(infer_brute.WHITE).removeprefix(infer_brute.BOM).strip(infer_brute.WHITE)
+            record = infer_brute.one_object(text)
+            want = "not_json_object" if record is None else None if _fits(record, RAW_FEED_SCHEMA) else "schema_mismatch"
+            assert r.reason == want, (scale, r.line_id, text[:200])
+            if want:
+                assert r.body == bodies[r.line_id] and r.user_id is None and r.post_count is None
+                continue
+            # Numbers keep the letters they were sent with.
+            sent = json.loads(text, parse_int=str, parse_float=str)
+            posts = record.get("posts") or []
+            assert r.body is None and r.user_id == record.get("user_id")
+            assert [r[name] for name in texts] == [sent.get(name) for name in texts], r.line_id
+            assert (r.post_count, r.tag_count, r.comment_count) == (
+                len(posts), *(sum(len((p or {}).get(k) or []) for p in posts) for k in ("tags", "comments")))
+
+
+def test_empty_objects_and_lists_in_the_schema(spark, scratch):
+    lines = spark.createDataFrame([
+        ('{"a": {}, "b": [], "c": 1, "d": [null], "e": {"f": {}}, "g.h": [[]], "i": [{"j": []}, {"k": [null]}], "l": [{}]}',),
+        ('{"c": {}, "`m": 2.0, "OBJECT<": 1, "n": 1, "n": 2, "o": [[], [1]]}',)], "body string")
+    got = {r.field_path: r.inferred_type for r in infer_feed_schema(spark, lines, scratch + "/s").collect()}
+    assert got == infer_brute.infer([r.body for r in lines.collect()])
+    assert got["a"] == "struct" and "b[]" not in got and got["d[]"] == "string"
+    assert infer_feed_schema(spark, lines.limit(0), scratch + "/none").collect() == []
+
+
 def test_infer_schema_rules(spark, scratch):
     lines = spark.createDataFrame([
         (1, '{"a": 1, "b": 1, "c": true, "d": null, "e": [1, 2], "f": {"x": 1}, "G": "t", "g": 2}',),
@@ -68,8 +130,6 @@ def test_infer_feed_schema_on_feed(spark):
 
 
 def test_infer_feed_schema_matches_brute_force(spark):
-    import infer_brute
-
     for scale in ("sf0.001", "sf0.01", "sf0.1", "odd"):
         folder = frames.data_dir(scale)
         bodies = [r.body for r in catalog.table(spark, folder, "feed_json").select("body").collect()]
