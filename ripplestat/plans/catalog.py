@@ -18,18 +18,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripplestat.operators import approx, community, flatten, marts, merge, quality, reports, validation
+from ripplestat.operators import approx, audience, community, discussion, flatten, marts, merge, quality, reports, validation
 from ripplestat.operators.dedupe import dedupe_by_key
 from ripplestat.operators.flatten import ORDER
 from ripplestat.operators.quality import DataQualityError
 from ripplestat.operators.ranking import top_k
-from ripplestat.plans import refresh, upkeep
+from ripplestat.plans import refresh, repair, upkeep
 from ripplestat.plans.load import load_batch, load_counts, order_files
 from ripplestat.plans.scratch import run_folder
 from ripplestat.sources import feed, jdbc
 from ripplestat.sources.schemas import POST_COLUMNS, STAGING_TABLES
 from ripplestat.sources.warehouse import Warehouse
-from ripplestat.streaming import activity, ingest
+from ripplestat.streaming import activity, comment_rate, ingest
 
 CAIRO = "Africa/Cairo"
 
@@ -199,6 +199,38 @@ def user_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return community.user_profile_history(_feed(spark, data_dir))
 
 
+def first_hour_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    return discussion.first_hour_response(table(spark, data_dir, "stg_posts"), table(spark, data_dir, "stg_comments"))
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return discussion.user_sessions(table(spark, data_dir, "stg_posts"), table(spark, data_dir, "stg_comments"))
+
+
+def close_circles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return discussion.close_circles(table(spark, data_dir, "stg_posts"), table(spark, data_dir, "stg_comments"))
+
+
+def unusual_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return discussion.unusual_hours(table(spark, data_dir, "stg_posts"), table(spark, data_dir, "stg_comments"))
+
+
+def audience_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.audience_breakdown(table(spark, data_dir, "stg_users"), table(spark, data_dir, "stg_posts"))
+
+
+def typical_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.typical_engagement(table(spark, data_dir, "stg_post_tags"), table(spark, data_dir, "stg_posts"))
+
+
+def location_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.location_words(table(spark, data_dir, "stg_posts"))
+
+
+def merge_tag_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.merge_tag_spellings(table(spark, data_dir, "stg_post_tags"))
+
+
 # -- approximate -----------------------------------------------------------------
 
 def approx_tag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,6 +367,14 @@ def read_feed_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_line_report(lines)
 
 
+def repair_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set aside staging rows that fail the checks; rows before, removed by reason, and after."""
+    warehouse = _warehouse(spark, data_dir, "repair_staging")
+    before = warehouse.snapshot()
+    after, _ = repair.repair_staging(warehouse)
+    return repair.repair_counts(warehouse, before, after)
+
+
 # -- jobs ------------------------------------------------------------------------
 
 def load_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -481,3 +521,10 @@ def stream_location_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = ingest.read_parquet_stream(spark, f"{data_dir.rstrip('/')}/feed_records.parquet")
     activity.run_location_activity(spark, stream, root)
     return activity.location_activity(spark, root)
+
+
+def stream_comment_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments per post and hour, from the feed as a stream; comments that come too late never count."""
+    root = run_folder(spark, "stream_comment_rate")
+    comment_rate.run_comment_rate(ingest.read_parquet_stream(spark, f"{data_dir.rstrip('/')}/feed_records.parquet"), root)
+    return comment_rate.comment_rate(spark, root)

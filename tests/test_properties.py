@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 import frames
 from ripplestat.functions import parse_int_text
 from ripplestat.plans import catalog
-from ripplestat.sources.feed import read_feed_json
+from ripplestat.sources.feed import parsed_lines, read_feed_json
 from ripplestat.operators.validation import quarantine_by_file
 
 SHUFFLING = [
@@ -46,9 +46,10 @@ def test_location_and_time_counts_add_up_to_posts(spark):
 def test_quarantine_by_file_accounts_for_every_line(spark):
     folder = frames.data_dir("sf0.01")
     lines = catalog.table(spark, folder, "feed_json")
-    records, quarantine = read_feed_json(lines)
-    for r in quarantine_by_file(lines, records, quarantine).collect():
-        assert r.lines == r.loaded + r.not_json_object + r.schema_mismatch
+    records, _ = read_feed_json(lines)
+    loaded = {r.feed_file: r["count"] for r in records.groupBy("feed_file").count().collect()}
+    for r in quarantine_by_file(parsed_lines(lines)).collect():
+        assert r.lines == r.loaded + r.not_json_object + r.schema_mismatch and r.loaded == loaded.get(r.feed_file, 0)
     total = catalog.quarantine_by_file(spark, folder).agg(F.sum("lines")).first()[0]
     assert total == lines.count()
 

@@ -6,7 +6,7 @@ import pytest
 
 import frames
 import plain_marts
-from ripplestat.operators import community, flatten, marts, merge, quality, reports, validation
+from ripplestat.operators import audience, community, discussion, flatten, marts, merge, quality, reports, validation
 from ripplestat.plans import catalog
 
 CASES = {
@@ -42,6 +42,12 @@ CASES = {
     "activity_retention": (catalog.activity_retention, community.ACTIVITY_RETENTION_SQL),
     "trending_tags": (catalog.trending_tags, community.TRENDING_TAGS_SQL),
     "related_tags": (catalog.related_tags, community.RELATED_TAGS_SQL),
+    "first_hour_response": (catalog.first_hour_response, discussion.FIRST_HOUR_RESPONSE_SQL),
+    "user_sessions": (catalog.user_sessions, discussion.USER_SESSIONS_SQL),
+    "close_circles": (catalog.close_circles, discussion.CLOSE_CIRCLES_SQL),
+    "unusual_hours": (catalog.unusual_hours, discussion.UNUSUAL_HOURS_SQL),
+    "audience_breakdown": (catalog.audience_breakdown, audience.AUDIENCE_BREAKDOWN_SQL),
+    "location_words": (catalog.location_words, audience.LOCATION_WORDS_SQL),
     "insert_new_tags": (catalog.insert_new_tags, merge.INSERT_NEW_TAGS_SQL),
 }
 
