@@ -217,7 +217,12 @@ def _covered(surroundings: DataFrame) -> DataFrame:
 
 
 def _covered_in_crowds(surroundings: DataFrame) -> DataFrame:
-    """The same as ``_covered``, from a count of every string of LENGTH bytes; no task holds all classes of an anchor."""
+    """The same as ``_covered``, from a count of every string of LENGTH bytes; no task holds all classes of an anchor.
+
+    Where repeated strings follow each other in a text, the first stands elsewhere after
+    another byte and the last before another one, or their neighbours would repeat as well.
+    Only such strings are looked up again in the texts; they bound all that is covered.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in slices(batch, 4, 1_000_000)):
             texts = part.column(4).to_pylist()
@@ -225,15 +230,22 @@ def _covered_in_crowds(surroundings: DataFrame) -> DataFrame:
             count = np.maximum(sizes - LENGTH + 1, 0)
             owner = np.repeat(np.arange(len(texts)), count)
             offset = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-            strings = Stretches(np.frombuffer(b"".join(texts), np.uint8)).every(LENGTH)[(np.cumsum(sizes) - sizes)[owner] + offset]
+            data, at = np.frombuffer(b"".join(texts), np.uint8), (np.cumsum(sizes) - sizes)[owner] + offset
+            strings = Stretches(data).every(LENGTH)[at]
             shift, place = (part.column(i).to_numpy()[owner] + offset for i in (2, 3))
+            # At the edges of what is known, each place counts as another byte.
+            before = np.where(offset > 0, data[at - 1].astype(np.int64), -1 - place)
+            after = np.where(offset < count[owner] - 1, data[np.minimum(at + LENGTH, len(data) - 1)].astype(np.int64), -1 - place)
             yield pa.RecordBatch.from_arrays(
                 [*(part.column(i).take(pa.array(owner)) for i in (0, 1)), pa.array(shift.astype(np.int32)), pa.array(place),
-                 pa.array(strings.view(np.int64))], names=["anchor", "around", "start", "place", "string"])
-
-    strings = surroundings.mapInArrow(run, "anchor long, around long, start int, place long, string long")
-    repeated = stored(strings.groupBy("string").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-                      .filter("first < last").select("string"), "strings")
+                 pa.array(strings.view(np.int64)), pa.array(before), pa.array(after)],
+                names=["anchor", "around", "start", "place", "string", "before", "after"])
+
+    strings = surroundings.mapInArrow(run, "anchor long, around long, start int, place long, string long, before long, after long")
+    seen = strings.groupBy("string").agg(*(f(c).alias(f"{name}_{c}") for c in ("place", "before", "after")
+                                           for name, f in (("least", F.min), ("most", F.max))))
+    repeated = stored(seen.filter("least_place < most_place and (least_before < most_before or least_after < most_after)")
+                      .select("string"), "strings")
     return (strings.join(broadcast_if_small(repeated), "string", "left_semi").groupBy("anchor", "around")
             .agg(F.min("start").alias("low"), (F.max("start") + LENGTH).alias("high")))
 
