@@ -12,8 +12,9 @@ different bytes cannot be extended to the left, so it is a maximal repeat, and
 all its occurrences are covered.
 
 An anchor with very many different surroundings, such as one at the edge of a passage
-that much of the corpus quotes, would fill one task. The strings around it are counted
-one by one instead, each by its own hash, over all tasks.
+that much of the corpus quotes, would fill one task. They are dealt into blocks, each
+indexed on its own, which finds nearly all that repeats. What a block leaves open in its
+texts is then looked up among the strings of the anchor's other blocks.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ LENGTH, ANCHOR = 200, 100
 REACH = LENGTH - ANCHOR
 #: Bytes of surroundings that are indexed together; an anchor's own are never parted.
 TOGETHER = 2_000_000
-#: Most classes of one anchor that are indexed in one task.
+#: Classes of one anchor that are indexed together, about.
 CROWD = 1_000
 #: Bytes whose anchors are found at once; a longer text is taken piece by piece.
 PIECE = 4_000_000
@@ -157,7 +158,7 @@ def _anchored(rows: DataFrame) -> DataFrame:
 
 def _surroundings(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The bytes around one occurrence of each class in ``wanted``."""
-    by_row = wanted.groupBy("row").agg(F.collect_list(F.struct("anchor", "around", "at", "crowded")).alias("wanted"))
+    by_row = wanted.groupBy("row").agg(F.collect_list(F.struct("anchor", "around", "at", "block", "blocks")).alias("wanted"))
     met = rows.select("row", "text").join(by_row.hint("merge"), "row").select("row", "text", "wanted")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,23 +169,23 @@ def _surroundings(rows: DataFrame, wanted: DataFrame) -> DataFrame:
                 for p in places:
                     low = max(0, p["at"] - REACH)
                     out.append((p["anchor"], p["around"], low - p["at"], (row + low) & (2**63 - 1), data[low:p["at"] + LENGTH],
-                                p["crowded"]))
+                                p["block"], p["blocks"]))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names=names)
 
-    names = ["anchor", "around", "shift", "place", "bytes", "crowded"]
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.bool_()]
-    return met.mapInArrow(run, "anchor long, around long, shift int, place long, bytes binary, crowded boolean") \
+    names = ["anchor", "around", "shift", "place", "bytes", "block", "blocks"]
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
+    return met.mapInArrow(run, "anchor long, around long, shift int, place long, bytes binary, block long, blocks long") \
         .dropDuplicates(["anchor", "around"])
 
 
 def _covered(surroundings: DataFrame) -> DataFrame:
-    """Stretches of each class of surroundings, relative to the anchor, that other classes of it repeat."""
+    """Stretches of each class of surroundings, relative to the anchor, that other classes of its block repeat."""
     def index(table: pa.Table) -> pa.RecordBatch:
-        anchor = table.column("anchor").to_numpy()
-        anchor_numbers = np.unique(anchor, return_inverse=True)[1]
+        anchor, block = (table.column(c).to_numpy() for c in ("anchor", "block"))
+        numbers = np.cumsum(np.append(False, (anchor[1:] != anchor[:-1]) | (block[1:] != block[:-1])))
         # Two strings of LENGTH bytes around one anchor overlap, so what is covered is one stretch.
         low, high = np.full(len(anchor), LENGTH + REACH), np.zeros(len(anchor), np.int64)
-        for size, places in maximal_repeats(table.column("bytes").to_pylist(), anchor_numbers,
+        for size, places in maximal_repeats(table.column("bytes").to_pylist(), numbers,
                                             table.column("place").to_numpy().astype(np.uint64)):
             text, start = np.array(places).T
             np.minimum.at(low, text, start)
@@ -203,8 +204,9 @@ def _covered(surroundings: DataFrame) -> DataFrame:
             size += batch.nbytes
             if size >= TOGETHER:
                 table = pa.Table.from_batches(waiting).combine_chunks()
-                anchor = table.column("anchor").to_numpy()
-                whole = int(np.searchsorted(anchor, anchor[-1]))  # the last anchor may go on in the next batch
+                anchor, block = (table.column(c).to_numpy() for c in ("anchor", "block"))
+                # The last block may go on in the next batch.
+                whole = int(np.flatnonzero((anchor != anchor[-1]) | (block != block[-1])).max(initial=-1)) + 1
                 if whole:
                     yield index(table.slice(0, whole))
                 waiting = table.slice(whole).to_batches()
@@ -212,17 +214,18 @@ def _covered(surroundings: DataFrame) -> DataFrame:
         if waiting:
             yield index(pa.Table.from_batches(waiting).combine_chunks())
 
-    return surroundings.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+    return surroundings.repartition("anchor", "block").sortWithinPartitions("anchor", "block").mapInArrow(
         run, "anchor long, around long, low int, high int")
 
 
-def _covered_in_crowds(surroundings: DataFrame) -> DataFrame:
-    """The same as ``_covered``, from a count of every string of LENGTH bytes; no task holds all classes of an anchor.
+def _covered_across_blocks(surroundings: DataFrame, covered: DataFrame) -> DataFrame:
+    """Further stretches of classes whose anchor has several blocks, repeated only in another one.
 
-    Where repeated strings follow each other in a text, the first stands elsewhere after
-    another byte and the last before another one, or their neighbours would repeat as well.
-    Only such strings are looked up again in the texts; they bound all that is covered.
+    ``covered`` holds what each block found. Strings of LENGTH bytes that lie within it add
+    nothing; the others are looked up among all strings of these anchors that occur twice.
     """
+    known = covered.select("anchor", "around", "low", "high")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in slices(batch, 4, 1_000_000)):
             texts = part.column(4).to_pylist()
@@ -230,23 +233,20 @@ def _covered_in_crowds(surroundings: DataFrame) -> DataFrame:
             count = np.maximum(sizes - LENGTH + 1, 0)
             owner = np.repeat(np.arange(len(texts)), count)
             offset = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-            data, at = np.frombuffer(b"".join(texts), np.uint8), (np.cumsum(sizes) - sizes)[owner] + offset
-            strings = Stretches(data).every(LENGTH)[at]
+            strings = Stretches(np.frombuffer(b"".join(texts), np.uint8)).every(LENGTH)[(np.cumsum(sizes) - sizes)[owner] + offset]
             shift, place = (part.column(i).to_numpy()[owner] + offset for i in (2, 3))
-            # At the edges of what is known, each place counts as another byte.
-            before = np.where(offset > 0, data[at - 1].astype(np.int64), -1 - place)
-            after = np.where(offset < count[owner] - 1, data[np.minimum(at + LENGTH, len(data) - 1)].astype(np.int64), -1 - place)
+            low, high = (part.column(i).to_numpy()[owner] for i in (5, 6))
             yield pa.RecordBatch.from_arrays(
                 [*(part.column(i).take(pa.array(owner)) for i in (0, 1)), pa.array(shift.astype(np.int32)), pa.array(place),
-                 pa.array(strings.view(np.int64)), pa.array(before), pa.array(after)],
-                names=["anchor", "around", "start", "place", "string", "before", "after"])
-
-    strings = surroundings.mapInArrow(run, "anchor long, around long, start int, place long, string long, before long, after long")
-    seen = strings.groupBy("string").agg(*(f(c).alias(f"{name}_{c}") for c in ("place", "before", "after")
-                                           for name, f in (("least", F.min), ("most", F.max))))
-    repeated = stored(seen.filter("least_place < most_place and (least_before < most_before or least_after < most_after)")
-                      .select("string"), "strings")
-    return (strings.join(broadcast_if_small(repeated), "string", "left_semi").groupBy("anchor", "around")
+                 pa.array(strings.view(np.int64)), pa.array((shift < low) | (shift + LENGTH > high))],
+                names=["anchor", "around", "start", "place", "string", "open"])
+
+    crowded = surroundings.filter("blocks > 1").join(known, ["anchor", "around"], "left").select(
+        "anchor", "around", "shift", "place", "bytes", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("low", "high")))
+    strings = crowded.mapInArrow(run, "anchor long, around long, start int, place long, string long, open boolean")
+    repeated = stored(strings.groupBy("string").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.max("open").alias("open"))
+                      .filter("open and first < last").select("string"), "strings")
+    return (strings.filter("open").join(broadcast_if_small(repeated), "string", "left_semi").groupBy("anchor", "around")
             .agg(F.min("start").alias("low"), (F.max("start") + LENGTH).alias("high")))
 
 
@@ -264,11 +264,13 @@ def remove_repeats(docs: DataFrame, *, texts: bool = True) -> DataFrame:
     known = stored(every.join(broadcast_if_small(repeated), "anchor", "left_semi"), "anchored")
     classes = stored(known.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(F.struct("row", "at")).alias("one")), "classes")
     mixed = stored(classes.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1"), "mixed")
-    wanted = classes.join(broadcast_if_small(mixed), "anchor").select("anchor", "around", "one.row", "one.at", (F.col("kinds") > CROWD).alias("crowded"))
+    wanted = classes.join(broadcast_if_small(mixed), "anchor").select(
+        "anchor", "around", "one.row", "one.at", F.ceil(F.col("kinds") / CROWD).alias("blocks")) \
+        .withColumn("block", F.pmod("around", "blocks"))
     surroundings = stored(_surroundings(rows, wanted), "surroundings")
     equal = classes.filter("n > 1").select("anchor", "around", F.lit(-REACH).alias("low"), F.lit(LENGTH).alias("high"))
-    covered = stored(_covered(surroundings.filter("not crowded")).union(_covered_in_crowds(surroundings.filter("crowded")))
-                     .union(equal).groupBy("anchor", "around")
+    indexed = stored(_covered(surroundings), "indexed")
+    covered = stored(indexed.union(_covered_across_blocks(surroundings, indexed)).union(equal).groupBy("anchor", "around")
                      .agg(F.min("low").alias("low"), F.max("high").alias("high")), "covered")
     spans = (known.join(covered, ["anchor", "around"])
              .select("row", F.struct((F.col("at") + F.col("low")).alias("low"), (F.col("at") + F.col("high")).alias("high")).alias("span"))

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -140,13 +141,33 @@ def test_a_passage_in_many_contexts_is_spread_over_tasks(spark, monkeypatch):
     whole, covered = read(), repeats._covered
 
     def count(surroundings):
-        indexed.extend(r["count"] for r in surroundings.groupBy("anchor").count().collect())
+        indexed.extend(r["count"] for r in surroundings.groupBy("anchor", "block").count().collect())
         return covered(surroundings)
 
     monkeypatch.setattr(repeats, "_covered", count)
     monkeypatch.setattr(repeats, "CROWD", 20)
     assert read() == whole and all(n >= len(passage) for _, n, _, _ in whole[:60])
-    assert max(indexed, default=0) <= 20
+    assert 20 < max(indexed) <= 40 and len(indexed) > 3  # blocks are dealt by a hash
+
+
+def test_a_passage_in_5000_contexts_equals_marking_every_string(spark):
+    passage, texts = words(60, 12), []
+    rng = random.Random(13)
+    for i in range(5_000):
+        copy = passage[:330] if i % 2 else passage
+        # Half of the texts hold the passage with a letter changed, as near copies do.
+        at = rng.randrange(len(copy)) if i % 4 > 1 else 0
+        texts.append(words(8, 20_000 + i) + copy[:at] + rng.choice("xyz") + copy[at + 1:] + words(8, 40_000 + i))
+    found = repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), texts=False)
+    got = {r.doc_id: (r.n_removed, r.kept_sha256) for r in found.collect()}
+    seen = Counter(t[i:i + 200] for t in texts for i in range(len(t) - 199))
+    for i, text in enumerate(texts):
+        kept, end = [], 0
+        for start in (s for s in range(len(text) - 199) if seen[text[s:s + 200]] > 1):
+            kept.append(text[end:start])
+            end = max(end, start + 200)
+        kept = "".join([*kept, text[end:]])
+        assert got[i] == (len(text) - len(kept), hashlib.sha256(kept.encode()).hexdigest()), i
 
 
 def test_lists_of_spans_are_not_broadcast(spark):
