@@ -135,13 +135,23 @@ def extract_posts(raw: DataFrame, order_column: str | None = None, latest_column
     )
 
 
+def post_versions(raw: DataFrame, order_column: str) -> DataFrame:
+    """The row that ``extract_posts`` gives for each post id in each batch, with its ORDER."""
+    rest = [c for c in POST_COLUMNS if c != "post_id"]
+    picked = post_rows(raw, order_column).groupBy("post_id", ORDER).agg(F.min(F.struct(*rest)).alias("row"))
+    return picked.select("post_id", "row.*", ORDER)
+
+
+def tag_rows(raw: DataFrame, order_column: str | None = None) -> DataFrame:
+    """The (post id, tag) pair of every tag element, exactly as written; NULLs skipped."""
+    posts = explode_posts(raw, *([order_column] if order_column else [])).where(F.col("post.post_id").isNotNull())
+    pairs = posts.select(F.col("post.post_id").alias("post_id"), _order(order_column).alias(ORDER), F.explode("post.tags").alias("tag"))
+    return pairs.where(F.col("tag").isNotNull()).select(*TAG_COLUMNS, ORDER)
+
+
 def extract_post_tags(raw: DataFrame) -> DataFrame:
     """Distinct (post id, tag) pairs, tags exactly as written; NULLs skipped."""
-    posts = explode_posts(raw).where(F.col("post.post_id").isNotNull())
-    pairs = posts.select(
-        F.col("post.post_id").alias("post_id"), F.explode("post.tags").alias("tag")
-    ).where(F.col("tag").isNotNull())
-    return pairs.select(*TAG_COLUMNS).distinct()
+    return tag_rows(raw).select(*TAG_COLUMNS).distinct()
 
 
 def comment_rows(raw: DataFrame, order_column: str | None = None) -> DataFrame:

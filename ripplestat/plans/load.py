@@ -24,6 +24,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ripplestat.operators.dedupe import dedupe_by_key
 from ripplestat.operators.flatten import (
     ORDER,
     comment_rows,
@@ -31,11 +32,15 @@ from ripplestat.operators.flatten import (
     extract_post_tags,
     extract_posts,
     extract_users,
+    post_versions,
+    tag_rows,
+    user_rows,
 )
 from ripplestat.operators.joins import broadcast_if_small
 from ripplestat.operators.merge import new_rows, upsert_posts, upsert_users
 from ripplestat.sources.schemas import (
     COMMENT_COLUMNS,
+    POST_KEPT_ON_UPDATE,
     STAGING_KEYS,
     STAGING_SCHEMAS,
     STAGING_TABLES,
@@ -44,6 +49,8 @@ from ripplestat.sources.schemas import (
 from ripplestat.sources.warehouse import Snapshot, Warehouse
 
 PUBLISHED_FILES = "published_files"
+#: Column by whose value the folders of a table written for several files are parted.
+FILE_NUMBER = "file_number"
 #: Column that names the physical input file of each record.
 PART = "source_part"
 
@@ -188,85 +195,77 @@ def _merge_and_commit(warehouse: Warehouse, base: Snapshot, batch: dict[str, Dat
     return warehouse.commit(base, replaced=replaced, appended=appended, notes=notes)
 
 
+def _states(stored: DataFrame, versions: DataFrame, key: str, keep: Sequence[str], last: int) -> DataFrame:
+    """The rows of each key after every file from 1 to ``last``, which FILE_NUMBER tells.
+
+    ``versions`` holds one row per key and file that has it. It counts until the next one; before
+    the first, the ``stored`` rows do. Columns in ``keep`` stay as stored, or for a new key as
+    its first version has them, and every stored row of a key is updated.
+    """
+    columns, by_key = stored.columns, Window.partitionBy(key).orderBy(ORDER)
+    runs = versions.withColumn("_until", F.coalesce(F.lead(ORDER).over(by_key), F.lit(last + 1)))
+    if keep:
+        runs = runs.withColumn("_first", F.first(F.struct(*keep)).over(by_key)) \
+            .join(stored.select(key, F.struct(*keep).alias("_stored")), key, "left")
+        kept = F.coalesce("_stored", "_first")
+        runs = runs.withColumns({c: kept[c] for c in keep})
+    first = versions.groupBy(key).agg(F.min(ORDER).alias("_until"))
+    before = stored.join(first, key).withColumn(ORDER, F.lit(1).cast("long"))
+    spans = [df.select(*columns, ORDER, "_until") for df in (runs, before)]
+    return spans[0].unionByName(spans[1]).where(F.col(ORDER) < F.col("_until")) \
+        .select(*columns, F.explode(F.sequence(ORDER, F.col("_until") - 1)).alias(FILE_NUMBER))
+
+
 def load_files_one_by_one(warehouse: Warehouse, records: DataFrame, names: Sequence[str],
                           file_column: str = "feed_file", tables: Sequence[str] = STAGING_TABLES,
                           quarantine: DataFrame | None = None, nulls_distinct: bool = True,
                           notes: dict | None = None, published: DataFrame | None = None) -> Snapshot | None:
     """Load the files ``names`` of ``records`` in that order, one commit per file.
 
-    Each commit equals a ``load_batch`` of that file. The stored users and
-    posts whose key none of the files touch are written once and shared by
-    every commit; per file only the touched keys' rows are merged and
-    written, so a file costs work in proportion to itself, not to the stored
-    tables. Stored tags and comments are reduced to the files' keys once. ``published``
+    Each commit equals a ``load_batch`` of that file. What every file changes is computed for all
+    files together, one job per table, and written into a folder for each file; the commits then only
+    name folders. The stored users and posts whose key none of the files touch are written
+    once and shared by every commit. ``published``
     lists the files' parts (see ``published_parts``), also of files without a valid record.
     """
     from ripplestat.operators.merge import split_null_keys
 
-    spark = records.sparkSession
-    records = records.persist(StorageLevel.MEMORY_AND_DISK)
     published = published_parts(records, file_column) if published is None else published
-    snap, temporary = None, []
-    try:
-        base = warehouse.snapshot()
-        shared: dict[str, str] = {}
-        touched: dict[str, DataFrame] = {}
-        rows_of = {"stg_users": ("user_id", extract_users), "stg_posts": ("post_id", extract_posts)}
-        for name, (key, extract) in rows_of.items():
-            if name not in tables:
-                continue
-            keys = extract(records).select(key).distinct()
+    # One row per file of a micro-batch.
+    order = F.broadcast(records.sparkSession.createDataFrame(list(enumerate(names, 1)), f"{ORDER} long, {file_column} string"))
+    numbered = records.join(order, file_column).persist(StorageLevel.MEMORY_AND_DISK)
+    base = warehouse.snapshot()
+    shared, parts = {}, {}
+    rows_of = {"stg_users": ("user_id", lambda: dedupe_by_key(user_rows(numbered, ORDER), ["user_id", ORDER]), ()),
+               "stg_posts": ("post_id", lambda: post_versions(numbered, ORDER), POST_KEPT_ON_UPDATE)}
+    for name, (key, extract, keep) in rows_of.items():
+        if name in tables:
+            versions = extract()
             keyed, unkeyed = split_null_keys(warehouse.table(name, base), [key])
-            written = warehouse.write_many({
-                name: keyed.join(keys, key, "left_anti").unionByName(unkeyed),
-                f"{name}_touched": keyed.join(keys, key, "left_semi"),
-            })
-            shared[name] = written[name]
-            temporary.append(written[f"{name}_touched"])
-            touched[name] = spark.read.schema(STAGING_SCHEMAS[name]).parquet(written[f"{name}_touched"])
-        inserts = {"stg_post_tags": (TAG_COLUMNS, TAG_COLUMNS, extract_post_tags),
-                   "stg_comments": (COMMENT_COLUMNS, STAGING_KEYS["stg_comments"], comment_rows)}
-        inserts = {t: rule for t, rule in inserts.items() if t in tables}
-        folders: dict[str, list[str]] = {}
-        for t, (columns, key, extract) in inserts.items():
-            wanted = extract(records).select(*[F.col(k).alias(f"_{k}") for k in key])
-            same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) if not nulls_distinct else F.col(k) == F.col(f"_{k}") for k in key])
-            path = warehouse.write(warehouse.table(t, base).select(*columns).join(wanted, same, "left_semi"), f"{t}_touched")
-            temporary.append(path)
-            folders[t] = [path]
-            touched[t] = spark.read.schema(STAGING_SCHEMAS[t]).parquet(path)
-        for name in names:
-            part = records.where(F.col(file_column) == name)
-            current = warehouse.snapshot()
-            frames = {}
-            if "stg_users" in tables:
-                frames["stg_users"] = upsert_users(touched["stg_users"], extract_users(part))
-            if "stg_posts" in tables:
-                frames["stg_posts"] = upsert_posts(touched["stg_posts"], extract_posts(part))
-            additions = {}
-            if "stg_post_tags" in tables:
-                additions["stg_post_tags"] = new_rows(touched["stg_post_tags"], extract_post_tags(part), TAG_COLUMNS)
-            if "stg_comments" in tables:
-                fresh = new_rows(touched["stg_comments"].select(*COMMENT_COLUMNS),
-                                 comment_rows(part), STAGING_KEYS["stg_comments"], nulls_distinct,
-                                 order_by=[F.col(ORDER).asc()])
-                additions["stg_comments"] = fresh.select(*COMMENT_COLUMNS)
-            side = {PUBLISHED_FILES: published.where(F.col("feed_file") == name)}
-            if quarantine is not None:
-                side["quarantine"] = quarantine.where(F.col(file_column) == name)
-            written = warehouse.write_many({**frames, **additions, **side})
-            replaced = {t: [shared[t], written[t]] for t in frames}
-            appended = {t: written[t] for t in [*additions, *side]}
-            snap = warehouse.commit(current, replaced=replaced, appended=appended,
-                                    notes={"file": name, **(notes or {})})
-            for t in frames:
-                touched[t] = spark.read.schema(STAGING_SCHEMAS[t]).parquet(written[t])
-            for t in inserts:
-                folders[t].append(written[t])
-                touched[t] = spark.read.schema(STAGING_SCHEMAS[t]).parquet(*folders[t])
-        warehouse.discard(temporary)
+            keys = versions.select(key).distinct()
+            shared[name] = keyed.join(keys, key, "left_anti").unionByName(unkeyed)
+            parts[name] = _states(keyed.join(keys, key, "left_semi"), versions, key, keep, len(names))
+    inserts = {"stg_post_tags": (TAG_COLUMNS, TAG_COLUMNS, tag_rows), "stg_comments": (COMMENT_COLUMNS, STAGING_KEYS["stg_comments"], comment_rows)}
+    for name, (columns, key, extract) in inserts.items():
+        if name in tables:
+            fresh = new_rows(warehouse.table(name, base).select(*columns), extract(numbered, ORDER), key, nulls_distinct,
+                             order_by=[F.col(ORDER).asc()], carry=[ORDER])
+            parts[name] = fresh.withColumnRenamed(ORDER, FILE_NUMBER)
+    side = {PUBLISHED_FILES: (published, "feed_file"), **({"quarantine": (quarantine, file_column)} if quarantine is not None else {})}
+    for name, (df, column) in side.items():
+        parts[name] = df.join(order.select(F.col(file_column).alias("_name"), F.col(ORDER).alias(FILE_NUMBER)), F.col(column) == F.col("_name")).drop("_name")
+    try:
+        untouched = {f"{name}_shared": df for name, df in shared.items()}
+        written = warehouse.write_many({**untouched, **parts}, by=FILE_NUMBER)
     finally:
-        records.unpersist()
+        numbered.unpersist()
+    filled = {name: warehouse.subfolders(written[name]) for name in parts}
+    snap = base
+    for number, file in enumerate(names, 1):
+        own = {name: [f"{written[name]}/{part}"] if (part := f"{FILE_NUMBER}={number}") in filled[name] else [] for name in parts}
+        snap = warehouse.commit(snap, replaced={name: [written[f"{name}_shared"], *own[name]] for name in shared},
+                                appended={name: own[name][0] for name in parts if name not in shared and own[name]},
+                                notes={"file": file, **(notes or {})})
     return snap
 
 

@@ -126,13 +126,24 @@ class Warehouse:
         """A fresh, never published folder for one table of a coming commit."""
         return f"{self.root}/{_DATA}/{name}/{uuid.uuid4().hex}"
 
-    def write(self, df: DataFrame, name: str) -> str:
-        """Write ``df`` into a fresh folder for table ``name`` and return the folder."""
+    def write(self, df: DataFrame, name: str, by: str | None = None) -> str:
+        """Write ``df`` into a fresh folder for table ``name`` and return the folder.
+
+        With ``by``, each value of that column has a folder of its own in it, without the column.
+        """
         path = self.new_folder(name)
         self._made.add(path)
-        df.write.mode("errorifexists").parquet(path)
+        if by:
+            # Files of even size, also where one value has most of the rows.
+            df.hint("rebalance", by).write.mode("errorifexists").partitionBy(by).parquet(path)
+        else:
+            df.write.mode("errorifexists").parquet(path)
         return path
 
+    def subfolders(self, path: str) -> set[str]:
+        """Names of the folders in a folder."""
+        return {status.getPath().getName() for status in self._fs.listStatus(self._path(path)) if status.isDirectory()}
+
     def discard(self, paths: Iterable[str]) -> None:
         """Delete temporary folders; only those that this object wrote itself and no state reads."""
         used = {path for paths in self.snapshot().tables.values() for path in paths}
@@ -163,16 +174,21 @@ class Warehouse:
             frames[name] = df.repartition(files_per_folder) if files_per_folder else df
         return self.commit(base, replaced=self.write_many(frames), notes={"compacted": chosen})
 
-    def write_many(self, frames: dict[str, DataFrame]) -> dict[str, str]:
+    def write_many(self, frames: dict[str, DataFrame], by: str | None = None) -> dict[str, str]:
         """Write independent tables as concurrent Spark jobs; folder of each table by name.
 
+        Tables that have the column ``by`` are parted by it (see ``write``).
+
         Small jobs then share the cluster instead of queuing, and large ones
         fill the cores one job alone would leave idle at its tail.
         """
+        def write(name: str, df: DataFrame) -> str:
+            return self.write(df, name, by) if by in df.columns else self.write(df, name)
+
         if len(frames) <= 1:
-            return {name: self.write(df, name) for name, df in frames.items()}
+            return {name: write(name, df) for name, df in frames.items()}
         with ThreadPoolExecutor(max_workers=len(frames)) as pool:
-            futures = {name: pool.submit(self.write, df, name) for name, df in frames.items()}
+            futures = {name: pool.submit(write, name, df) for name, df in frames.items()}
             return {name: future.result() for name, future in futures.items()}
 
     def commit(self, base: Snapshot, replaced: dict[str, str | list[str]] | None = None,
