@@ -9,6 +9,7 @@ of five words is left. The share of the item's words that is marked decides.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -54,24 +55,31 @@ def tile(item: list[bytes], text: list[bytes], shortest: int = SHORTEST) -> list
             if run >= size:
                 yield value, end - size + 1
 
-    def runs(size: int) -> list[tuple[int, int]]:
-        seen: dict[int, list[int]] = {}
-        for value, start in hashes(a, free_item, size):
-            seen.setdefault(value, []).append(start)
-        return [(i, j) for value, j in hashes(b, free_text, size) for i in seen.get(value, ()) if a[i:i + size] == b[j:j + size]]
+    def shared(size: int) -> bool:
+        """Whether a free run of ``size`` words stands on both sides."""
+        starts = dict(hashes(a, free_item, size))
+        return any(value in starts and a[(i := starts[value]):i + size] == b[j:j + size] for value, j in hashes(b, free_text, size))
 
     tiles, upper = [], len(item)
-    while upper >= shortest:
-        if not runs(shortest):
-            break
+    while upper >= shortest and shared(shortest):
         low, high = shortest, upper  # the longest common free run, by halving
         while low < high:
             middle = (low + high + 1) // 2
-            low, high = (middle, high) if runs(middle) else (low, middle - 1)
-        for i, j in sorted(runs(low)):
-            if all(free_item[i:i + low]) and all(free_text[j:j + low]):
-                tiles.append((i, j, low))
-                free_item[i:i + low] = free_text[j:j + low] = [False] * low
+            low, high = (middle, high) if shared(middle) else (low, middle - 1)
+        wanted = {value for value, _ in hashes(a, free_item, low)}
+        places: dict[int, deque[int]] = {}
+        for value, j in hashes(b, free_text, low):
+            if value in wanted:
+                places.setdefault(value, deque()).append(j)
+        # Marked runs stay marked, so each place is looked at until it is taken or cut into. Those
+        # marked here are of one length: one that cuts into another covers one of its ends.
+        for value, i in list(hashes(a, free_item, low)):
+            left = places.get(value)
+            while left and free_item[i] and free_item[i + low - 1]:
+                j = left.popleft()
+                if free_text[j] and free_text[j + low - 1] and a[i:i + low] == b[j:j + low]:
+                    tiles.append((i, j, low))
+                    free_item[i:i + low] = free_text[j:j + low] = [False] * low
         upper = low
     return tiles
 

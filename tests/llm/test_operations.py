@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -248,6 +249,38 @@ def test_language_on_texts_that_training_did_not_see():
     assert ((score > 0) & (score <= 1)).all()
 
 
+def _plain_tiling(item, text, shortest=5):
+    """Mark the longest common free run, the first in the item and then in the text, until none is left."""
+    item, text, tiles = list(item), list(text), []
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(item)):
+            for j in range(len(text)):
+                n = 0
+                while i + n < len(item) and j + n < len(text) and item[i + n] is not None and item[i + n] == text[j + n]:
+                    n += 1
+                best = max(best, (n, -i, -j))
+        size, i, j = best[0], -best[1], -best[2]
+        if size < shortest:
+            return tiles
+        tiles.append((i, j, size))
+        item[i:i + size], text[j:j + size] = [None] * size, [None] * size
+
+
+def test_tiling_equals_marking_the_longest_run_again_and_again():
+    rng = random.Random(14)
+    for _ in range(300):
+        item, text = ([rng.choice(b"ab" if rng.random() < 0.9 else b"abc").to_bytes() for _ in range(rng.randrange(40))] for _ in range(2))
+        assert decontaminate.tile(item, text) == _plain_tiling(item, text)
+
+
+def test_tiling_of_one_word_repeated_very_often_is_quick():
+    start = time.perf_counter()
+    assert decontaminate.tile([b"la"] * 2_000, [b"la"] * 100_000) == [(0, 0, 2_000)]
+    assert len(decontaminate.tile([b"la"] * 2_000, ([b"la"] * 7 + [b"x"]) * 12_000)) == 286
+    assert time.perf_counter() - start < 20
+
+
 def test_tiling_finds_reordered_passages():
     item, text = "a b c d e f g h i j k l".split(), "x g h i j k l y a b c d e f".split()
     to_bytes = lambda ws: [w.encode() for w in ws]
