@@ -21,6 +21,8 @@ from ripplestat.llm.batches import annotate
 #: Rows of the embedding table; row 0 stays zero and takes runs that span two words.
 BUCKETS = 1 << 16
 DIMENSION = 8
+#: Most languages that a model learns.
+LANGUAGES = 200
 #: Most labelled texts per language that training looks at, and their greatest length.
 SAMPLE_PER_LANGUAGE, SAMPLE_CHARS = 1_000, 40_000
 #: Share of rightly recognised texts that the threshold may reject.
@@ -136,15 +138,20 @@ def _calibrate(model: LanguageModel, texts: list[str], labels: np.ndarray) -> No
 
 
 def labelled_sample(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> tuple[list[str], list[str]]:
-    """Texts and languages of at most ``per_language`` documents of each language.
+    """Texts and languages of at most ``per_language`` documents of each of the LANGUAGES most frequent ones.
 
     Documents are taken by a hash of their id, so that the choice depends neither
     on the order nor on the number of partitions. Only ids take part in the
-    ranking; texts are fetched for the chosen ones.
+    ranking, and of a large language only those whose hash is so low that about twice
+    as many as wanted are left; texts are fetched for the chosen ones.
     """
     usable = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.length("text") <= SAMPLE_CHARS))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (usable.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
+    counts = usable.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(LANGUAGES)
+    # The hash as a share of its range, from 0 to 1.
+    share = F.xxhash64("doc_id") / F.lit(2.0 ** 64) + 0.5
+    low = usable.select("doc_id", "lang").join(F.broadcast(counts), "lang").filter(share * F.col("n") <= 2 * per_language + 100)
+    chosen = (low.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
               .filter(F.col("place") <= per_language).select(F.col("doc_id").alias("chosen_id")))
     ids = [r.chosen_id for r in chosen.collect()]
     if not ids:
