@@ -2,9 +2,9 @@
 
 The load mirrors a landing-then-merge design: the batch is flattened and
 written once as landing tables, which fixes the row kept for each repeated key and cuts the
-lineage, and the merges then read those landing tables. Users and posts are
-rewritten whole; tags and comments only ever gain rows, so their new rows are
-written as an extra folder of the stored table. Nothing is visible until the
+lineage, and the merges then read those landing tables. Of users and posts only
+the files that hold a key of the batch are rewritten; tags and comments only ever
+gain rows, so their new rows are written as an extra folder of the stored table. Nothing is visible until the
 warehouse publishes the commit, so readers never see a half-merged state and
 an interrupted load can simply run again.
 
@@ -45,8 +45,9 @@ from ripplestat.sources.schemas import (
     STAGING_SCHEMAS,
     STAGING_TABLES,
     TAG_COLUMNS,
+    UPDATED_BY_KEY,
 )
-from ripplestat.sources.warehouse import Snapshot, Warehouse
+from ripplestat.sources.warehouse import Snapshot, Warehouse, in_key_ranges
 
 PUBLISHED_FILES = "published_files"
 #: Column by whose value the folders of a table written for several files are parted.
@@ -178,11 +179,12 @@ def _merge_and_commit(warehouse: Warehouse, base: Snapshot, batch: dict[str, Dat
                       tables: Sequence[str], nulls_distinct: bool, side: dict[str, DataFrame],
                       appended_side: dict[str, str], notes: dict) -> Snapshot:
     stored = {name: warehouse.table(name, base) for name in tables}
-    rewrites, additions = {}, {}
-    if "stg_users" in batch:
-        rewrites["stg_users"] = upsert_users(stored["stg_users"], batch["stg_users"])
-    if "stg_posts" in batch:
-        rewrites["stg_posts"] = upsert_posts(stored["stg_posts"], batch["stg_posts"])
+    rewrites, additions, untouched = {}, {}, {}
+    for name, upsert in (("stg_users", upsert_users), ("stg_posts", upsert_posts)):
+        if name in batch:
+            key = UPDATED_BY_KEY[name]
+            touched, untouched[name] = warehouse.split_by_keys(name, batch[name].select(key), base)
+            rewrites[name] = in_key_ranges(upsert(touched, batch[name]), key)
     if "stg_post_tags" in batch:
         additions["stg_post_tags"] = new_rows(stored["stg_post_tags"], batch["stg_post_tags"], TAG_COLUMNS)
     if "stg_comments" in batch:
@@ -190,7 +192,7 @@ def _merge_and_commit(warehouse: Warehouse, base: Snapshot, batch: dict[str, Dat
                          STAGING_KEYS["stg_comments"], nulls_distinct, order_by=[F.col(ORDER).asc()])
         additions["stg_comments"] = fresh.select(*COMMENT_COLUMNS)
     written = warehouse.write_many({**rewrites, **additions, **side})
-    replaced = {name: written[name] for name in rewrites}
+    replaced = {name: [*untouched[name], written[name]] for name in rewrites}
     appended = {**{name: written[name] for name in [*additions, *side]}, **appended_side}
     return warehouse.commit(base, replaced=replaced, appended=appended, notes=notes)
 
@@ -224,8 +226,8 @@ def load_files_one_by_one(warehouse: Warehouse, records: DataFrame, names: Seque
 
     Each commit equals a ``load_batch`` of that file. What every file changes is computed for all
     files together, one job per table, and written into a folder for each file; the commits then only
-    name folders. The stored users and posts whose key none of the files touch are written
-    once and shared by every commit. ``published``
+    name folders. Stored users and posts whose key none of the files touch are shared by every
+    commit; only those that share a data file with a touched one are written again, once. ``published``
     lists the files' parts (see ``published_parts``), also of files without a valid record.
     """
     from ripplestat.operators.merge import split_null_keys
@@ -235,14 +237,15 @@ def load_files_one_by_one(warehouse: Warehouse, records: DataFrame, names: Seque
     order = F.broadcast(records.sparkSession.createDataFrame(list(enumerate(names, 1)), f"{ORDER} long, {file_column} string"))
     numbered = records.join(order, file_column).persist(StorageLevel.MEMORY_AND_DISK)
     base = warehouse.snapshot()
-    shared, parts = {}, {}
+    shared, parts, untouched = {}, {}, {}
     rows_of = {"stg_users": ("user_id", lambda: dedupe_by_key(user_rows(numbered, ORDER), ["user_id", ORDER]), ()),
                "stg_posts": ("post_id", lambda: post_versions(numbered, ORDER), POST_KEPT_ON_UPDATE)}
     for name, (key, extract, keep) in rows_of.items():
         if name in tables:
             versions = extract()
-            keyed, unkeyed = split_null_keys(warehouse.table(name, base), [key])
             keys = versions.select(key).distinct()
+            touched, untouched[name] = warehouse.split_by_keys(name, keys, base)
+            keyed, unkeyed = split_null_keys(touched, [key])
             shared[name] = keyed.join(keys, key, "left_anti").unionByName(unkeyed)
             parts[name] = _states(keyed.join(keys, key, "left_semi"), versions, key, keep, len(names))
     inserts = {"stg_post_tags": (TAG_COLUMNS, TAG_COLUMNS, tag_rows), "stg_comments": (COMMENT_COLUMNS, STAGING_KEYS["stg_comments"], comment_rows)}
@@ -255,15 +258,14 @@ def load_files_one_by_one(warehouse: Warehouse, records: DataFrame, names: Seque
     for name, (df, column) in side.items():
         parts[name] = df.join(order.select(F.col(file_column).alias("_name"), F.col(ORDER).alias(FILE_NUMBER)), F.col(column) == F.col("_name")).drop("_name")
     try:
-        untouched = {f"{name}_shared": df for name, df in shared.items()}
-        written = warehouse.write_many({**untouched, **parts}, by=FILE_NUMBER)
+        written = warehouse.write_many({**{f"{name}_shared": df for name, df in shared.items()}, **parts}, by=FILE_NUMBER)
     finally:
         numbered.unpersist()
     filled = {name: warehouse.subfolders(written[name]) for name in parts}
     snap = base
     for number, file in enumerate(names, 1):
         own = {name: [f"{written[name]}/{part}"] if (part := f"{FILE_NUMBER}={number}") in filled[name] else [] for name in parts}
-        snap = warehouse.commit(snap, replaced={name: [written[f"{name}_shared"], *own[name]] for name in shared},
+        snap = warehouse.commit(snap, replaced={name: [*untouched[name], written[f"{name}_shared"], *own[name]] for name in shared},
                                 appended={name: own[name][0] for name in parts if name not in shared and own[name]},
                                 notes={"file": file, **(notes or {})})
     return snap

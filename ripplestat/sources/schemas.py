@@ -76,6 +76,9 @@ STAGING_KEYS = {
 }
 STAGING_TABLES = list(STAGING_KEYS)
 
+# Tables whose stored rows a load can change, with the key that finds them.
+UPDATED_BY_KEY = {"stg_users": "user_id", "stg_posts": "post_id"}
+
 # Columns an update of a stored post never changes.
 POST_KEPT_ON_UPDATE = ["user_id", "timestamp"]
 

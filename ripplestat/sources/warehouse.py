@@ -7,9 +7,10 @@ the newest manifest, so they see all tables of one commit or none of them; an
 interrupted job leaves only an unpublished folder behind, and the previous
 state stays readable.
 
-A table may span several folders: insert-only merges write just the new rows
-and list them after the old folders, so a daily load does not rewrite the
-large append-only tables.
+A table may span several folders and single files: insert-only merges write just
+the new rows and list them after the old folders, and merges that update rows
+replace only the files that hold a key of the batch. A daily load thus rewrites
+little of a large table.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ripplestat.operators.joins import broadcast_if_small
 
 _MANIFESTS = "_manifests"
 _DATA = "data"
@@ -48,6 +52,14 @@ class Snapshot:
         return Snapshot(doc["version"], doc["tables"], doc.get("batches", []), doc.get("notes", {}))
 
 
+def in_key_ranges(df: DataFrame, key: str) -> DataFrame:
+    """``df`` parted by ranges of ``key``, so that the keys of a later batch lie in few files.
+
+    A range ends within a key that very many rows share, or that is missing, if they come from several tasks.
+    """
+    return df.withColumn("_task", F.spark_partition_id()).repartitionByRange(key, "_task").drop("_task")
+
+
 class Warehouse:
     """Named Parquet tables under ``root`` that change only by whole commits."""
 
@@ -107,15 +119,55 @@ class Warehouse:
         Staging tables are read with their declared schema, which skips
         reading file footers to infer it.
         """
-        from ripplestat.sources.schemas import STAGING_SCHEMAS
-
         snap = snapshot or self.snapshot()
         if name not in snap.tables:
             raise KeyError(f"table {name} is not in version {snap.version}")
+        return self._read(name, snap.tables[name])
+
+    def _read(self, name: str, paths: list[str]) -> DataFrame:
+        from ripplestat.sources.schemas import STAGING_SCHEMAS
+
         reader = self.spark.read
         if name in STAGING_SCHEMAS:
             reader = reader.schema(STAGING_SCHEMAS[name])
-        return reader.parquet(*snap.tables[name])
+        return reader.parquet(*paths)
+
+    def split_by_keys(self, name: str, keys: DataFrame, snapshot: Snapshot) -> tuple[DataFrame, list[str]]:
+        """The rows of all files that hold one of ``keys``, and the paths of everything else.
+
+        ``keys`` has one column, named as in the table. Only that column of the table is read to
+        find the files. A folder without any of the keys stays one path.
+        """
+        key, paths = keys.columns[0], snapshot.tables[name]
+        table = self.table(name, snapshot)
+        files = [self._decoded(uri) for uri in table.inputFiles()]
+        if len(files) < 2:
+            return table, []
+        found = table.select(key, F.col("_metadata.file_path").alias("_file")).join(broadcast_if_small(keys), key, "left_semi")
+        touched = {self._decoded(row[0]) for row in found.select("_file").distinct().collect()}
+        if not touched.issubset(files):
+            raise RuntimeError(f"files of table {name} are not those that its folders list")
+        # Files go by the path under which the state lists them or their folder.
+        listed = {self._qualified(path): path for path in paths}
+        inside: dict[str, dict[str, bool]] = {path: {} for path in paths}
+        for file in files:
+            top = file
+            while top not in listed:
+                top = top.rpartition("/")[0]
+            inside[listed[top]][listed[top] + file[len(top):]] = file in touched
+        rest = []
+        for path, held in inside.items():
+            rest += [file for file, hit in held.items() if not hit] if any(held.values()) else [path]
+        rewritten = [file for held in inside.values() for file, hit in held.items() if hit]
+        return (self._read(name, rewritten) if rewritten else table.limit(0)), rest
+
+    def _decoded(self, uri: str) -> str:
+        """The path of a file as Spark reports it, in one spelling."""
+        return self._path(self._jvm.java.net.URI(uri)).toString()
+
+    def _qualified(self, path: str) -> str:
+        found = self._path(path)
+        return found.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(found).toString()
 
     def has_table(self, name: str) -> bool:
         return name in self.snapshot().tables
@@ -146,10 +198,11 @@ class Warehouse:
 
     def discard(self, paths: Iterable[str]) -> None:
         """Delete temporary folders; only those that this object wrote itself and no state reads."""
-        used = {path for paths in self.snapshot().tables.values() for path in paths}
-        for path in self._made.intersection(paths) - used:
-            self._fs.delete(self._path(path), True)
-            self._made.discard(path)
+        used = [path for paths in self.snapshot().tables.values() for path in paths]
+        for path in self._made.intersection(paths):
+            if not any(f"{other}/".startswith(f"{path}/") for other in used):
+                self._fs.delete(self._path(path), True)
+                self._made.discard(path)
 
     def materialize(self, df: DataFrame, name: str) -> Snapshot:
         """Replace table ``name`` with the result of ``df`` in a commit of its own."""
@@ -158,12 +211,14 @@ class Warehouse:
 
     def compact(self, names: list[str] | None = None, min_folders: int = 2,
                 files_per_folder: int | None = None) -> Snapshot | None:
-        """Rewrite each table spread over at least ``min_folders`` folders into one folder.
+        """Rewrite each table spread over at least ``min_folders`` folders or files into one folder.
 
-        Insert-only loads add a folder per load; compaction keeps scans from
-        listing ever more folders. The rows are unchanged; all compacted tables
+        Every load adds a folder; compaction keeps scans from listing ever more of
+        them, and puts users and posts back in order of their key. The rows are unchanged; all compacted tables
         are published in one commit. Returns None when nothing needed it.
         """
+        from ripplestat.sources.schemas import UPDATED_BY_KEY
+
         base = self.snapshot()
         chosen = [n for n in (names or list(base.tables)) if len(base.tables.get(n, [])) >= min_folders]
         if not chosen:
@@ -171,7 +226,9 @@ class Warehouse:
         frames = {}
         for name in chosen:
             df = self.table(name, base)
-            frames[name] = df.repartition(files_per_folder) if files_per_folder else df
+            if files_per_folder:
+                df = df.repartition(files_per_folder)
+            frames[name] = in_key_ranges(df, UPDATED_BY_KEY[name]) if name in UPDATED_BY_KEY and not files_per_folder else df
         return self.commit(base, replaced=self.write_many(frames), notes={"compacted": chosen})
 
     def write_many(self, frames: dict[str, DataFrame], by: str | None = None) -> dict[str, str]:

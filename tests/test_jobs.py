@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 import frames
+from ripplestat.operators.flatten import extract_posts, extract_users
+from ripplestat.operators.merge import upsert_posts, upsert_users
 from ripplestat.operators.quality import DataQualityError
 from ripplestat.plans import catalog, refresh
-from ripplestat.plans.load import load_batch, load_counts
+from ripplestat.plans.load import load_batch, load_counts, load_files_one_by_one
 from ripplestat.sources import jdbc
-from ripplestat.sources.schemas import STAGING_TABLES
+from ripplestat.sources.schemas import STAGING_TABLES, UPDATED_BY_KEY
 from ripplestat.sources.warehouse import Warehouse
 
 
@@ -178,3 +181,65 @@ def test_compaction_keeps_rows_and_merges_folders(spark, scratch):
     for name in STAGING_TABLES:
         assert _multiset(wh.table(name)) == before[name]
     assert wh.compact() is None
+
+
+def _user_record(spark, user, post, shares):
+    """A made-up feed record of one user with one post."""
+    schema = catalog.table(spark, frames.data_dir("sf0.001"), "feed_records").schema
+    record = {"user_id": user, "username": f"new {user}", "feed_file": "late.json",
+              "posts": [{"post_id": post, "shares": shares, "text": "again"}]}
+    return spark.read.schema(schema).json(spark.sparkContext.parallelize([json.dumps(record)]))
+
+
+def _ranged_warehouse(spark, scratch, folder):
+    """A warehouse whose users and posts lie in six files each, parted by id, in two folders."""
+    tables = {}
+    for name in STAGING_TABLES:
+        tables[name] = [os.path.join(folder, f"{name}.parquet")]
+        if name in UPDATED_BY_KEY:
+            key, df = UPDATED_BY_KEY[name], spark.read.parquet(tables[name][0])
+            middle = df.approxQuantile(key, [0.5], 0.0)[0]
+            halves = [df.where(F.col(key) <= middle), df.where((F.col(key) > middle) | F.col(key).isNull())]
+            tables[name] = [f"{scratch}/given {name}/{i}" for i in range(2)]
+            for half, path in zip(halves, tables[name]):
+                half.repartitionByRange(3, key).write.parquet(path)
+    return Warehouse.create(spark, f"{scratch}/wh", tables)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("one_by_one", [False, True])
+def test_a_load_rewrites_only_files_with_its_keys(spark, scratch, scale, one_by_one):
+    folder = frames.data_dir(scale)
+    wh = _ranged_warehouse(spark, scratch, folder)
+    base = wh.snapshot()
+    user = wh.table("stg_users").agg(F.min("user_id")).first()[0]
+    post = wh.table("stg_posts").agg(F.max("post_id")).first()[0]
+    raw = _user_record(spark, user, post, 77)
+    want = {"stg_users": _multiset(upsert_users(wh.table("stg_users"), extract_users(raw))),
+            "stg_posts": _multiset(upsert_posts(wh.table("stg_posts"), extract_posts(raw)))}
+    snap = load_files_one_by_one(wh, raw, ["late.json"]) if one_by_one else load_batch(wh, raw).snapshot
+    for name, touched in (("stg_users", 0), ("stg_posts", 1)):
+        assert _multiset(wh.table(name)) == want[name]
+        paths = snap.tables[name]
+        # The folder without the key stays whole, and so do two of the other one's three files.
+        assert base.tables[name][1 - touched] in paths and base.tables[name][touched] not in paths
+        assert sum(path.startswith(base.tables[name][touched] + "/") for path in paths) == 2
+    assert _multiset(wh.table("stg_users", base)) == _multiset(spark.read.parquet(f"{folder}/stg_users.parquet"))
+
+
+def test_a_load_of_new_keys_rewrites_nothing(spark, scratch):
+    wh = _ranged_warehouse(spark, scratch, frames.data_dir("sf0.001"))
+    base, before = wh.snapshot(), wh.table("stg_posts").count()
+    snap = load_batch(wh, _user_record(spark, 2**60, 2**60, 1)).snapshot
+    for name in UPDATED_BY_KEY:
+        assert snap.tables[name][:2] == base.tables[name] and len(snap.tables[name]) == 3
+    assert wh.table("stg_posts").count() == before + 1
+
+
+def test_folders_with_files_in_use_are_not_discarded(spark, scratch):
+    wh = _ranged_warehouse(spark, scratch, frames.data_dir("sf0.001"))
+    folder = wh.write(spark.range(4).repartition(2), "numbers")
+    one = spark.read.parquet(folder).inputFiles()[0].removeprefix("file://")
+    wh.commit(wh.snapshot(), replaced={"numbers": [one]})
+    wh.discard([folder])
+    assert wh.table("numbers").count() > 0
