@@ -200,6 +200,55 @@ def test_tree_search_leaves_far_groups_out():
     assert search.compared < 50 * 1000 and len(search.results()) == 250
 
 
+def _best(vectors, queries, k):
+    scores = vectors @ vectors.T
+    return [(q, i + 1, int(c), int(scores[q, c])) for q in queries
+            for i, c in enumerate(sorted((c for c in range(len(vectors)) if c != q), key=lambda c: (-scores[q, c], c))[:k])]
+
+
+def test_whole_query_groups_are_left_out_before_their_leaves():
+    rng = np.random.default_rng(7)
+    points = np.rint(np.concatenate([rng.normal(c, 2, (2_000, 3)) for c in (-900, 900)])).astype(int)
+    floors = np.partition(points @ points.T, -4, axis=1)[:, -4].astype(float)
+    search = cover_tree.DualSearch(points.astype(float), np.arange(4_000), points.astype(float), np.arange(4_000), 3, floors)
+    handed, visit = [], search._visit
+    search._visit = lambda group, nodes: (handed.append((len(group.rows), sum(len(n.rows) for n in nodes))), visit(group, nodes))
+    search.run()
+    assert search.compared <= 4_000 * 2_000
+    # A group within one half is handed no candidates of the other half.
+    assert all(candidates <= 2_000 for queries, candidates in handed if queries < 2_000)
+    got = search.results().sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+    some = got[got.query_id % 400 == 0]
+    assert [(*r,) for r in some[["query_id", "vec_id", "score"]].itertuples(index=False)] == [
+        (q, c, s) for q, _, c, s in _best(points, range(0, 4_000, 400), 3)]
+
+
+def test_search_skips_groups_that_cannot_hold_a_result(spark, monkeypatch):
+    monkeypatch.setattr(cover_tree, "QUERIES", 40)
+    monkeypatch.setattr(cover_tree, "CANDIDATES", 150)
+    rng = np.random.default_rng(8)
+    corners = 1_000 * np.eye(6)
+    vectors = np.rint(np.concatenate([rng.normal(c, 5, (200, 6)) for c in corners])).astype(int)
+    frame = spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(vectors)], "vec_id long, vector array<long>, score string")
+    met, plain = [], cover_tree.meeting_groups
+    monkeypatch.setattr(cover_tree, "meeting_groups", lambda *sides: met.extend(plain(*sides)) or met)
+    got = cover_tree.top_k(spark, frame.filter("vec_id % 5 = 0"), frame, 4).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in got) == _best(vectors, range(0, 1_200, 5), 4)
+    groups = {a for a, *_ in met}
+    assert len(groups) >= 6 and len(met) < len(groups) ** 2 / 2
+
+
+def test_search_of_empty_tables_and_unusable_vectors(spark):
+    frame = spark.createDataFrame([(1, [1.0, 2.0]), (2, [float("nan"), 1.0]), (3, [float("inf"), 1.0]), (4, None), (5, [None, 1.0]), (6, [-0.5, 0.3])],
+                                  "vec_id long, embedding array<float>")
+    vectors = cover_tree.whole_numbers(frame, "embedding", 64)
+    assert {(r.vec_id, *r.vector) for r in vectors.collect()} == {(1, 64, 128), (6, -32, 19)}
+    assert [tuple(r) for r in cover_tree.top_k(spark, vectors.filter("vec_id = 1"), vectors, 3).collect()] == [(1, 1, 6, 384)]
+    none = vectors.filter("vec_id = 0")
+    for queries, candidates in ((none, vectors), (vectors, none), (none, none)):
+        assert cover_tree.top_k(spark, queries, candidates, 3).count() == 0
+
+
 def test_patterns_equal_plain_expressions():
     rng = random.Random(6)
 
