@@ -24,11 +24,24 @@ def _elements(stream: DataFrame) -> DataFrame:
     posts = explode_posts(stream).where(F.col("post.post_id").isNotNull())
     return posts.select(
         F.coalesce(F.col("post.location"), F.lit(UNKNOWN_LOCATION)).alias("location"),
-        F.col("post.post_id").alias("post_id"),
-        F.col("user_id"),
     )
 
 
+def _pairs(stream: DataFrame) -> DataFrame:
+    """Each location with the posts and the author it has in a record, once per record.
+
+    An account with very many posts then sends one row per location, not one per post, to the task that keeps it.
+    """
+    posts = F.filter("posts", lambda p: p["post_id"].isNotNull())
+
+    def located(p, kind, key):
+        return F.struct(F.coalesce(p["location"], F.lit(UNKNOWN_LOCATION)).alias("location"), F.lit(kind).alias("kind"), key.alias("id"))
+
+    found = F.concat(*(F.array_distinct(F.transform(posts, one)) for one in (
+        lambda p: located(p, "post", p["post_id"]), lambda p: located(p, "author", F.col("user_id")))))
+    return stream.select(F.inline(found)).where(F.col("id").isNotNull())
+
+
 class _PublishCounts:
     def __init__(self, root: str):
         self.root = root
@@ -45,13 +58,7 @@ def run_location_activity(spark: SparkSession, stream: DataFrame, root: str) ->
     if Warehouse(spark, root).latest_version() is None:
         Warehouse.create(spark, root, {})
     elements = _elements(stream)
-    pairs = elements.select(
-        "location",
-        F.explode(F.array(
-            F.struct(F.lit("post").alias("kind"), F.col("post_id").alias("id")),
-            F.struct(F.lit("author").alias("kind"), F.col("user_id").alias("id")),
-        )).alias("pair"),
-    ).select("location", "pair.kind", "pair.id").where(F.col("id").isNotNull())
+    pairs = _pairs(stream)
     distinct_pairs = pairs.dropDuplicates(["kind", "location", "id"])
     q_pairs = (
         distinct_pairs.writeStream.format("parquet").outputMode("append")
