@@ -227,6 +227,26 @@ def test_a_load_rewrites_only_files_with_its_keys(spark, scratch, scale, one_by_
     assert _multiset(wh.table("stg_users", base)) == _multiset(spark.read.parquet(f"{folder}/stg_users.parquet"))
 
 
+def test_rows_that_outlast_many_files_are_written_for_few_of_them(spark, scratch):
+    # Made-up records: each of 21 files updates one stored post, and the first post in every file.
+    wh = _warehouse(spark, scratch, frames.data_dir("sf0.001"))
+    posts = [r[0] for r in wh.table("stg_posts").select("post_id").where("post_id is not null").distinct().orderBy("post_id").limit(22).collect()]
+    schema = catalog.table(spark, frames.data_dir("sf0.001"), "feed_records").schema
+    names = [f"{n:02d}.json" for n in range(1, 22)]
+    records = [json.dumps({"user_id": 7, "feed_file": name, "posts": [{"post_id": post, "shares": 1000 + n}]})
+               for n, name in enumerate(names, 1) for post in (posts[0], posts[n])]
+    raw = spark.read.schema(schema).json(spark.sparkContext.parallelize(records))
+    base = wh.snapshot()
+    shares = lambda snap: sorted((r.post_id, r.shares) for r in wh.table("stg_posts", snap).where(F.col("post_id").isin(posts)).collect())
+    stored = shares(base)
+    load_files_one_by_one(wh, raw, names)
+    for n in (1, 2, 7, 16, 20, 21):
+        seen = {posts[0]: 1000 + n, **{posts[i]: 1000 + i for i in range(1, n + 1)}}
+        assert shares(wh.snapshot(base.version + n)) == sorted((post, seen.get(post, old)) for post, old in stored)
+    written = spark.read.option("recursiveFileLookup", True).parquet(f"{wh.root}/data/stg_posts").count()
+    assert written <= 21 + 21 * 2 * 5
+
+
 def test_a_load_of_new_keys_rewrites_nothing(spark, scratch):
     wh = _ranged_warehouse(spark, scratch, frames.data_dir("sf0.001"))
     base, before = wh.snapshot(), wh.table("stg_posts").count()
