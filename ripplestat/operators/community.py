@@ -17,7 +17,7 @@ from ripplestat.operators.flatten import user_rows
 
 #: Share of a user's influence that comes from the users who comment on their posts.
 DAMPING = 0.85
-#: Scores are final once a few more steps add less than this share to every one of them.
+#: Scores are final once a few more steps change every one of them by less than this share.
 SETTLED = 1e-5
 STEPS_PER_WRITE = 4
 PROFILE = ["username", "email", "age", "gender", "name", "date_created"]
@@ -37,25 +37,31 @@ def influential_users(posts: DataFrame, comments: DataFrame, store: Callable[[Da
     A user passes their influence on to the authors they comment on, in equal parts. Those
     who comment on nobody spread theirs over all users, which only scales all
     scores alike: it is left out of the steps, and the scores are scaled to a sum of 1.
+    What all users together start with and what they do not pass on are equal once the
+    scores are final. Scaling the scores to that balance now and then saves most of the steps.
     ``store`` writes an intermediate result to shared storage and reads it back.
     """
     links = comment_links(posts, comments)
     links = store(links.join(links.groupBy("source").agg((F.lit(DAMPING) / F.count("*")).alias("part")), "source"))
+    commenting = links.select(F.col("source").alias("target"), F.lit(1 - DAMPING).alias("kept")).distinct()
+    users = store(links.groupBy("target").agg(F.count("*").alias("commenters")).join(commenting, "target", "full").select(
+        "target", F.coalesce("commenters", F.lit(0).cast("long")).alias("commenters"), F.coalesce("kept", F.lit(1.0)).alias("kept"), F.lit(1.0).alias("score")))
     # Users on whose posts nobody comments keep the score 1 that all start with.
-    scores = store(links.groupBy("target").agg(F.lit(1.0).alias("score"), F.count("*").alias("commenters")))
+    scores, silent = users.where("commenters > 0"), users.where("commenters = 0")
+    given = users.agg(F.sum(F.when(F.col("commenters") > 0, 1.0).otherwise(DAMPING))).first()[0]
     while True:
-        after = scores
+        balance = F.lit(given) / scores.agg(F.sum(F.col("score") * F.col("kept"))).scalar()
+        before = scores.withColumn("before", F.col("score") * balance).drop("score")
+        after = before.select("target", F.col("before").alias("score"))
         for _ in range(STEPS_PER_WRITE):
             known = after.select(F.col("target").alias("source"), "score")
             after = links.join(known, "source", "left").groupBy("target").agg(
-                (1 + F.sum(F.col("part") * F.coalesce("score", F.lit(1.0)))).alias("score"), F.count("*").alias("commenters"))
-        before = scores.select("target", F.col("score").alias("before"))
+                (1 + F.sum(F.col("part") * F.coalesce("score", F.lit(1.0)))).alias("score"))
         after = store(after.join(before, "target"))
         scores = after.drop("before")
-        if after.where(F.col("score") - F.col("before") > SETTLED * F.col("score")).isEmpty():
+        if after.where(F.abs(F.col("score") - F.col("before")) > SETTLED * F.col("score")).isEmpty():
             break
-    silent = links.select(F.col("source").alias("target")).distinct().join(scores, "target", "left_anti")
-    everyone = scores.unionByName(silent.select("target", F.lit(1.0).alias("score"), F.lit(0).cast("long").alias("commenters")))
+    everyone = scores.unionByName(silent)
     total = everyone.agg(F.sum("score")).scalar()
     return everyone.select(F.col("target").alias("user_id"), (F.col("score") / total).alias("score"), "commenters")
 

@@ -35,6 +35,19 @@ def test_influence_solves_its_equation(spark, scale):
         assert r.commenters == sum(t == r.user_id for _, t in links)
 
 
+def test_influence_settles_after_few_rounds(spark, scratch):
+    folder, written = frames.data_dir("sf0.01"), []
+
+    def store(df):
+        written.append(f"{scratch}/{len(written)}")
+        df.write.parquet(written[-1])
+        return spark.read.parquet(written[-1])
+
+    rows = community.influential_users(catalog.table(spark, folder, "stg_posts"), catalog.table(spark, folder, "stg_comments"), store)
+    assert rows.agg(F.sum("score")).first()[0] == pytest.approx(1)
+    assert len(written) <= 8
+
+
 def test_profile_versions_follow_changes(spark):
     # Made-up users: one changes and changes back, with a repeated row and an unknown age.
     day = lambda n: dt.datetime(2024, 1, n)
