@@ -12,7 +12,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ripplestat.functions.clock import day_of
 from ripplestat.operators.community import comment_links
 
 MINUTE = 60_000_000
@@ -50,35 +49,36 @@ def first_hour_response(posts: DataFrame, comments: DataFrame) -> DataFrame:
         (F.coalesce("answered_posts", zero) / F.col("posts")).alias("answered_share"))
 
 
-def _sessions(stretches: DataFrame, *keys: str) -> DataFrame:
-    """Join stretches of activity of one key that follow each other without a pause."""
-    order = Window.partitionBy(*keys).orderBy("began", "ended")
-    # Stretches of one key never overlap but may touch, so the one before ends last.
-    starts = F.coalesce(F.col("began") - F.lag("ended").over(order) >= PAUSE, F.lit(True)).cast("int")
-    numbered = stretches.withColumn("starts", starts).withColumn("session", F.sum("starts").over(order))
-    return numbered.groupBy(*keys, "session").agg(
-        F.min("began").alias("began"), F.max("ended").alias("ended"), F.sum("posts").alias("posts"), F.sum("comments").alias("comments"))
-
-
 def user_sessions(posts: DataFrame, comments: DataFrame) -> DataFrame:
     """Each user's sessions: activities that follow each other within less than 30 minutes.
 
-    Sessions are first found within each user's days and then joined across midnight; the
-    second step sees at most 48 rows of a user for each day, however active they are.
+    Activities of one half hour of the clock always belong together and are summed up first, so
+    at most 48 rows of a user are left for each day, however active they are. One sort by user
+    and time then serves all steps: only the first and last rows of sessions stay, next to
+    each other, and running totals give what lies between them.
     """
     def activity(df: DataFrame, user: str, kind: str) -> DataFrame:
         ones = [F.lit(int(kind == k)).cast("long").alias(k) for k in ("posts", "comments")]
         return df.where(F.col(user).isNotNull() & F.col("timestamp").isNotNull()) \
-            .select(F.col(user).alias("user_id"), "timestamp", *ones)
+            .select(F.col(user).alias("user_id"), F.unix_micros("timestamp").alias("at"), *ones)
 
     rows = activity(posts, "user_id", "posts").unionByName(activity(comments, "comment_user_id", "comments"))
-    # Activities of one moment are one row from here on.
-    moments = rows.groupBy("user_id", "timestamp").agg(F.sum("posts").alias("posts"), F.sum("comments").alias("comments"))
-    at = F.unix_micros("timestamp")
-    daily = _sessions(moments.select("user_id", day_of(F.col("timestamp")).alias("day"), at.alias("began"), at.alias("ended"),
-                                     "posts", "comments"), "user_id", "day")
-    return _sessions(daily.drop("day", "session"), "user_id").select(
-        "user_id", F.timestamp_micros("began").alias("session_start"), F.timestamp_micros("ended").alias("session_end"), "posts", "comments")
+    stretches = rows.groupBy("user_id", (F.col("at") - F.pmod("at", F.lit(PAUSE))).alias("slot")).agg(
+        F.min("at").alias("began"), F.max("at").alias("ended"), F.sum("posts").alias("posts"), F.sum("comments").alias("comments")).drop("slot")
+    order = Window.partitionBy("user_id").orderBy("began")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {f"{kind}_so_far": F.sum(kind).over(so_far) for kind in ("posts", "comments")}
+    edges = stretches.withColumns({
+        "first": F.coalesce(F.col("began") - F.lag("ended").over(order) >= PAUSE, F.lit(True)),
+        "last": F.coalesce(F.lead("began").over(order) - F.col("ended") >= PAUSE, F.lit(True)), **totals}).where("first or last")
+
+    def at_end(column: str) -> Column:
+        return F.when(F.col("last"), F.col(column)).otherwise(F.lead(column).over(order))
+
+    return edges.withColumns({"session_end": F.timestamp_micros(at_end("ended")),
+                              **{f"{kind}_at_end": at_end(f"{kind}_so_far") for kind in ("posts", "comments")}}).where("first").select(
+        "user_id", F.timestamp_micros("began").alias("session_start"), "session_end",
+        *[(F.col(f"{kind}_at_end") - F.col(f"{kind}_so_far") + F.col(kind)).alias(kind) for kind in ("posts", "comments")])
 
 
 def close_circles(posts: DataFrame, comments: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 import frames
 from ripplestat.operators import audience, discussion
@@ -78,6 +79,29 @@ def test_typos_lead_to_the_common_name(spark):
     assert common["travle"] == common["travvle"] == common["trvel"] == "travel" and common["foood"] == "food" and common["musiz"] == "musik"
 
 
+def test_sessions_end_with_a_pause_of_half_an_hour(spark):
+    # Made-up moments in seconds, before and after 1970: pauses just below, at and above half an hour, and repeats.
+    moments = [-5400, -3601, -1801, -1, 0, 0, 1799, 3598, 5398, 5398, 86399, 86400, 88199, 90000, 10**6]
+    at = F.timestamp_seconds("at").alias("timestamp")
+    users = spark.createDataFrame([(user, t, n % 2) for user in (1, 2) for n, t in enumerate(moments[::user])], "user_id long, at long, kind int")
+    posts = users.where("kind = 0").select("user_id", at)
+    comments = users.where("kind = 1").select(F.col("user_id").alias("comment_user_id"), at)
+    want = []
+    for user in (1, 2):
+        last = None
+        for n, t in enumerate(moments[::user]):
+            if last is None or t - last >= 1800:
+                want.append([user, t, t, 0, 0])
+            want[-1][2], last = t, t
+            want[-1][3 + n % 2] += 1
+    sessions = discussion.user_sessions(posts, comments)
+    seconds = [F.unix_seconds(c).alias(c) for c in ("session_start", "session_end")]
+    assert sorted(list(r) for r in sessions.select("user_id", *seconds, "posts", "comments").collect()) == want
+    # All rows of a user are sorted once, and nothing is gathered in memory after that.
+    plan = sessions._jdf.queryExecution().sparkPlan().toString()
+    assert plan.index("Window") < plan.index("HashAggregate") and plan.count("HashAggregate") == 2
+
+
 def test_nothing_gives_nothing(spark):
     posts, comments, users, tags = (catalog.table(spark, frames.data_dir("odd"), t).limit(0)
                                     for t in ("stg_posts", "stg_comments", "stg_users", "stg_post_tags"))
