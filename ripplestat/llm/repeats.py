@@ -5,16 +5,21 @@ content alone, so equal strings meet at equal anchors. Anchors that occur once a
 dropped; for the others, the bytes around them are compared. Equal surroundings
 count as one class, however many copies there are.
 
-The surroundings of each anchor form an enhanced suffix array: suffixes in order,
+Each anchor is widened in four ways, by 75 bytes to the left and right together, so that
+every string of 200 bytes around it holds one of the wide anchors whole and at most 25 bytes
+more. What surrounds a wide anchor is short and mostly equal among near copies, so few
+different contexts remain, and most others stand at a wide anchor that occurs once.
+
+The contexts of each wide anchor form an enhanced suffix array: suffixes in order,
 with the length of the prefix that neighbours share. A stack scan over these lengths
 walks the tree of common-prefix intervals. An interval whose suffixes follow
 different bytes cannot be extended to the left, so it is a maximal repeat, and
 all its occurrences are covered.
 
-An anchor with very many different surroundings, such as one at the edge of a passage
+A wide anchor with very many different contexts, such as one at the edge of a passage
 that much of the corpus quotes, would fill one task. They are dealt into blocks, each
 indexed on its own, which finds nearly all that repeats. What a block leaves open in its
-texts is then looked up among the strings of the anchor's other blocks.
+contexts is then looked up among the strings of the anchor's other blocks.
 """
 
 from __future__ import annotations
@@ -35,9 +40,15 @@ from ripplestat.operators.joins import broadcast_if_small
 LENGTH, ANCHOR = 200, 100
 #: Bytes on either side of an anchor that a string of LENGTH bytes around it can reach.
 REACH = LENGTH - ANCHOR
-#: Bytes of surroundings that are indexed together; an anchor's own are never parted.
+#: Bytes by which strings of LENGTH bytes may exceed the wide anchor that they hold; divides REACH.
+SPARE = 25
+#: Bytes of a wide anchor.
+WIDE = LENGTH - SPARE
+#: Stands for the wide anchor in the bytes of a context; UTF-8 never uses it.
+MARK = 254
+#: Bytes of contexts that are indexed together; those of one block are never parted.
 TOGETHER = 2_000_000
-#: Classes of one anchor that are indexed together, about.
+#: Contexts of one wide anchor that are indexed together, about.
 CROWD = 1_000
 #: Bytes whose anchors are found at once; a longer text is taken piece by piece.
 PIECE = 4_000_000
@@ -76,7 +87,7 @@ def maximal_repeats(texts: list[bytes], groups: np.ndarray, places: np.ndarray,
 
     ``places`` tells where each text begins in the corpus, so that bytes which two
     texts both show do not count as a repeat. Yields the repeat's length and all its
-    occurrences, as number of the text and offset in it. Texts hold at most 300 bytes.
+    occurrences, as number of the text and offset in it.
     """
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     # A byte that UTF-8 never uses parts the texts, so that each suffix sorts by its own text alone.
@@ -100,7 +111,8 @@ def maximal_repeats(texts: list[bytes], groups: np.ndarray, places: np.ndarray,
     run = np.repeat(np.arange(len(first)), np.diff(first, append=len(order)))
     open_ = (several[0] & several[1])[run]
     order, run = order[open_], run[open_]
-    tail = np.concatenate([data, np.full(512, 255, np.uint8)])[(at[order] + least)[:, None] + np.arange(104)]
+    beyond = (int(sizes.max()) - least) // 8 * 8 + 8
+    tail = np.concatenate([data, np.full(beyond, 255, np.uint8)])[(at[order] + least)[:, None] + np.arange(beyond)]
     sorting = np.lexsort((*tail.view(">u8").T[::-1], run))
     order, run, tail = order[sorting], run[sorting], tail[sorting]
     owner, offset, before, place = owner[order], offset[order], before[order], place[order]
@@ -157,45 +169,83 @@ def _anchored(rows: DataFrame) -> DataFrame:
 
 
 def _surroundings(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The bytes around one occurrence of each class in ``wanted``."""
-    by_row = wanted.groupBy("row").agg(F.collect_list(F.struct("anchor", "around", "at", "block", "blocks")).alias("wanted"))
-    met = rows.select("row", "text").join(by_row.hint("merge"), "row").select("row", "text", "wanted")
+    """The context of each wide anchor around one occurrence of each class in ``wanted``.
+
+    ``bytes`` holds what stands before and after the wide anchor, with MARK in its place, and
+    ``shift`` where that begins, relative to the anchor. Equal contexts have the same ``context``.
+    """
+    by_row = wanted.groupBy("row").agg(F.collect_list(F.struct("around", "at", "single")).alias("wanted"))
+    met = rows.select("row", "text").join(by_row.hint("merge"), "row").select("text", "wanted")
+
+    def widen(data: np.ndarray, around: np.ndarray, single: np.ndarray, at: np.ndarray,
+              first: np.ndarray, last: np.ndarray) -> Iterator[pa.RecordBatch]:
+        where = at[:, None] + np.arange(-REACH, LENGTH)
+        inside = (where >= first[:, None]) & (where < last[:, None])
+        near = np.where(inside, data[np.clip(where, 0, len(data) - 1)], np.uint8(255))
+        hashes, begin = Stretches(near.reshape(-1)), np.arange(len(at)) * near.shape[1]
+        # Columns of ``near`` that lie in the text.
+        start, end = REACH - np.minimum(at - first, REACH), REACH + np.minimum(last - at, LENGTH)
+        for low in range(REACH - SPARE, -1, -SPARE):
+            # The wide anchor begins SPARE bytes after ``low``; the strings that hold it begin between the two.
+            left, right = low + SPARE, low + LENGTH
+            begins, ends = np.maximum(start, low), np.minimum(end, right + SPARE)
+            whole = np.flatnonzero((begins <= left) & (ends >= right) & (ends - begins >= LENGTH))
+            anchor = mix(hashes.hashes(begin[whole] + left, begin[whole] + right) + np.uint64(low))
+            begins, ends = begins[whole], ends[whole]
+            context = mix(hashes.hashes(begin[whole] + begins, begin[whole] + ends) + (begins + 1000 * low).astype(np.uint64))
+            text = np.concatenate([near[whole, low:left], np.full((len(whole), 1), MARK, np.uint8),
+                                   near[whole, right:right + SPARE]], 1)
+            sizes = np.concatenate([[0], np.cumsum(ends - begins - WIDE + 1)]).astype(np.int32)
+            held = pa.Array.from_buffers(pa.binary(), len(whole), [None, pa.py_buffer(sizes), pa.py_buffer(text[text != 255])])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(around[whole]), pa.array(single[whole]), pa.array(anchor.view(np.int64)), pa.array(context.view(np.int64)),
+                 pa.array((begins - REACH).astype(np.int32)), held],
+                names=["around", "single", "anchor", "context", "shift", "bytes"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for row, text, places in zip(*(c.to_pylist() for c in batch.columns)):
-                data = text.encode("utf-8", "replace")
-                for p in places:
-                    low = max(0, p["at"] - REACH)
-                    out.append((p["anchor"], p["around"], low - p["at"], (row + low) & (2**63 - 1), data[low:p["at"] + LENGTH],
-                                p["block"], p["blocks"]))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names=names)
+        for part in (p for batch in batches for p in slices(batch, 0, 2_000_000)):
+            texts = [t.encode("utf-8", "replace") for t in part.column(0).to_pylist()]
+            offsets = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
+            data = np.frombuffer(b"".join(texts), np.uint8)
+            row = np.repeat(np.arange(len(texts)), part.column(1).value_lengths().to_numpy())
+            around, at, single = (c.to_numpy(zero_copy_only=False) for c in part.column(1).flatten().flatten())
+            for i in range(0, len(row), 3_000):
+                some = slice(i, i + 3_000)
+                first, last = offsets[row[some]], offsets[row[some] + 1]
+                yield from widen(data, around[some], single[some], first + at[some], first, last)
 
-    names = ["anchor", "around", "shift", "place", "bytes", "block", "blocks"]
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
-    return met.mapInArrow(run, "anchor long, around long, shift int, place long, bytes binary, block long, blocks long") \
-        .dropDuplicates(["anchor", "around"])
+    return met.mapInArrow(run, "around long, single boolean, anchor long, context long, shift int, bytes binary")
+
+
+def _contexts(surroundings: DataFrame) -> DataFrame:
+    """Different contexts, how many classes show each, and the block of its wide anchor that it belongs to."""
+    contexts = stored(surroundings.groupBy("anchor", "context", "shift", "bytes").agg(F.count("*").alias("n")), "contexts")
+    crowded = contexts.groupBy("anchor").agg(F.ceil(F.count("*") / CROWD).alias("blocks")).filter("blocks > 1")
+    return (contexts.join(broadcast_if_small(stored(crowded, "crowded")), "anchor", "left")
+            .withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn("block", F.pmod("context", "blocks")))
 
 
 def _covered(surroundings: DataFrame) -> DataFrame:
-    """Stretches of each class of surroundings, relative to the anchor, that other classes of its block repeat."""
+    """Stretches of each context, relative to the anchor, that other contexts of its block repeat."""
     def index(table: pa.Table) -> pa.RecordBatch:
         anchor, block = (table.column(c).to_numpy() for c in ("anchor", "block"))
-        numbers = np.cumsum(np.append(False, (anchor[1:] != anchor[:-1]) | (block[1:] != block[:-1])))
-        # Two strings of LENGTH bytes around one anchor overlap, so what is covered is one stretch.
-        low, high = np.full(len(anchor), LENGTH + REACH), np.zeros(len(anchor), np.int64)
-        for size, places in maximal_repeats(table.column("bytes").to_pylist(), numbers,
-                                            table.column("place").to_numpy().astype(np.uint64)):
-            text, start = np.array(places).T
+        new = np.append(True, (anchor[1:] != anchor[:-1]) | (block[1:] != block[:-1]))
+        # A context that is alone in its block has nothing to be compared with.
+        several = np.flatnonzero(~(new & np.append(new[1:], True)))
+        table, numbers = table.take(pa.array(several)), np.cumsum(new)[several]
+        # All strings of LENGTH bytes hold the wide anchor, so what is covered is one stretch.
+        low, high = np.full(len(several), LENGTH), np.zeros(len(several), np.int64)
+        # Equal strings hold the mark at the same offset, so those of two contexts never begin at one place.
+        places = np.arange(len(several), dtype=np.uint64) * np.uint64(LENGTH)
+        for size, found in maximal_repeats(table.column("bytes").to_pylist(), numbers, places, SPARE + 1):
+            text, start = np.array(found).T
             np.minimum.at(low, text, start)
             np.maximum.at(high, text, start + size)
         text = np.flatnonzero(high)
         shift = table.column("shift").to_numpy()[text]
         return pa.RecordBatch.from_arrays(
-            [pa.array(anchor[text]), pa.array(table.column("around").to_numpy()[text]),
-             pa.array((low[text] + shift).astype(np.int32)), pa.array((high[text] + shift).astype(np.int32))],
-            names=["anchor", "around", "low", "high"])
+            [pa.array(table.column("context").to_numpy()[text]), pa.array((low[text] + shift).astype(np.int32)),
+             pa.array((high[text] + shift + WIDE - 1).astype(np.int32))], names=["context", "low", "high"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
@@ -214,39 +264,37 @@ def _covered(surroundings: DataFrame) -> DataFrame:
         if waiting:
             yield index(pa.Table.from_batches(waiting).combine_chunks())
 
-    return surroundings.repartition("anchor", "block").sortWithinPartitions("anchor", "block").mapInArrow(
-        run, "anchor long, around long, low int, high int")
+    return surroundings.select("anchor", "block", "context", "shift", "bytes").repartition("anchor", "block") \
+        .sortWithinPartitions("anchor", "block").mapInArrow(run, "context long, low int, high int")
 
 
-def _covered_across_blocks(surroundings: DataFrame, covered: DataFrame) -> DataFrame:
-    """Further stretches of classes whose anchor has several blocks, repeated only in another one.
+def _covered_across_blocks(contexts: DataFrame, covered: DataFrame) -> DataFrame:
+    """Further stretches of contexts whose wide anchor has several blocks, repeated only in another one.
 
     ``covered`` holds what each block found. Strings of LENGTH bytes that lie within it add
     nothing; the others are looked up among all strings of these anchors that occur twice.
     """
-    known = covered.select("anchor", "around", "low", "high")
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for batch in batches for p in slices(batch, 4, 1_000_000)):
-            texts = part.column(4).to_pylist()
+        for part in (p for batch in batches for p in slices(batch, 3, 1_000_000)):
+            texts = part.column(3).to_pylist()
             sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-            count = np.maximum(sizes - LENGTH + 1, 0)
+            count = np.maximum(sizes - SPARE, 0)
             owner = np.repeat(np.arange(len(texts)), count)
             offset = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-            strings = Stretches(np.frombuffer(b"".join(texts), np.uint8)).every(LENGTH)[(np.cumsum(sizes) - sizes)[owner] + offset]
-            shift, place = (part.column(i).to_numpy()[owner] + offset for i in (2, 3))
-            low, high = (part.column(i).to_numpy()[owner] for i in (5, 6))
+            strings = Stretches(np.frombuffer(b"".join(texts), np.uint8)).every(SPARE + 1)[(np.cumsum(sizes) - sizes)[owner] + offset]
+            strings = mix(strings + part.column(0).to_numpy().view(np.uint64)[owner])
+            start = part.column(2).to_numpy()[owner] + offset
+            low, high = (part.column(i).to_numpy()[owner] for i in (4, 5))
             yield pa.RecordBatch.from_arrays(
-                [*(part.column(i).take(pa.array(owner)) for i in (0, 1)), pa.array(shift.astype(np.int32)), pa.array(place),
-                 pa.array(strings.view(np.int64)), pa.array((shift < low) | (shift + LENGTH > high))],
-                names=["anchor", "around", "start", "place", "string", "open"])
-
-    crowded = surroundings.filter("blocks > 1").join(known, ["anchor", "around"], "left").select(
-        "anchor", "around", "shift", "place", "bytes", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("low", "high")))
-    strings = crowded.mapInArrow(run, "anchor long, around long, start int, place long, string long, open boolean")
-    repeated = stored(strings.groupBy("string").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.max("open").alias("open"))
-                      .filter("open and first < last").select("string"), "strings")
-    return (strings.filter("open").join(broadcast_if_small(repeated), "string", "left_semi").groupBy("anchor", "around")
+                [part.column(1).take(pa.array(owner)), pa.array(start.astype(np.int32)), pa.array(strings.view(np.int64)),
+                 pa.array((start < low) | (start + LENGTH > high))], names=["context", "start", "string", "open"])
+
+    crowded = contexts.filter("blocks > 1").join(covered, "context", "left").select(
+        "anchor", "context", "shift", "bytes", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("low", "high")))
+    strings = crowded.mapInArrow(run, "context long, start int, string long, open boolean")
+    repeated = stored(strings.groupBy("string").agg(F.count("*").alias("n"), F.max("open").alias("open"))
+                      .filter("open and n > 1").select("string"), "strings")
+    return (strings.filter("open").join(broadcast_if_small(repeated), "string", "left_semi").groupBy("context")
             .agg(F.min("start").alias("low"), (F.max("start") + LENGTH).alias("high")))
 
 
@@ -263,16 +311,19 @@ def remove_repeats(docs: DataFrame, *, texts: bool = True) -> DataFrame:
     repeated = stored(every.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor"), "anchors")
     known = stored(every.join(broadcast_if_small(repeated), "anchor", "left_semi"), "anchored")
     classes = stored(known.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(F.struct("row", "at")).alias("one")), "classes")
-    mixed = stored(classes.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1"), "mixed")
-    wanted = classes.join(broadcast_if_small(mixed), "anchor").select(
-        "anchor", "around", "one.row", "one.at", F.ceil(F.col("kinds") / CROWD).alias("blocks")) \
-        .withColumn("block", F.pmod("around", "blocks"))
+    mixed = stored(classes.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("anchor"), "mixed")
+    wanted = classes.join(broadcast_if_small(mixed), "anchor", "left_semi").select(
+        "around", "one.row", "one.at", (F.col("n") == 1).alias("single"))
     surroundings = stored(_surroundings(rows, wanted), "surroundings")
-    equal = classes.filter("n > 1").select("anchor", "around", F.lit(-REACH).alias("low"), F.lit(LENGTH).alias("high"))
-    indexed = stored(_covered(surroundings), "indexed")
-    covered = stored(indexed.union(_covered_across_blocks(surroundings, indexed)).union(equal).groupBy("anchor", "around")
-                     .agg(F.min("low").alias("low"), F.max("high").alias("high")), "covered")
-    spans = (known.join(covered, ["anchor", "around"])
+    contexts = _contexts(surroundings)
+    indexed = stored(_covered(contexts), "indexed")
+    shared = contexts.filter("n > 1").select("context", F.col("shift").alias("low"), (F.col("shift") + F.length("bytes") + WIDE - 1).alias("high"))
+    found = stored(indexed.union(_covered_across_blocks(contexts, indexed)).union(shared), "found")
+    # Classes that occur more than once are covered whole.
+    covered = stored(surroundings.filter("single").select("around", "context").join(broadcast_if_small(found), "context")
+                     .groupBy("around").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+                     .union(classes.filter("n > 1").select("around", F.lit(-REACH).alias("low"), F.lit(LENGTH).alias("high"))), "covered")
+    spans = (known.join(covered, "around")
              .select("row", F.struct((F.col("at") + F.col("low")).alias("low"), (F.col("at") + F.col("high")).alias("high")).alias("span"))
              .groupBy("row").agg(F.collect_set("span").alias("spans")))
     # A row's list of spans grows with its text, so the lists are never broadcast.

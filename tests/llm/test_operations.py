@@ -151,6 +151,23 @@ def test_a_passage_in_many_contexts_is_spread_over_tasks(spark, monkeypatch):
     assert 20 < max(indexed) <= 40 and len(indexed) > 3  # blocks are dealt by a hash
 
 
+def test_near_copies_leave_few_contexts_to_compare(spark, monkeypatch):
+    text, looked_up = words(120, 14), []
+    # Near copies made up for the test: each has another letter changed.
+    texts = [text[:201 + i] + "#" + text[202 + i:] for i in range(250)]
+    across = repeats._covered_across_blocks
+
+    def count(contexts, covered):
+        looked_up.append(contexts.filter("blocks > 1").count())
+        return across(contexts, covered)
+
+    monkeypatch.setattr(repeats, "_covered_across_blocks", count)
+    monkeypatch.setattr(repeats, "CROWD", 60)
+    found = repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), texts=False)
+    assert {(r.n_removed, r.n_spans) for r in found.collect()} == {(len(text) - 1, 2)}
+    assert looked_up == [0]
+
+
 def test_a_passage_in_5000_contexts_equals_marking_every_string(spark):
     passage, texts = words(60, 12), []
     rng = random.Random(13)
