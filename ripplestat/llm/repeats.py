@@ -2,7 +2,8 @@
 
 Every string of 200 bytes holds an anchor, a stretch of 100 bytes chosen by its
 content alone, so equal strings meet at equal anchors. Anchors that occur once are
-dropped; for the others, the bytes around them are compared. Equal surroundings
+dropped, most of them where they are found, so that they are never shuffled with all they
+carry; for the others, the bytes around them are compared. Equal surroundings
 count as one class, however many copies there are.
 
 Each anchor is widened in four ways, by 75 bytes to the left and right together, so that
@@ -52,6 +53,11 @@ TOGETHER = 2_000_000
 CROWD = 1_000
 #: Bytes whose anchors are found at once; a longer text is taken piece by piece.
 PIECE = 4_000_000
+#: Last bits of an anchor's hash that tell whether it may be a repeated one; a table of 2**KNOWN bits takes 16 MB.
+#: The first bits would not do: an anchor has the lowest hash around, so most begin alike.
+KNOWN = 27
+#: Parts in which that table is made.
+SHARES = 128
 #: Bits of a ranked hash that hold its position, which must stay below 2**24.
 _PLACE = np.uint64((1 << 24) - 1)
 
@@ -143,8 +149,37 @@ def _rows(docs: DataFrame) -> DataFrame:
         .select(F.xxhash64("doc_id", "text").alias("row"), "text", "doc_id")
 
 
-def _anchored(rows: DataFrame) -> DataFrame:
-    """Each row's anchors: position, hash of the anchor, and hash of all that surrounds it."""
+def _endings(anchors: DataFrame) -> np.ndarray:
+    """A table with one bit for each way in which a hash can end, set where one of ``anchors`` does.
+
+    Its size is fixed, so it fits every task however large the corpus is. The more anchors
+    there are, the more others end like one of them.
+    """
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(1 << KNOWN - 3, np.uint8)
+        for batch in batches:
+            end = batch.column(0).to_numpy()
+            np.bitwise_or.at(table, end >> 3, np.left_shift(1, end & 7).astype(np.uint8))
+        for share, bits in enumerate(table.reshape(SHARES, -1)):
+            if bits.any():
+                yield pa.RecordBatch.from_arrays([pa.array([share]), pa.array([bits.tobytes()])], names=["share", "bits"])
+
+    ends = anchors.select(F.col("anchor").bitwiseAND(F.lit((1 << KNOWN) - 1)).alias("end"))
+    # Each share of the table comes from one task.
+    dealt = ends.repartition(F.floor(F.col("end") / ((1 << KNOWN) // SHARES)))
+    table = np.zeros((SHARES, (1 << KNOWN - 3) // SHARES), np.uint8)
+    for share, bits in dealt.mapInArrow(mark, "share long, bits binary").collect():
+        table[share] = np.frombuffer(bits, np.uint8)
+    return table.reshape(-1)
+
+
+def _anchored(rows: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Each row's anchors: position, hash of the anchor, and hash of all that surrounds it.
+
+    With ``among``, most anchors that it does not hold are left out, and none that it holds.
+    """
+    known = None if among is None else rows.sparkSession.sparkContext.broadcast(_endings(among))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in slices(batch, 1, 2_000_000)):
             texts = [t.encode("utf-8", "replace") for t in part.column(1).to_pylist()]
@@ -157,12 +192,17 @@ def _anchored(rows: DataFrame) -> DataFrame:
                 at = anchors(piece, np.clip(offsets, first, last) - first) + first
                 at = at[(at >= start) & (at < start + PIECE)]
                 every = Stretches(piece)
+                anchor = every.hashes(at - first, at - first + ANCHOR)
+                if known is not None:
+                    end = anchor & np.uint64((1 << KNOWN) - 1)
+                    held = (known.value[end >> np.uint64(3)] >> (end & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                    at, anchor = at[held], anchor[held]
                 row = np.searchsorted(offsets, at, "right") - 1
                 low, high = np.maximum(offsets[row], at - REACH), np.minimum(offsets[row + 1], at + LENGTH)
                 around = mix(every.hashes(low - first, high - first) + (at - low).astype(np.uint64))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(row)), pa.array((at - offsets[row]).astype(np.int32)),
-                     pa.array(every.hashes(at - first, at - first + ANCHOR).view(np.int64)), pa.array(around.view(np.int64))],
+                     pa.array(anchor.view(np.int64)), pa.array(around.view(np.int64))],
                     names=["row", "at", "anchor", "around"])
 
     return rows.select("row", "text").mapInArrow(run, "row long, at int, anchor long, around long")
@@ -307,9 +347,8 @@ def remove_repeats(docs: DataFrame, *, texts: bool = True) -> DataFrame:
     A missing text is empty. Repeated rows count as separate occurrences; other columns are ignored.
     """
     rows = _rows(docs)
-    every = _anchored(rows)
-    repeated = stored(every.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor"), "anchors")
-    known = stored(every.join(broadcast_if_small(repeated), "anchor", "left_semi"), "anchored")
+    repeated = stored(_anchored(rows).groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor"), "anchors")
+    known = stored(_anchored(rows, repeated).join(broadcast_if_small(repeated), "anchor", "left_semi"), "anchored")
     classes = stored(known.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(F.struct("row", "at")).alias("one")), "classes")
     mixed = stored(classes.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("anchor"), "mixed")
     wanted = classes.join(broadcast_if_small(mixed), "anchor", "left_semi").select(

@@ -151,6 +151,17 @@ def test_a_passage_in_many_contexts_is_spread_over_tasks(spark, monkeypatch):
     assert 20 < max(indexed) <= 40 and len(indexed) > 3  # blocks are dealt by a hash
 
 
+def test_anchors_that_occur_once_are_dropped_before_the_join(spark, monkeypatch):
+    passage, found = words(60, 15), []
+    texts = [words(200, 300 + i) + (f"{i}{passage}" if i < 2 else "") for i in range(60)]
+    anchored = repeats._anchored
+    monkeypatch.setattr(repeats, "_anchored", lambda *args: found.append(anchored(*args)) or found[-1])
+    removed = repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), texts=False)
+    assert {r.doc_id: r.n_removed for r in removed.collect()} == {i: len(passage) if i < 2 else 0 for i in range(60)}
+    joined = found[-1].groupBy("anchor").count().collect()
+    assert joined and sum(r["count"] == 1 for r in joined) < 5 and found[0].count() > 1_000
+
+
 def test_near_copies_leave_few_contexts_to_compare(spark, monkeypatch):
     text, looked_up = words(120, 14), []
     # Near copies made up for the test: each has another letter changed.
